@@ -61,6 +61,9 @@ class Examples:
     def where(self, condition: Column) -> Examples:
         return self.with_rows(self.rows.where(condition))
 
+    def without_fold(self, fold: int | None) -> Examples:
+        return self if fold is None else self.where(F.col("fold") != fold)
+
     @cached_property
     def class_sizes(self) -> tuple[int, ...]:
         counts = dict(self.rows.groupBy(LABEL).count().collect())
@@ -72,7 +75,6 @@ class Examples:
 
     def for_mllib(self) -> DataFrame:
         """``label`` and ``features`` as MLlib expects them, annotated so that it need not scan for their sizes."""
-        self.require_both_classes()
         binary = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
         width = {"ml_attr": {"num_attrs": len(self.feature_names)}}
         return self.rows.select(

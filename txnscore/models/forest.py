@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain
 from typing import ClassVar
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from txnscore.models import tree_walk
 from txnscore.models.examples import Examples
 from txnscore.models.tree_walk import LEAF, NODE, mean_shares
-from txnscore.runtime import scratch_path
+from txnscore.runtime import concurrently, partition_count, scratch_path
 from txnscore.schemas import DEFAULT_SEED
 
 cloudpickle.register_pickle_by_value(tree_walk)
@@ -28,6 +29,7 @@ MAX_NODES = 20_000_000
 
 _MLLIB_MAX_DEPTH = 30
 _THRESHOLDS_PER_FEATURE = 32
+_MAX_GROVES = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,12 +74,11 @@ class ForestModel:
     def _shares(self, cuts: list[tuple[float, int]], features: str) -> Column:
         trees, width = self._shipped, self.feature_count
 
-        @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-        def forest_shares(vectors):
+        @F.arrow_udf("array<double>")
+        def forest_shares(vectors: pa.Array) -> pa.Array:
             return mean_shares(trees.value, vectors, width, cuts)
 
-        # Marked so that the optimizer does not copy the walk into filters on its result.
-        return forest_shares.asNondeterministic()(features)
+        return forest_shares(features)
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ class ForestSettings:
     def depth(self) -> int:
         return _MLLIB_MAX_DEPTH if self.max_depth is None else min(self.max_depth, _MLLIB_MAX_DEPTH)
 
-    def shared_fit(self, grid: Sequence[object]) -> ForestSettings:
+    def shared_fit(self, grid: Sequence[ForestSettings]) -> ForestSettings:
         """The largest forest that the grid needs and that contains this one.
 
         Trees are independent and grow greedily from the top. The first trees of a forest, cut off at
@@ -114,42 +115,66 @@ class ForestSettings:
         related = [
             other
             for other in grid
-            if isinstance(other, ForestSettings)
-            and (other.min_leaf, other.seed, other.max_leaves) == (self.min_leaf, self.seed, self.max_leaves)
+            if (other.min_leaf, other.seed, other.max_leaves) == (self.min_leaf, self.seed, self.max_leaves)
             and other.depth >= self.depth
             and other.trees >= self.trees
         ]
         return max([self, *related], key=lambda settings: (settings.depth, settings.trees))
 
     def fit(self, examples: Examples) -> ForestModel:
+        return self.fit_together(examples, [(self, None)])[0]
+
+    @staticmethod
+    def fit_together(examples: Examples, fits: Sequence[tuple[ForestSettings, int | None]]) -> list[ForestModel]:
+        """One forest per pair of settings and fold to leave out.
+
+        Every running fit caches its own copy of the rows, so only as many run at once as it takes to
+        keep the cores busy. If cores would still idle, a forest is grown as several groves side by side.
+        """
+        examples.require_both_classes()
         spark = examples.rows.sparkSession
-        folder = scratch_path(spark, "forest")
-        # Cached node ids spare every task a copy of the growing trees; MLlib checkpoints them reliably.
-        grown = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            minWeightFractionPerNode=1 / self.max_leaves,
-            featureSubsetStrategy="sqrt",
-            maxBins=_THRESHOLDS_PER_FEATURE,
-            cacheNodeIds=True,
-            seed=self.seed,
-        ).fit(examples.for_mllib())
-        return _extract(spark, grown, folder)
-
-
-def _extract(spark: SparkSession, grown: RandomForestClassificationModel, folder: str) -> ForestModel:
+        slots = spark.sparkContext.defaultParallelism // max(1, partition_count(examples.rows))
+        groves = max(1, min(slots // len(fits), _MAX_GROVES))
+        tasks = [
+            partial(_grow, examples.without_fold(fold), settings, grove, len(range(grove, settings.trees, groves)))
+            for settings, fold in fits
+            for grove in range(groves)
+        ]
+        grown = concurrently(spark, tasks, at_once=max(2, slots))
+        forests = [chain(*grown[first : first + groves]) for first in range(0, len(grown), groves)]
+        return [ForestModel(tuple(trees), len(examples.feature_names)) for trees in forests]
+
+
+def _grow(examples: Examples, settings: ForestSettings, grove: int, trees: int) -> tuple[np.ndarray, ...]:
+    if not trees:
+        return ()
+    # Cached node ids spare every task a copy of the growing trees; MLlib checkpoints them reliably.
+    grown = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf,
+        minWeightFractionPerNode=1 / settings.max_leaves,
+        featureSubsetStrategy="sqrt",
+        maxBins=_THRESHOLDS_PER_FEATURE,
+        cacheNodeIds=True,
+        seed=int(np.random.default_rng([settings.seed, grove]).integers(2**31)),
+    ).fit(examples.for_mllib())
+    return _extract(examples.rows.sparkSession, grown).trees
+
+
+def _extract(spark: SparkSession, grown: RandomForestClassificationModel) -> ForestModel:
     """Read an MLlib forest's nodes from its saved form, the only one that shows their class counts."""
+    folder = scratch_path(spark, "forest")
     grown.write().save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
         "treeID AS tree",
-        "nodeData.id",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-        "nodeData.leftChild AS low",
-        "nodeData.rightChild AS high",
-        "coalesce(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0)"
-        " AS share",
+        "id",
+        "split.featureIndex AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "leftChild AS low",
+        "rightChild AS high",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS share",
     )
     ordered = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
     return ForestModel.from_nodes(ordered, np.bincount(ordered["tree"].to_numpy()), grown.numFeatures)

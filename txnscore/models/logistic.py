@@ -1,4 +1,4 @@
-"""Penalized logistic regression: fitted by MLlib, scored as a column expression."""
+"""Penalized logistic regression, scored as a column expression."""
 
 from __future__ import annotations
 
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.columns import constant
 from txnscore.models.examples import Examples
+from txnscore.models.newton import Descent, descend_together
 from txnscore.runtime import small_table
+from txnscore.schemas import LABEL
 
-_L1_SHARE = {"l1": 1.0, "l2": 0.0}
-_MAX_ITERATIONS = 500
+# The Hessian grows with the square of the width. Wider vectors are left to MLlib.
+_MAX_NEWTON_WIDTH = 256
+_MAX_MLLIB_ITERATIONS = 500
 
 # Up to this width the dot product is spelled out, which keeps it in generated code.
 _MAX_UNROLLED = 64
@@ -59,9 +62,10 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class LogisticSettings:
-    """Minimizes the penalty plus ``c`` times the summed log loss, with a free intercept.
+    """Minimizes the penalty plus ``c`` times the summed log loss.
 
     The penalty is the sum of absolute weights (``l1``) or half the sum of their squares (``l2``).
+    The intercept counts as one of the weights.
     """
 
     family: ClassVar[str] = LogisticModel.family
@@ -70,22 +74,36 @@ class LogisticSettings:
     penalty: str = "l2"
 
     def __post_init__(self) -> None:
-        if self.c <= 0 or self.penalty not in _L1_SHARE:
+        if self.c <= 0 or self.penalty not in ("l1", "l2"):
             raise ValueError(f"c must be positive and penalty 'l1' or 'l2': {self}")
 
-    def shared_fit(self, grid: Sequence[object]) -> LogisticSettings:
+    def shared_fit(self, grid: Sequence[LogisticSettings]) -> LogisticSettings:
         """The fit from which this candidate can be read off. No other penalty gives the same weights."""
         return self
 
     def fit(self, examples: Examples) -> LogisticModel:
-        training = examples.for_mllib()
-        # MLlib averages the loss over the rows, so its strength depends on the size of this very fit.
+        return self.fit_together(examples, [(self, None)])[0]
+
+    @staticmethod
+    def fit_together(examples: Examples, fits: Sequence[tuple[LogisticSettings, int | None]]) -> list[LogisticModel]:
+        """One model per pair of settings and fold to leave out, all from the same scans."""
+        examples.require_both_classes()
+        width = len(examples.feature_names)
+        if width > _MAX_NEWTON_WIDTH:
+            return [settings._fit_wide(examples.without_fold(fold)) for settings, fold in fits]
+        descents = [Descent(width, settings.c, settings.penalty == "l1", fold) for settings, fold in fits]
+        fold = F.col("fold") if "fold" in examples.rows.columns else F.lit(0)
+        descend_together(examples.rows.select("features", F.col(LABEL).alias("label"), fold.alias("fold")), descents)
+        return [LogisticModel(float(each.terms[-1]), tuple(each.terms[:-1].tolist())) for each in descents]
+
+    def _fit_wide(self, examples: Examples) -> LogisticModel:
+        """MLlib needs no Hessian, but leaves the intercept free. It averages the loss, hence the row count."""
         fitted = LogisticRegression(
             regParam=1 / (self.c * sum(examples.class_sizes)),
-            elasticNetParam=_L1_SHARE[self.penalty],
+            elasticNetParam=1.0 if self.penalty == "l1" else 0.0,
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(training)
+            maxIter=_MAX_MLLIB_ITERATIONS,
+        ).fit(examples.for_mllib())
         return LogisticModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
 

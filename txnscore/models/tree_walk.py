@@ -1,4 +1,4 @@
-"""Sends a batch of vectors down decision trees. This is the only Python that runs on executors.
+"""Sends a batch of vectors down decision trees.
 
 The module travels with the tasks, so it must not import the rest of the package.
 """

@@ -16,7 +16,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_ENVELOPE_DDL = "items array<struct<features variant, seal variant>>, unreadable string"
 
 
 def request_body(features: Column) -> Column:
@@ -33,7 +32,8 @@ def decode(requests: DataFrame, feature_count: int) -> DataFrame:
     * ``bad_element``: an element is not a finite number, bare or as decimal text;
     * ``bad_length``: there are not ``feature_count`` elements.
     """
-    parsed = _with_elements(requests).withColumn("_numbers", evaluated_once(F.transform("_elements", parse_decimal)))
+    numbers = F.transform(_elements(F.col("request_body")), parse_decimal)
+    parsed = requests.withColumn("_numbers", evaluated_once(numbers))
     length = F.array_size("_numbers")
     status = (
         F.when(F.isnull("_numbers"), "bad_body")
@@ -43,20 +43,32 @@ def decode(requests: DataFrame, feature_count: int) -> DataFrame:
     )
     judged = parsed.withColumns({"status": status, "feature_count": length})
     features = F.when(F.col("status") == "ok", F.col("_numbers"))
-    return judged.withColumn("features", features).drop("_elements", "_numbers")
+    return judged.withColumn("features", features).drop("_numbers")
 
 
-def _with_elements(requests: DataFrame) -> DataFrame:
-    """Add the elements of the ``features`` array as text, or null if the body is not a valid request.
+def _elements(body: Column) -> Column:
+    """The elements of the ``features`` array as text, or null if the body is not a valid request.
+
+    Reading the member as an array is fast, but trips over an earlier member of the same name that is
+    no array. Only the bodies that fail are read again, as a variant.
+    """
+    return F.coalesce(_member(body, "array<string>"), _member(body, "variant").try_cast("array<string>"))
+
+
+def _member(body: Column, kind: str) -> Column:
+    """The ``features`` member, if the body is exactly one strict JSON object.
 
     Spark's parser stops after the first JSON value and ignores what follows. So the body is parsed
     as the first of two items in an array. The second holds the body's own hash, which the body cannot
-    imitate; finding it in its place proves that the body was exactly one value.
+    imitate; finding it in its place proves that nothing came between them.
     """
-    body = F.col("request_body")
     seal = F.xxhash64(body).cast("string")
     envelope = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    opened = requests.withColumn("_envelope", evaluated_once(F.from_json(envelope, _ENVELOPE_DDL, _STRICT_JSON)))
-    first, second = F.get("_envelope.items", 0), F.get("_envelope.items", 1)
-    intact = F.isnull("_envelope.unreadable") & (second["seal"].try_cast("string") == seal)
-    return opened.withColumn("_elements", F.when(intact, first["features"].try_cast("array<string>"))).drop("_envelope")
+    parsed = F.from_json(envelope, f"items array<struct<features {kind}, seal string>>, unreadable string", _STRICT_JSON)
+
+    def if_intact(opened: Column) -> Column:
+        first, second = F.get(opened["items"], 0), F.get(opened["items"], 1)
+        return F.when(F.isnull(opened["unreadable"]) & (second["seal"] == seal), first["features"])
+
+    # As a lambda's argument, the envelope is parsed once for its three uses.
+    return F.get(F.transform(F.array(parsed), if_intact), 0)

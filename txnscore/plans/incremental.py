@@ -78,21 +78,23 @@ def upsert_scores(
     deliveries = read_table(spark, data_path, DELIVERIES)
     model = serving_model(spark, model_path, version)
     table = KeyedTable(spark, table_path, keep_greatest(["customer_id"], _MOST_RECENT))
+    scores = latest_scores(deliveries, model)
     for (batch_id,) in deliveries.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
-        table.merge(f"delivery-{batch_id}", latest_scores(deliveries.where(F.col("batch_id") == batch_id), model))
-    return table.read() if table.loads() else latest_scores(deliveries.limit(0), model)
+        table.merge(f"delivery-{batch_id}", scores.where(F.col("batch_id") == batch_id))
+    return table.read() if table.loads() else scores
 
 
-def latest_scores(delivery: DataFrame, model: SavedModel) -> DataFrame:
-    """Score each customer's most recent transaction in a delivery.
+def latest_scores(deliveries: DataFrame, model: SavedModel) -> DataFrame:
+    """Score each customer's most recent transaction in each delivery.
 
     That row and the customer's statistics come out of one aggregation, so nothing is joined and
-    no other row is scored.
+    no other row is scored. A filter on ``batch_id`` reaches the scan.
     """
-    details = [name for name in DELIVERIES.names if name != "customer_id"]
+    keys = ["batch_id", "customer_id"]
+    details = [name for name in DELIVERIES.names if name not in keys]
     latest = F.max_by(F.struct(*details), F.struct(*_MOST_RECENT)).alias("latest")
-    customers = known_customers(delivery).groupBy("customer_id").agg(latest, *amount_aggregates())
-    featured = with_row_features(customers.select("customer_id", "latest.*", *customer_features()))
+    customers = known_customers(deliveries).groupBy(*keys).agg(latest, *amount_aggregates())
+    featured = with_row_features(customers.select(*keys, "latest.*", *customer_features()))
     scored = score_vectors(model_input(featured, model), model)
     return scored.select("customer_id", "row_id", "batch_id", "transaction_date", *SCORE_COLUMNS)
 

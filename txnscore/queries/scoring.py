@@ -35,12 +35,14 @@ SCORED_SQL = """
 nodes AS (
     SELECT model_version, tree_no, generate_subscripts(tree, 1) - 1 AS node_no, unnest(tree, recursive := true)
     FROM (SELECT model_version, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM saved_models)),
+entries AS MATERIALIZED (
+    SELECT id, model_version, generate_subscripts(features, 1) - 1 AS feature, unnest(features) AS x FROM vectors),
 walk AS (
     SELECT id, model_version, tree_no, node_no
-    FROM vectors JOIN nodes USING (model_version) WHERE node_no = 0 AND features IS NOT NULL
+    FROM vectors JOIN (SELECT * FROM nodes WHERE node_no = 0) USING (model_version) WHERE features IS NOT NULL
     UNION ALL
-    SELECT id, model_version, tree_no, if(features[feature + 1] <= threshold, low, high)
-    FROM walk JOIN nodes USING (model_version, tree_no, node_no) JOIN vectors USING (id, model_version)
+    SELECT id, model_version, tree_no, if(x <= threshold, low, high)
+    FROM walk JOIN nodes USING (model_version, tree_no, node_no) LEFT JOIN entries USING (id, model_version, feature)
     WHERE feature IS NOT NULL),
 probabilities AS (
     SELECT id, model_version, list_reduce(list(share ORDER BY tree_no), lambda a, b: a + b) / count(*) AS probability
