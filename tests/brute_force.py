@@ -38,10 +38,9 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def logistic_objective(terms, features, labels, c: float, penalty: str) -> float:
-    """``terms`` are the weights followed by the unpenalized intercept."""
-    weights = np.asarray(terms[:-1])
-    margin = features @ weights + terms[-1]
-    size = np.abs(weights).sum() if penalty == "l1" else np.square(weights).sum() / 2
+    """``terms`` are the weights followed by the intercept, which is penalized like them."""
+    margin = features @ terms[:-1] + terms[-1]
+    size = np.abs(terms).sum() if penalty == "l1" else np.square(terms).sum() / 2
     return float(size + c * (np.logaddexp(0, margin) - labels * margin).sum())
 
 
@@ -52,7 +51,6 @@ def logistic_terms(features, labels, c: float, penalty: str) -> np.ndarray:
     for _ in range(300):
         chance = sigmoid(design @ terms)
         stiffness = 1 / np.maximum(np.abs(terms), 1e-9) if penalty == "l1" else np.ones_like(terms)
-        stiffness[-1] = 0
         gradient = c * design.T @ (chance - labels) + stiffness * terms
         step = np.linalg.solve(c * (design.T * chance * (1 - chance)) @ design + np.diag(stiffness), gradient)
         tries = [terms - step / 2**halvings for halvings in range(8)]

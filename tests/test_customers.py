@@ -88,7 +88,7 @@ def test_fewer_than_three_distinct_customers_is_an_error(spark, customers):
 def test_points_that_share_a_grid_cell_can_still_be_told_apart(spark):
     points = small_table(spark, [(1.0,), (1.0 + 1e-9,), (-1.0,), (-1.0,)], "x double")
     clustering = kmeans.fit_kmeans(points)
-    assert points.select(clustering.cluster_of(["x"])).distinct().count() == 3
+    assert clustering.assign(points, ["x"]).select("cluster").distinct().count() == 3
 
 
 def test_a_coarse_summary_still_leads_to_the_best_clustering(spark, monkeypatch):
@@ -129,7 +129,8 @@ def test_segments_and_their_centres_agree(spark, small_tables):
 
 
 def test_label_reports_count_the_labelled_transactions(spark, tiny_tables, as_if_large):
-    assert_matches_sql(labels.proxy_risk_label(spark, tiny_tables).drop("segment", LABEL), CUSTOMER_RFM_SQL, tiny_tables)
+    rfm = labels.proxy_risk_label(spark, tiny_tables).drop("segment", LABEL)
+    assert_matches_sql(rfm, CUSTOMER_RFM_SQL, tiny_tables)
     rows = labels.label_transactions(spark, tiny_tables).toPandas()
     assert len(rows) == load_table(spark, tiny_tables, "customer_txns").count()
     rows = rows.dropna(subset=[LABEL])

@@ -63,7 +63,8 @@ def test_prepare_writes_named_columns_and_a_rerun_replaces_both_outputs(spark, t
 def test_the_training_table_is_the_design_matrix_with_the_labels(spark, tiny_tables):
     table = preprocessing.prepare_training_table(spark, tiny_tables)
     assert_matches_sql(table.drop(LABEL), preprocessing.DESIGN_MATRIX_SQL, tiny_tables)
-    assert_same_rows(table.drop("features"), labels.label_transactions(spark, tiny_tables).select(*TRANSACTION_KEYS, LABEL))
+    labelled = labels.label_transactions(spark, tiny_tables)
+    assert_same_rows(table.drop("features"), labelled.select(*TRANSACTION_KEYS, LABEL))
 
 
 def test_from_raw_transactions_to_scores_on_the_command_line(spark, tiny_tables, tmp_path):
@@ -136,7 +137,8 @@ def test_the_fraud_model_is_the_optimum_of_the_training_rows_alone(spark, small_
     terms = brute_force.logistic_terms(features[fit], rows[PAYMENT_LABEL][fit].to_numpy(), 1.0, "l2")
     assert np.abs(rows["probability"] - brute_force.sigmoid(features @ terms[:-1] + terms[-1])).mean() < 1e-4
 
-    assert store.registry("fraud").load().preprocessor.numeric_features[0].mean == pytest.approx(numbers[fit].iloc[:, 0].mean())
+    saved = store.registry("fraud").load().preprocessor
+    assert [feature.mean for feature in saved.numeric_features] == pytest.approx(list(numbers[fit].mean()))
     expected_area = brute_force.roc_auc(rows[PAYMENT_LABEL][~fit], rows["probability"][~fit])
     assert store.runs.read().first()["roc_auc"] == pytest.approx(expected_area)
     again = training.train_fraud_classifier(spark, small_tables).drop("probability")
@@ -147,7 +149,8 @@ def test_the_refit_scores_like_the_optimum(spark, small_tables):
     table, preprocessor = build_training_table(ingestion.ingest_transaction_csv(spark, small_tables))
     history = table.dropna(subset=[LABEL]).toPandas()
     terms = brute_force.logistic_terms(np.stack(history["features"]), history[LABEL].to_numpy(), 1.0, "l2")
-    new = preprocessor.transform(with_features(load_table(spark, small_tables, "new_txns"))).orderBy("row_id").toPandas()
+    featured = with_features(load_table(spark, small_tables, "new_txns"))
+    new = preprocessor.transform(featured).orderBy("row_id").toPandas()
     scored = training.refit_and_score_from_csv(spark, small_tables).orderBy("row_id").toPandas()
     expected = brute_force.sigmoid(np.stack(new["features"]) @ terms[:-1] + terms[-1])
     assert np.abs(scored["probability"] - expected).mean() < 0.001
@@ -182,7 +185,8 @@ def test_encoded_requests_get_the_scores_of_their_transactions(spark, tiny_table
     data, models = table_path(tiny_tables, "new_txns"), table_path(tiny_tables, "saved_models")
     batch = scoring.score_new_transactions(spark, tiny_tables)
     encode_requests(spark, data, models, str(tmp_path / "requests"))
-    answers = replay(spark, str(tmp_path / "requests"), models, str(tmp_path / "answers"), batch.first()["model_version"])
+    version = batch.first()["model_version"]
+    answers = replay(spark, str(tmp_path / "requests"), models, str(tmp_path / "answers"), version)
     assert_same_rows(answers.select("request_id", "probability"), batch.select("row_id", "probability"))
     for row in serving.encode_score_requests(spark, tiny_tables).collect():
         assert json.loads(row["request_body"]) == {"features": row["features"]}

@@ -125,11 +125,13 @@ def test_any_mllib_classifier_can_follow_the_stages(spark, tmp_path):
 
 
 def labelled_ids(spark, labels):
-    return small_table(spark, [(3 * number - 5, label) for number, label in enumerate(labels)], f"row_id long, {LABEL} int")
+    rows = [(3 * number - 5, label) for number, label in enumerate(labels)]
+    return small_table(spark, rows, f"row_id long, {LABEL} int")
 
 
 @pytest.mark.parametrize(
-    ("zeros", "ones", "held_out"), [(0, 0, {}), (1, 0, {0: 1}), (14, 1, {0: 3}), (12, 3, {0: 2, 1: 1}), (79, 22, {0: 16, 1: 5})]
+    ("zeros", "ones", "held_out"),
+    [(0, 0, {}), (1, 0, {0: 1}), (14, 1, {0: 3}), (12, 3, {0: 2, 1: 1}), (79, 22, {0: 16, 1: 5})],
 )
 def test_test_places_go_by_largest_remainder(spark, zeros, ones, held_out):
     rows = split_rows(labelled_ids(spark, [0] * zeros + [1] * ones + [None, 2])).collect()
@@ -141,7 +143,8 @@ def test_the_split_depends_on_the_seed_and_not_on_position_or_storage(spark, sma
     split = stratified_split(spark, small_tables)
     rows = split.drop("subset")
     assert_same_rows(split, split_rows(rows.repartition(5)))
-    first, second = (table.toPandas().sort_values("row_id")["subset"] == "test" for table in (split, split_rows(rows, seed=7)))
+    reseeded = split_rows(rows, seed=7)
+    first, second = (table.toPandas().sort_values("row_id")["subset"] == "test" for table in (split, reseeded))
     assert first.sum() == math.ceil(len(first) / 5)
     assert np.mean(first.to_numpy() & second.to_numpy()) == pytest.approx(0.04, abs=0.015)
     assert [part.mean() for part in np.array_split(first.to_numpy(), 4)] == pytest.approx([0.2] * 4, abs=0.05)

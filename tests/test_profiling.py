@@ -35,7 +35,8 @@ def test_quartiles_whiskers_and_outliers(table):
             ("value", 0, *[None] * 7),
         ],
     )
-    assert_same_rows(numbers.box_statistics(), [("a.b", 1.75, 2.5, 4.75, 1.0, 4.75, 0, 1), ("series", *[7.0] * 5, 0, 0)])
+    boxes = [("a.b", 1.75, 2.5, 4.75, 1.0, 4.75, 0, 1), ("series", *[7.0] * 5, 0, 0)]
+    assert_same_rows(numbers.box_statistics(), boxes)
     assert_same_rows(numbers.outliers("column name"), [("a.b", None, 10.0, "high")])
 
 
@@ -53,7 +54,8 @@ def test_only_varying_columns_have_a_density_or_a_correlation(table):
 
 def test_nan_is_missing_but_infinity_and_empty_text_are_not(table):
     assert [row["present"] for row in overview(table).collect()] == [4, 5, 1, 4]
-    assert_same_rows(missing_patterns(missing_map(table)), [("value", 1, 3), ("column name", 1, 1), ("a.b,value", 2, 1)])
+    patterns = [("value", 1, 3), ("column name", 1, 1), ("a.b,value", 2, 1)]
+    assert_same_rows(missing_patterns(missing_map(table)), patterns)
 
 
 def test_the_preview_puts_nan_after_numbers_and_null_last(spark):

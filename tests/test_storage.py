@@ -49,7 +49,8 @@ def test_declared_columns_are_matched_by_name_and_checked(spark, tmp_path):
 
 def test_any_text_and_number_survives_the_export(spark, tmp_path):
     rng = random.Random(8)
-    texts = ["".join(rng.choices('a ,"\\\n\r\t#é未\'', k=rng.randrange(1, 7))) for _ in range(2000)] + ["NA", "x" * 50_000]
+    texts = ["".join(rng.choices('a ,"\\\n\r\t#é未\'', k=rng.randrange(1, 7))) for _ in range(2000)]
+    texts += ["NA", "x" * 50_000]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, INF, -INF, None]
     moments = [at("2024-03-10 02:30:00.000001"), at("0001-01-01"), at("9999-12-31 23:59:59.999999"), None]
     rows = [

@@ -60,7 +60,8 @@ def test_customer_tracking(spark, tiny_tables, run_with_a_stop):
     output = run_with_a_stop("customer_txns", "loaded_at", lambda *paths: transactions.track_customers(spark, *paths))
     tracked = transactions.read_tracked_customers(spark, output)
     assert_matches_sql(tracked.select(*tracked.columns[:4]), customers.CUSTOMER_RFM_SQL, tiny_tables)
-    assert_matches_sql(tracked.select("customer_id", *CUSTOMER_FEATURES), customers.CUSTOMER_AGGREGATES_SQL, tiny_tables)
+    features = tracked.select("customer_id", *CUSTOMER_FEATURES)
+    assert_matches_sql(features, customers.CUSTOMER_AGGREGATES_SQL, tiny_tables)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -81,8 +82,10 @@ def test_hourly_monitoring(spark, tiny_tables, models, run_with_a_stop):
 
 
 def test_running_profile(spark, tiny_tables, run_with_a_stop):
+    schema = load_table(spark, tiny_tables, "wallet_payments").schema.toDDL()
+
     def start(source, *paths):
-        return profiles.track_profile(spark, source, load_table(spark, tiny_tables, "wallet_payments").schema.toDDL(), *paths)
+        return profiles.track_profile(spark, source, schema, *paths)
 
     profile = profiles.read_tracked_profile(spark, run_with_a_stop("wallet_payments", "payment_ref", start))
     assert_matches_sql(profile, profiling.RUNNING_PROFILE_SQL, tiny_tables)
@@ -100,9 +103,11 @@ def test_a_bad_raw_file_does_not_stop_ingestion(spark, tmp_path):
     landing, store = tmp_path / "landing", str(tmp_path / "store")
     landing.mkdir()
     # The first file is made-up binary junk.
-    for name, content in (("junk", b'\xff\x00"\n\xfe\n'), ("good", f"{','.join(TRANSACTIONS.names)}\r\n1,2,3.5\r\n".encode())):
+    files = {"junk": b'\xff\x00"\n\xfe\n', "good": f"{','.join(TRANSACTIONS.names)}\r\n1,2,3.5\r\n".encode()}
+    source = Arrivals(str(landing), "csv")
+    for name, content in files.items():
         (landing / f"{name}.csv").write_bytes(content)
-        transactions.ingest_arrivals(spark, Arrivals(str(landing), "csv"), store, str(tmp_path / "checkpoint")).awaitTermination()
+        transactions.ingest_arrivals(spark, source, store, str(tmp_path / "checkpoint")).awaitTermination()
     ledger = TransactionStore(spark, store).ledger()
     assert_same_rows(ledger.select("accepted", "rejected", "amount_total"), [(0, 1, 0.0), (1, 0, 3.5)])
 

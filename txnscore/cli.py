@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["source"] = Arrivals(*details)
     shown = arguments.pop("show", 0)
 
-    result = JOBS[name](SparkSession.builder.appName(f"txnscore {name}").getOrCreate(), **arguments)
+    result = JOBS[name](_session(name), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, str):
@@ -69,6 +69,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
+def _session(job: str) -> SparkSession:
+    """Master, sizes and ``spark.checkpoint.dir`` are left to ``spark-submit`` and the cluster's defaults."""
+    builder = SparkSession.builder.appName(f"txnscore {job}")
+    # Lets Spark drop this run's own checkpoints once they are unused, which a long-running stream needs.
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnscore", description="Credit-risk scoring from transaction histories.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")

@@ -15,6 +15,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def vector_of(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.array(*(named(name).cast("double") for name in columns)).cast("array<double>")
+
+
 def constant(value: Any, ddl: str) -> Column:
     """A nested literal. It is folded once at planning time and adds no generated code per element."""
     return F.from_json(F.lit(json.dumps(value)), ddl)
@@ -32,9 +37,3 @@ def evaluated_once(expression: Column) -> Column:
     do that to the output of a generator.
     """
     return F.explode(F.array(expression))
-
-
-def text_cells(columns: Sequence[str], value: str) -> Column:
-    """A generator of one ``(column_name, <value>)`` row per text column; none without columns."""
-    cells = [F.struct(F.lit(name).alias("column_name"), named(name).alias(value)) for name in columns]
-    return F.inline(F.array(*cells).cast(f"array<struct<column_name string, {value} string>>"))

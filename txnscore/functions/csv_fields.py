@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import constant
-
 # The spellings of a missing value that spreadsheets and data-frame tools write into CSV files.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -40,4 +38,4 @@ def unquote(field: Column) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null in place of any spelling of a missing value."""
-    return F.when(~F.array_contains(constant(MISSING_TOKENS, "array<string>"), text), text)
+    return F.when(~text.isin(*MISSING_TOKENS), text)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import named
+from txnscore.functions.columns import evaluated_once, vector_of
 from txnscore.functions.numbers import all_finite
 from txnscore.operators.splits import CLASSES, ROW_ID, labelled, with_row_id
 from txnscore.runtime import materialize
@@ -26,11 +26,6 @@ def feature_columns(table: DataFrame) -> list[str]:
     return names
 
 
-def vector_of(columns: Sequence[str]) -> Column:
-    """The columns as one array of doubles."""
-    return F.array(*map(named, columns)).cast("array<double>")
-
-
 @dataclass(frozen=True, eq=False)
 class Examples:
     """Rows with a 0/1 label and a finite ``features`` vector, and the names of its entries."""
@@ -73,6 +68,14 @@ class Examples:
         if min(self.class_sizes) < at_least:
             raise ValueError(f"training needs {at_least} or more rows of both classes; found {self.class_sizes}")
 
+    def scored_by(self, probabilities: Sequence[Column]) -> DataFrame:
+        """One row of label, ``model_no`` and ``probability`` per example and entry of the given arrays."""
+        rows, names = self.rows, [f"_scores{number}" for number in range(len(probabilities))]
+        # A step per model keeps each generated method short enough for the JIT compiler.
+        for name, scores in zip(names, probabilities, strict=True):
+            rows = rows.withColumn(name, evaluated_once(scores))
+        return rows.select(LABEL, F.posexplode(F.concat(*names)).alias("model_no", "probability"))
+
     def for_mllib(self) -> DataFrame:
         """``label`` and ``features`` as MLlib expects them, annotated so that it need not scan for their sizes."""
         binary = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}

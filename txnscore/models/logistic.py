@@ -20,8 +20,8 @@ from txnscore.schemas import LABEL
 _MAX_NEWTON_WIDTH = 256
 _MAX_MLLIB_ITERATIONS = 500
 
-# Up to this width the dot product is spelled out, which keeps it in generated code.
-_MAX_UNROLLED = 64
+# Up to this width the dot product is spelled out, which is much faster as long as the JIT compiler takes it.
+_MAX_UNROLLED = 48
 
 # Weights are divided by this power of two and their sum is multiplied back. That changes no digit,
 # and keeps huge inputs from adding infinities of opposite signs.
@@ -41,9 +41,9 @@ class LogisticModel:
 
     def probability(self, features: str = "features") -> Column:
         """The chance of class 1 for a column of vectors; null for a null vector."""
-        weights = [weight / _HEADROOM for weight in self.weights]
+        weights = [float(weight) / _HEADROOM for weight in self.weights]
         if 0 < len(weights) <= _MAX_UNROLLED:
-            dot = F.expr(" + ".join(f"{weight!r}D * `{features}`[{at}]" for at, weight in enumerate(weights)))
+            dot = F.expr(" + ".join(f"{weight!r}D * get(`{features}`, {at})" for at, weight in enumerate(weights)))
         else:
             terms = F.zip_with(features, constant(weights, "array<double>"), lambda value, weight: weight * value)
             dot = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.models import log_loss
-from txnscore.runtime import with_few_partitions
+from txnscore.runtime import with_bounded_partitions
 
 cloudpickle.register_pickle_by_value(log_loss)
 
@@ -63,7 +63,7 @@ class Descent:
 def descend_together(rows: DataFrame, descents: Sequence[Descent]) -> None:
     """Run all descents to their optimum on stored rows of ``features``, ``label`` and ``fold``."""
     size = len(descents[0].terms)
-    rows = with_few_partitions(rows)
+    rows = with_bounded_partitions(rows)
     for _ in range(_MAX_SCANS):
         running = [descent for descent in descents if not descent.finished]
         if not running:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import constant, name_at, named
+from txnscore.functions.columns import constant, name_at, named, vector_of
 from txnscore.functions.numbers import all_finite
-from txnscore.models.examples import Examples, feature_columns, vector_of
+from txnscore.models.examples import Examples, feature_columns
 from txnscore.models.registry import Classifier, SavedModel, load_model, model_versions
 from txnscore.operators.features import with_features
 from txnscore.operators.metrics import METRICS, evaluate, prediction
 from txnscore.operators.requests import decode
 from txnscore.runtime import concurrently, materialize, small_table
-from txnscore.schemas import LABEL
 
 SCORE_COLUMNS = ("model_version", "probability", "prediction")
 
@@ -89,8 +88,7 @@ def evaluate_classifiers(examples: Examples, classifiers: Sequence[Classifier])
     """All metrics of several classifiers from one scan of the examples, by ``model_no`` counted from 0."""
     for classifier in classifiers:
         _require_width(classifier, len(examples.feature_names), "the examples")
-    scored = examples.rows.select(LABEL, F.array(*(each.probability() for each in classifiers)).alias("scores"))
-    return evaluate(scored.select(LABEL, F.posexplode("scores").alias("model_no", "probability")), ["model_no"])
+    return evaluate(examples.scored_by([F.array(each.probability()) for each in classifiers]), ["model_no"])
 
 
 def evaluate_versions(examples: Examples, models: DataFrame) -> DataFrame:
@@ -117,15 +115,11 @@ def evaluate_by_indicator(examples: Examples, classifier: Classifier) -> DataFra
     _require_width(classifier, len(names), "the examples")
     indicators = constant([at for at, name in enumerate(names) if name.startswith("cat__")], "array<int>")
     scored = examples.rows.withColumn("probability", classifier.probability())
-    members = scored.withColumn("position", F.explode(indicators)).where(_is_set(F.col("position")))
+    members = scored.withColumn("position", F.explode(indicators)).where("get(features, position) = 1")
     indicator = name_at(names, F.col("position")).alias("indicator")
     return evaluate(members, ["position"]).select(indicator, "row_count", *METRICS)
 
 
-def _is_set(position: Column) -> Column:
-    return F.get("features", position) == 1
-
-
 def _require_width(classifier: Classifier, width: int, what: str) -> None:
     if width != classifier.feature_count:
         raise ValueError(f"the model takes {classifier.feature_count} features, but {width} come from {what}")

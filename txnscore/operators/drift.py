@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import name_at, named, text_cells
+from txnscore.functions.columns import name_at, vector_of
 from txnscore.functions.numbers import finite, zero_if_constant
+from txnscore.operators.categories import text_cells
 from txnscore.operators.preprocessor import Preprocessor
 from txnscore.schemas import CATEGORY_FEATURES
 
@@ -16,10 +17,9 @@ from txnscore.schemas import CATEGORY_FEATURES
 def new_categories(history: DataFrame, batch: DataFrame, columns: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """The categories of a batch that the history lacks, and that an encoder would turn into zeros."""
     keys = ["column_name", "category"]
-    known = history.select(text_cells(columns, "category")).distinct()
+    known = text_cells(history, columns).distinct()
     arrived = (
-        batch.select("customer_id", text_cells(columns, "category"))
-        .where(F.isnotnull("category"))
+        text_cells(batch, columns, keep=["customer_id"])
         .groupBy(*keys)
         .agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customers"))
     )
@@ -35,26 +35,15 @@ def numeric_shift(featured: DataFrame, preprocessor: Preprocessor, groups: Seque
 
     Data that resembles the training data gives about 0 and 1.
     """
-    features = preprocessor.numeric_features
-    cells = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.isnull(finite(named(feature.column_name))).alias("filled"),
-            feature.encode().alias("scaled"),
-        )
-        for position, feature in enumerate(features)
-    ]
+    names = [feature.column_name for feature in preprocessor.numeric_features]
+    numbers = featured.select(*groups, vector_of(names).alias("raw"), preprocessor.scaled_numbers().alias("scaled"))
+    cells = numbers.select(*groups, "raw", F.posexplode_outer("scaled").alias("position", "scaled"))
     scaled = F.col("scaled")
     measures = {
         "row_count": F.count("*"),
-        "filled_rows": F.count_if("filled"),
+        "filled_rows": F.count_if(F.isnull(finite(F.get("raw", "position")))),
         "scaled_mean": F.avg(scaled),
         "scaled_std_dev": zero_if_constant(F.stddev_pop(scaled), scaled),
     }
-    shifts = (
-        featured.select(*groups, F.inline(F.array(*cells)))
-        .groupBy(*groups, "position")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
-    column_name = name_at([feature.column_name for feature in features], F.col("position"))
-    return shifts.select(*groups, column_name.alias("column_name"), *measures)
+    shifts = cells.groupBy(*groups, "position").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return shifts.select(*groups, name_at(names, F.col("position")).alias("column_name"), *measures)

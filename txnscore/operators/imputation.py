@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import named, text_cells
+from txnscore.functions.columns import named
 from txnscore.functions.numbers import finite
+from txnscore.operators.categories import count_values
 from txnscore.operators.order_statistics import RankIndex, as_series
 
 
@@ -23,17 +24,10 @@ def fill_with_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fill_with_modes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace null text by the column's most frequent value, if it has any. Works at any cardinality."""
-    modes = dict(count_values(table, columns).groupBy("column_name").agg(most_frequent()).collect())
-    return table.withColumns({name: F.coalesce(named(name), F.lit(modes.get(name))) for name in columns})
-
-
-def count_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, column_value, row_count)`` for every non-null value of the text columns, in one scan."""
-    cells = table.select(text_cells(columns, "column_value")).where(F.isnotnull("column_value"))
-    return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
+    """Replace null text by the column's most frequent value, the first by code point on a tie.
 
-
-def most_frequent() -> Column:
-    """An aggregate over :func:`count_values`: the commonest value, ties going to the first by code point."""
-    return F.min(F.struct(F.negative("row_count"), "column_value"))["column_value"]
+    Only one value per column is collected, however many distinct ones it has.
+    """
+    most_frequent = F.min(F.struct(F.negative("row_count"), "column_value"))["column_value"]
+    modes = dict(count_values(table, columns).groupBy("column_name").agg(most_frequent).collect())
+    return table.withColumns({name: F.coalesce(named(name), F.lit(modes.get(name))) for name in columns})

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import named
+from txnscore.functions.columns import evaluated_once, named
 from txnscore.functions.numbers import ratio
 from txnscore.operators.joins import lookup_join
 from txnscore.operators.ranking import SLICE, ordered_slices, running_totals, total_before
@@ -131,8 +131,9 @@ def champions(results: DataFrame) -> DataFrame:
 
 def _cases(scores: DataFrame, groups: Sequence[str], label: str) -> DataFrame:
     positive = named(label).cast("bigint")
-    usable = labelled(scores, label).where(F.col("probability").between(0.0, 1.0))
-    return usable.select(*groups, "probability", positive.alias("positives"), (1 - positive).alias("negatives"))
+    score = evaluated_once(F.col("probability")).alias("probability")
+    cases = labelled(scores, label).select(*groups, score, positive.alias("positives"))
+    return cases.where("probability BETWEEN 0 AND 1").withColumn("negatives", 1 - F.col("positives"))
 
 
 def _by_score(cases: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import constant, named
+from txnscore.functions.columns import constant, vector_of
 
 _BINS_PER_OCTAVE = 64
 _SPLIT_WAYS = 16_384
@@ -31,8 +31,7 @@ class _Bin(NamedTuple):
 
 def series_cells(columns: Sequence[str]) -> Column:
     """A generator of one ``(series, value)`` row per numeric column, the series being its position."""
-    values = F.array(*(named(name).cast("double") for name in columns)).cast("array<double>")
-    return F.posexplode(values).alias("series", "value")
+    return F.posexplode(vector_of(columns)).alias("series", "value")
 
 
 def as_series(

@@ -15,11 +15,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import constant, named
+from txnscore.functions.columns import constant, named, vector_of
 from txnscore.functions.numbers import finite
+from txnscore.operators.categories import count_values
 from txnscore.operators.customers import customer_features
 from txnscore.operators.features import with_row_features
-from txnscore.operators.imputation import count_values
 from txnscore.operators.order_statistics import RankIndex, as_series
 from txnscore.runtime import concurrently, small_table
 from txnscore.schemas import (
@@ -50,9 +50,6 @@ class NumericFeature:
     mean: float
     scale: float
 
-    def encode(self) -> Column:
-        return (F.coalesce(finite(named(self.column_name)), F.lit(self.median)) - self.mean) / self.scale
-
 
 @dataclass(frozen=True)
 class CategoryFeature:
@@ -121,10 +118,23 @@ class Preprocessor:
         Input columns are matched by name.
         """
         require_columns(table, self.input_columns)
-        numbers = F.array(*(feature.encode() for feature in self.numeric_features)).cast("array<double>")
-        vector = F.concat(numbers, *(feature.encode() for feature in self.category_features))
+        vector = F.concat(self.scaled_numbers(), *(feature.encode() for feature in self.category_features))
         return table.withColumn(output, vector).withMetadata(output, {"feature_names": self.feature_names})
 
+    def scaled_numbers(self) -> Column:
+        """The numeric part of the vector.
+
+        It is one loop rather than an expression per column. After a join, those would add up to a
+        generated method that is too long for the JIT compiler, and ten times slower.
+        """
+
+        def scale(value: Column, fitted: Column) -> Column:
+            return (F.coalesce(finite(value), fitted["median"]) - fitted["mean"]) / fitted["scale"]
+
+        values = vector_of([feature.column_name for feature in self.numeric_features])
+        statistics = "array<struct<median double, mean double, scale double>>"
+        return F.zip_with(values, constant(self.to_record()["numeric_features"], statistics), scale)
+
     def as_columns(self, vector: str = "features") -> list[Column]:
         """One named column per entry of the vector."""
         return [F.get(vector, position).alias(name) for position, name in enumerate(self.column_names)]

@@ -17,6 +17,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# A JSON number that is too short to overflow a double.
+_NUMBER = r" ?+-?+(?:0|[1-9]\d{0,99}+)(?:\.\d++)?+(?:[eE][+-]?+\d\d?+)?+"
+_PLAIN_BODY = rf'\A\{{"features": ?\[{_NUMBER}(?:,{_NUMBER})*+\]\}}\z'
+
 
 def request_body(features: Column) -> Column:
     """The JSON request for a vector. It decodes to exactly the same doubles."""
@@ -32,7 +36,8 @@ def decode(requests: DataFrame, feature_count: int) -> DataFrame:
     * ``bad_element``: an element is not a finite number, bare or as decimal text;
     * ``bad_length``: there are not ``feature_count`` elements.
     """
-    numbers = F.transform(_elements(F.col("request_body")), parse_decimal)
+    body = F.col("request_body")
+    numbers = F.coalesce(_plain_numbers(body), F.transform(_elements(body), parse_decimal))
     parsed = requests.withColumn("_numbers", evaluated_once(numbers))
     length = F.array_size("_numbers")
     status = (
@@ -46,6 +51,12 @@ def decode(requests: DataFrame, feature_count: int) -> DataFrame:
     return judged.withColumn("features", features).drop("_numbers")
 
 
+def _plain_numbers(body: Column) -> Column:
+    """The vector of a body that holds nothing but bare numbers, as nearly all do, without a JSON parser; else null."""
+    listed = F.substring_index(F.substring_index(body, "[", -1), "]", 1)
+    return F.when(body.rlike(_PLAIN_BODY), F.split(listed, ",").cast("array<double>"))
+
+
 def _elements(body: Column) -> Column:
     """The elements of the ``features`` array as text, or null if the body is not a valid request.
 
@@ -64,11 +75,11 @@ def _member(body: Column, kind: str) -> Column:
     """
     seal = F.xxhash64(body).cast("string")
     envelope = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(envelope, f"items array<struct<features {kind}, seal string>>, unreadable string", _STRICT_JSON)
+    layout = f"items array<struct<features {kind}, seal string>>, unreadable string"
 
     def if_intact(opened: Column) -> Column:
         first, second = F.get(opened["items"], 0), F.get(opened["items"], 1)
         return F.when(F.isnull(opened["unreadable"]) & (second["seal"] == seal), first["features"])
 
     # As a lambda's argument, the envelope is parsed once for its three uses.
-    return F.get(F.transform(F.array(parsed), if_intact), 0)
+    return F.get(F.transform(F.array(F.from_json(envelope, layout, _STRICT_JSON)), if_intact), 0)

@@ -9,7 +9,7 @@ from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.training_table import build_training_table
 from txnscore.schemas import DEFAULT_SEED, HISTORY, LABEL
 from txnscore.sources.commits import publish, published
-from txnscore.sources.tables import read_table, write_csv
+from txnscore.sources.tables import read_numbers, read_table, write_csv
 
 TRAINING_TABLE = "training_table"
 PREPROCESSOR = "preprocessor"
@@ -35,7 +35,7 @@ def prepare(spark: SparkSession, input_path: str, output_path: str, seed: int =
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     """The table in the output of :func:`prepare`, or any CSV or Parquet table of the same shape."""
-    return read_table(spark, published(spark, path, TRAINING_TABLE))
+    return read_numbers(spark, published(spark, path, TRAINING_TABLE))
 
 
 def read_preprocessor(spark: SparkSession, path: str) -> Preprocessor:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ _SMALLEST_DENSITY = 1e-30
 _CELLS_PER_BANDWIDTH = 64
 
 
+class _Kernel(NamedTuple):
+    start: float
+    extent: float
+    bandwidth: float
+    reach: float
+    mass: float
+
+
 def kernel_density(table: DataFrame, columns: Sequence[str] | None = None, binned: bool = False) -> DataFrame:
     """The density at each grid point, with Scott's bandwidth. Constant and empty columns give no rows.
 
@@ -32,8 +41,8 @@ def kernel_density(table: DataFrame, columns: Sequence[str] | None = None, binne
     columns = numeric_columns(table) if columns is None else list(columns)
     values = as_series(table, columns)
     varying = values.groupBy("series").agg(*moments(F.col("value"))).where(F.col("std_dev") > 0)
-    kernels = {row["series"]: _kernel(row) for row in varying.collect()}
-    start, extent, bandwidth, reach, mass = per_series(kernels, "start", "extent", "bandwidth", "reach", "mass").values()
+    kernels = {row["series"]: _kernel(row)._asdict() for row in varying.collect()}
+    start, extent, bandwidth, reach, mass = per_series(kernels, *_Kernel._fields).values()
 
     value, last = F.col("value"), GRID_POINTS - 1
     values = values.where(F.isnotnull(bandwidth))
@@ -64,14 +73,14 @@ def kernel_density(table: DataFrame, columns: Sequence[str] | None = None, binne
     )
 
 
-def _kernel(column: Row) -> dict[str, float]:
+def _kernel(column: Row) -> _Kernel:
     bandwidth = column["std_dev"] * column["value_count"] ** -0.2
     # All the values beyond this reach together stay 17 digits below the smallest reported density.
     exponent = -math.log(_SMALLEST_DENSITY * 1e-17) - math.log(min(bandwidth, 1.0))
-    return {
-        "start": column["min_value"],
-        "extent": column["max_value"] - column["min_value"],
-        "bandwidth": bandwidth,
-        "reach": bandwidth * math.sqrt(2 * exponent),
-        "mass": column["value_count"] * bandwidth * math.sqrt(2 * math.pi),
-    }
+    return _Kernel(
+        start=column["min_value"],
+        extent=column["max_value"] - column["min_value"],
+        bandwidth=bandwidth,
+        reach=bandwidth * math.sqrt(2 * exponent),
+        mass=column["value_count"] * bandwidth * math.sqrt(2 * math.pi),
+    )

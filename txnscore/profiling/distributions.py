@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.columns import constant, name_at, named
 from txnscore.functions.numbers import finite, zero_if_constant
 from txnscore.operators.order_statistics import RankIndex, as_series, series_cells
-from txnscore.runtime import with_few_partitions
+from txnscore.runtime import with_bounded_partitions
 from txnscore.schemas import numeric_columns
 
 _QUARTILES = (0.25, 0.5, 0.75)
@@ -75,7 +75,7 @@ def approximate_summary(table: DataFrame, rank_error: float = 0.001) -> DataFram
     columns = numeric_columns(table)
     value = F.col("value")
     distinct = F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
-    sketched = _every_series(with_few_partitions(table), columns).groupBy("series").agg(
+    sketched = _every_series(with_bounded_partitions(table), columns).groupBy("series").agg(
         *moments(value),
         F.percentile_approx(value, _QUARTILES, math.ceil(2 / rank_error)).alias("quartiles"),
         F.hll_sketch_estimate(distinct).alias("distinct_values"),

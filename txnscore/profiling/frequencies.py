@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import named
-from txnscore.operators.imputation import count_values
+from txnscore.operators.categories import count_values
 from txnscore.operators.ranking import number_rows
-from txnscore.runtime import with_few_partitions
+from txnscore.runtime import with_bounded_partitions
 from txnscore.schemas import require_columns, text_columns
 
 
@@ -39,7 +39,7 @@ def frequent_values(table: DataFrame, columns: Sequence[str] | None = None, min_
     """
     columns = text_columns(table) if columns is None else list(columns)
     plain = table.select(*(named(name).alias(f"text{position}") for position, name in enumerate(columns)))
-    sketches = with_few_partitions(plain).freqItems(plain.columns, min_share / 2).first() if columns else ()
+    sketches = with_bounded_partitions(plain).freqItems(plain.columns, min_share / 2).first() if columns else ()
     cells = [
         F.struct(F.lit(name), F.isnotnull(alias), F.when(F.col(alias).isin(candidates), F.col(alias)))
         for name, alias, candidates in zip(columns, plain.columns, sketches, strict=True)

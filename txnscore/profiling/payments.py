@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import named, text_cells
+from txnscore.functions.columns import named
 from txnscore.functions.numbers import finite
+from txnscore.operators.categories import text_cells
 from txnscore.operators.splits import labelled
 from txnscore.schemas import PAYMENT_CATEGORIES, PAYMENT_LABEL, require_columns
 
@@ -45,9 +46,8 @@ def fraud_by_category(
     require_columns(payments, columns)
     rows, fraud = labelled(payments, label), named(label).cast("bigint")
     rates = (
-        rows.select(fraud.alias("fraud"), text_cells(columns, "category"))
-        .where(F.isnotnull("category"))
+        text_cells(rows, columns, keep=[label])
         .groupBy("column_name", "category")
-        .agg(F.count("*").alias("row_count"), F.sum("fraud").alias("frauds"), F.avg("fraud").alias("fraud_rate"))
+        .agg(F.count("*").alias("row_count"), F.sum(fraud).alias("frauds"), F.avg(fraud).alias("fraud_rate"))
     )
     return rates.withColumn("lift", F.try_divide("fraud_rate", rows.select(F.avg(fraud)).scalar()))

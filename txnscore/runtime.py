@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MAX_PARTIAL_RESULTS = 16_384
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -61,13 +62,12 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if 2 * partition_count(stored) <= cores else stored
 
 
-def with_few_partitions(table: DataFrame) -> DataFrame:
-    """At most two partitions per core, without a shuffle.
+def with_bounded_partitions(table: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, if there are more than even a very large cluster has cores.
 
-    Every task of a sketching scan leaves a sketch for one task to merge. This ties their number to
-    the size of the cluster rather than to the size of the data.
+    Meant for scans in which every task leaves a sizeable partial result, such as a sketch.
     """
-    return table.coalesce(2 * table.sparkSession.sparkContext.defaultParallelism)
+    return table.coalesce(_MAX_PARTIAL_RESULTS)
 
 
 def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], Any]], at_once: int = 16) -> list[Any]:

@@ -6,9 +6,9 @@ in the tasks that read them while the headers are joined on, so one huge file is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegralType, TimestampNTZType
 
 from txnscore.functions.columns import constant, evaluated_once
 from txnscore.functions.csv_fields import null_if_missing, split_record, unquote
@@ -23,6 +23,8 @@ from txnscore.sources.tables import inferred_type
 ACCEPTED_COLUMNS = ("file_name", "line_no", *TRANSACTIONS.names)
 REJECTED_COLUMNS = ("file_name", "line_no", "reason", "column_name", "line_text")
 
+_PARSERS = {IntegralType: parse_whole, DoubleType: parse_decimal, TimestampNTZType: parse_plain_timestamp}
+
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag the rows of a batch or streaming text source with the file and the split they came from."""
@@ -49,38 +51,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     * ``bad_shape``: broken quoting, or more fields than the header;
     * ``bad_value``: an unreadable number or date.
     """
-    names = F.col("names")
-    layouts = _headers(lines).select(
-        "file_name",
-        F.array_size(names).alias("width"),
-        F.array(*(F.array_position(names, name).cast("int") for name in TRANSACTIONS.names)).alias("places"),
-        F.get(F.array_except(constant(HISTORY.names, "array<string>"), names), 0).alias("absent"),
-    )
-    records = _split(lookup_join(lines, materialize(layouts), ["file_name"]))
-    raw = F.transform("places", lambda place: F.get("fields", place - 1))
-    texts = records.withColumn("texts", evaluated_once(F.transform(F.transform(raw, unquote), null_if_missing)))
-
-    values = [_parse(F.get("texts", place), field).alias(field.name) for place, field in enumerate(TRANSACTIONS)]
-    typed = texts.withColumn("typed", evaluated_once(F.struct(*values)))
-    unreadable = F.coalesce(
-        *(
-            F.when(F.isnotnull(F.get("texts", place)) & F.isnull(f"typed.{field.name}"), field.name)
-            for place, field in enumerate(TRANSACTIONS)
-            if not isinstance(field.dataType, StringType)
-        )
-    )
+    typed = _with_typed_columns(_split(lookup_join(lines, _layouts(lines), ["file_name"])))
     absent = F.when(F.isnull("width"), HISTORY.names[0]).otherwise(F.col("absent"))
     misshapen = F.isnull("fields") | (F.array_size("fields") > F.col("width"))
     judged = typed.select(
-        "file_name",
-        "line_no",
+        *ACCEPTED_COLUMNS,
         "line_text",
-        "typed.*",
         F.when(F.isnotnull(absent), "missing_column")
         .when(misshapen, "bad_shape")
-        .when(F.isnotnull(unreadable), "bad_value")
+        .when(F.isnotnull("unreadable"), "bad_value")
         .alias("reason"),
-        F.coalesce(absent, F.when(~misshapen, unreadable)).alias("column_name"),
+        F.coalesce(absent, F.when(~misshapen, F.col("unreadable"))).alias("column_name"),
     )
     outcome = (
         F.when(F.col("line_no") <= 1, "header")
@@ -131,11 +112,33 @@ def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", evaluated_once(split_record(F.col("line_text"))))
 
 
-def _parse(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        return parse_whole(text).try_cast(field.dataType)
-    if isinstance(field.dataType, DoubleType):
-        return parse_decimal(text)
-    if isinstance(field.dataType, TimestampNTZType):
-        return parse_plain_timestamp(text)
-    return text
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per readable header: its ``width``, the ``places`` of the transaction columns, and the first one ``absent``."""
+    names = F.col("names")
+    places = F.transform(constant(TRANSACTIONS.names, "array<string>"), lambda name: F.array_position(names, name) - 1)
+    layouts = _headers(lines).select(
+        "file_name",
+        F.array_size(names).alias("width"),
+        places.cast("array<int>").alias("places"),
+        F.get(F.array_except(constant(HISTORY.names, "array<string>"), names), 0).alias("absent"),
+    )
+    return materialize(layouts)
+
+
+def _with_typed_columns(records: DataFrame) -> DataFrame:
+    """Add the transaction columns, and the name of the first one whose text is ``unreadable``."""
+    picked = F.transform("places", lambda place: F.get("fields", place))
+    texts = records.withColumn("texts", evaluated_once(F.transform(F.transform(picked, unquote), null_if_missing)))
+    text = {name: F.get("texts", place) for place, name in enumerate(TRANSACTIONS.names)}
+
+    # Each parser runs over an array of its columns. A copy per column would be too much code for the JIT compiler.
+    arrays, parsed = [], {}
+    for kind, parse in _PARSERS.items():
+        fields = [field for field in TRANSACTIONS if isinstance(field.dataType, kind)]
+        arrays.append(F.transform(F.array(*(text[field.name] for field in fields)), parse).alias(kind.__name__))
+        for place, field in enumerate(fields):
+            parsed[field.name] = F.get(f"parsed.{kind.__name__}", place).try_cast(field.dataType)
+
+    faults = [F.when(F.isnotnull(text[name]) & F.isnull(parsed[name]), name) for name in text if name in parsed]
+    columns = text | parsed | {"unreadable": F.coalesce(*faults)}
+    return texts.withColumn("parsed", evaluated_once(F.struct(*arrays))).withColumns(columns)

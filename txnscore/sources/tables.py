@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from txnscore.functions.columns import named
 from txnscore.functions.csv_fields import null_if_missing
@@ -45,11 +54,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     path = published(spark, path)
     if filesystem.holds_parquet(spark, path):
         table = spark.read.parquet(path)
-    else:
-        table = read_csv_text(spark, path)
-        if schema is None:
-            table = _with_inferred_types(table)
-    return table if schema is None else conform(table, schema, path)
+        return table if schema is None else conform(table, schema, path)
+    fields = read_csv_text(spark, path)
+    return _with_inferred_types(fields) if schema is None else conform(fields, schema, path)
+
+
+def read_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_table`, for a table in which every CSV column is a number. That saves the inference scan."""
+    path = published(spark, path)
+    if filesystem.holds_parquet(spark, path):
+        return spark.read.parquet(path)
+    fields = read_csv_text(spark, path)
+    return conform(fields, StructType([StructField(name, DoubleType()) for name in fields.columns]))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -61,11 +77,6 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     fields = spark.read.options(**CSV_DIALECT).csv(path, multiLine=spans_lines, enforceSchema=False)
-    return without_missing_tokens(fields)
-
-
-def without_missing_tokens(fields: DataFrame) -> DataFrame:
-    """A table of CSV text with null in place of every spelling of a missing value."""
     return fields.select(*(null_if_missing(named(name)).alias(name) for name in fields.columns))
 
 
