@@ -13,7 +13,7 @@ from txnscore.operators import kmeans
 from txnscore.operators.customers import RFM, as_ledger, merge_summaries, rfm_table, summarize_customers
 from txnscore.operators.features import with_features
 from txnscore.operators.labels import SCALED_RFM, attach_labels, label_customers
-from txnscore.queries import labels
+from txnscore.queries import labels, validation
 from txnscore.queries.customers import CUSTOMER_RFM_SQL
 from txnscore.runtime import small_table
 from txnscore.schemas import CALENDAR_FEATURES, CATEGORY_FEATURES, CUSTOMER_FEATURES, LABEL
@@ -148,6 +148,17 @@ def test_label_reports_count_the_labelled_transactions(spark, tiny_tables, as_if
     assert_same_rows(labels.proxy_label_vs_target(spark, tiny_tables), expected)
 
 
+def test_monthly_transitions_chain_up_to_the_current_labels(spark, tiny_tables):
+    moves = validation.risk_label_transitions(spark, tiny_tables).toPandas()
+    current = labels.proxy_risk_label(spark, tiny_tables).toPandas()[LABEL].value_counts().sort_index()
+    ended, began = (
+        moves.pivot_table("customers", "month_start", label, aggfunc="sum", fill_value=0).to_numpy()
+        for label in (LABEL, "was_high_risk")
+    )
+    assert np.array_equal(ended[:-1], began) and list(ended[-1]) == list(current)
+    assert moves["customers"][moves["was_high_risk"].isna()].sum() == current.sum()
+
+
 def test_text_customer_ids_are_labelled_too(spark):
     rows = transactions(spark, WORKED_EXAMPLE).withColumn("buyer", F.concat(F.lit("c"), "customer_id"))
     customers = label_customers(as_ledger(rows, "buyer", "transaction_id", "transaction_date", "transaction_amount"))

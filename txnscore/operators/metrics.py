@@ -53,12 +53,19 @@ def evaluate(scores: DataFrame, groups: Sequence[str], label: str = LABEL) -> Da
     return _with_rates(totals).withColumn("roc_auc", _area(F.col("credit"))).drop("credit")
 
 
+def cumulative_counts(scores: DataFrame, groups: Sequence[str], label: str = LABEL) -> DataFrame:
+    """One row per distinct ``probability`` with its own ``positives`` and ``negatives``.
+
+    ``tp`` and ``fp`` count them from that score upwards, ``tp_total`` and ``fp_total`` over the whole group.
+    """
+    counts = _by_score(_cases(scores, groups, label), groups)
+    return running_totals(counts, groups, [F.desc("probability")], {"tp": "positives", "fp": "negatives"})
+
+
 def roc_points(scores: DataFrame, groups: Sequence[str], label: str = LABEL) -> DataFrame:
     """Recall, false positive rate and precision if every score from ``threshold`` up were called positive."""
-    counts = _by_score(_cases(scores, groups, label), groups)
-    running = running_totals(counts, groups, [F.desc("probability")], {"tp": "positives", "fp": "negatives"})
     tp, fp = F.col("tp"), F.col("fp")
-    return running.select(
+    return cumulative_counts(scores, groups, label).select(
         *groups,
         F.col("probability").alias("threshold"),
         tp,

@@ -105,6 +105,15 @@ class RankIndex:
 
         return {series: [interpolate(series, at) for at in wanted] for series, wanted in positions.items()}
 
+    def band_edges(self, bands: int) -> dict[int, list[float]]:
+        """Per series, the values that close all but the last of its equally full bands. Ties merge bands."""
+        ranks = {series: [(n * band - 1) // bands for band in range(1, bands)] for series, n in self.counts.items()}
+        values = self.select(ranks)
+        return {
+            series: sorted({values[series, rank] for rank in wanted} - {self.maximum(series)})
+            for series, wanted in ranks.items()
+        }
+
     def _split(self, parents: Sequence[tuple[int, _Bin]]) -> dict[tuple[int, _Bin], list[_Bin]]:
         """One scan that cuts each given bin into equal widths, or a light one into its distinct values."""
         by_series = [[] for _ in range(max(self.counts) + 1)]
@@ -122,6 +131,14 @@ class RankIndex:
         return {key: parts.get(parent, []) for parent, key in enumerate(parents)}
 
 
+def band_of(edges: Mapping[int, Sequence[float]], series: Column, value: Column) -> Column:
+    """A value's band, counted from 1, among the :meth:`RankIndex.band_edges` of its series."""
+    listed = [edges.get(number, []) for number in range(max(edges, default=0) + 1)]
+    own = F.get(constant(listed, "array<array<double>>"), series)
+    passed = [F.when(value > F.get(own, edge), edge + 2) for edge in reversed(range(max(map(len, listed))))]
+    return F.coalesce(*passed, F.lit(1))
+
+
 def _count_bins(values: DataFrame, owner: str, *bin_key: Column) -> dict[int, list[_Bin]]:
     """Each owner's bins in ascending order. The key must not let two bins overlap."""
     counted = values.groupBy(owner, *bin_key).agg(

@@ -9,7 +9,7 @@ from txnscore.operators.metrics import METRICS, bounded_roc_auc, champions, eval
 from txnscore.runtime import scratch_path
 from txnscore.sources.tables import load_table
 
-_MODEL = ("run_id", "model_family")
+MODEL_KEY = ("run_id", "model_family")
 
 # All metrics of the rows of a table ``cases``, per value of ``{keys}``.
 METRICS_SQL_TEMPLATE = """
@@ -26,7 +26,7 @@ FROM (SELECT *, (rank() OVER ranked + count(*) OVER ranked) / 2 AS mid_rank
       FROM cases WINDOW ranked AS (PARTITION BY {keys} ORDER BY probability))
 GROUP BY {keys}
 """
-_RESULTS_SQL = f"""
+RESULTS_SQL = f"""
 cases AS (
     SELECT * FROM holdout_scores
     WHERE is_high_risk IN (0, 1) AND isfinite(probability) AND probability BETWEEN 0 AND 1),
@@ -39,35 +39,35 @@ placed AS (
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, accuracy, precision, recall and F1."""
-    return threshold_metrics(_scores(spark, data_dir), _MODEL)
+    return threshold_metrics(_scores(spark, data_dir), MODEL_KEY)
 
 
 CLASSIFICATION_METRICS_SQL = f"""
-WITH {_RESULTS_SQL}
+WITH {RESULTS_SQL}
 SELECT run_id, model_family, row_count, tp, fp, fn, tn, accuracy, "precision", recall, f1_score FROM results
 """
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve."""
-    return evaluate(_scores(spark, data_dir), _MODEL).select(*_MODEL, "positives", "negatives", "roc_auc")
+    return evaluate(_scores(spark, data_dir), MODEL_KEY).select(*MODEL_KEY, "positives", "negatives", "roc_auc")
 
 
-ROC_AUC_SQL = f"WITH {_RESULTS_SQL} SELECT run_id, model_family, positives, negatives, roc_auc FROM results"
+ROC_AUC_SQL = f"WITH {RESULTS_SQL} SELECT run_id, model_family, positives, negatives, roc_auc FROM results"
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's estimated area under the ROC curve, between sure bounds at most 0.002 apart."""
-    return bounded_roc_auc(_scores(spark, data_dir), _MODEL)
+    return bounded_roc_auc(_scores(spark, data_dir), MODEL_KEY)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's full ROC curve with precision, for choosing a cut-off."""
-    return roc_points(_scores(spark, data_dir), _MODEL)
+    return roc_points(_scores(spark, data_dir), MODEL_KEY)
 
 
 ROC_CURVE_SQL = f"""
-WITH {_RESULTS_SQL},
+WITH {RESULTS_SQL},
 points AS (
     SELECT DISTINCT run_id, model_family, probability AS threshold,
            (sum(is_high_risk) OVER flagged)::BIGINT AS tp, (sum(1 - is_high_risk) OVER flagged)::BIGINT AS fp
@@ -80,11 +80,11 @@ FROM points JOIN (SELECT run_id, model_family, positives, negatives FROM results
 
 def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's champion by test ROC-AUC, and its runner-up."""
-    return champions(evaluate(_scores(spark, data_dir), _MODEL))
+    return champions(evaluate(_scores(spark, data_dir), MODEL_KEY))
 
 
 CHAMPIONS_SQL = f"""
-WITH {_RESULTS_SQL}
+WITH {RESULTS_SQL}
 SELECT best.run_id, best.model_family AS champion, best.roc_auc AS champion_auc,
        next.model_family AS runner_up, next.roc_auc AS runner_up_auc
 FROM placed AS best LEFT JOIN placed AS next ON next.run_id = best.run_id AND next.place = 2
@@ -95,12 +95,12 @@ WHERE best.place = 1
 def log_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored run log, after a record per candidate and one more per champion have been appended."""
     log = RunLog(spark, scratch_path(spark, "runs"))
-    log.append(with_champion_records(evaluate(_scores(spark, data_dir), _MODEL)))
+    log.append(with_champion_records(evaluate(_scores(spark, data_dir), MODEL_KEY)))
     return log.read().select(*RECORD_KEY, *METRICS)
 
 
 RUN_RECORDS_SQL = f"""
-WITH {_RESULTS_SQL}
+WITH {RESULTS_SQL}
 SELECT run_id, 'candidate' AS record_kind, model_family, accuracy, "precision", recall, f1_score, roc_auc FROM results
 UNION ALL
 SELECT run_id, 'champion', model_family, accuracy, "precision", recall, f1_score, roc_auc FROM placed WHERE place = 1

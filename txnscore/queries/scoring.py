@@ -53,14 +53,16 @@ probabilities AS (
 scored AS (
     SELECT *, (probability > 0.5)::INT AS prediction FROM vectors LEFT JOIN probabilities USING (id, model_version))
 """
-_TRANSACTION_VECTORS_SQL = f"""
+TRANSACTION_VECTORS_SQL_TEMPLATE = f"""
 vectors AS (
     SELECT row_id AS id, row_id, batch_id, customer_id, transaction_date, model_version, {VECTOR_SQL} AS features
     FROM ({FEATURES_SQL_TEMPLATE.format(table="new_txns", keys="{keys}")}),
          (SELECT * EXCLUDE (trees) FROM saved_models WHERE model_version IN ({{versions}})))
 """
-_BATCH_VECTORS_SQL = _TRANSACTION_VECTORS_SQL.format(keys="customer_id", versions=PRODUCTION_VERSION_SQL)
-_DELIVERY_VECTORS_SQL = _TRANSACTION_VECTORS_SQL.format(keys="batch_id, customer_id", versions=PRODUCTION_VERSION_SQL)
+_BATCH_VECTORS_SQL = TRANSACTION_VECTORS_SQL_TEMPLATE.format(keys="customer_id", versions=PRODUCTION_VERSION_SQL)
+_DELIVERY_VECTORS_SQL = TRANSACTION_VECTORS_SQL_TEMPLATE.format(
+    keys="batch_id, customer_id", versions=PRODUCTION_VERSION_SQL
+)
 _ROW_VECTORS_SQL = """
 vectors AS (
     SELECT row_id AS id, is_high_risk, model_version,
@@ -118,9 +120,9 @@ def compare_staging_to_production(spark: SparkSession, data_dir: str) -> DataFra
     return compare_decisions(load_table(spark, data_dir, "new_txns"), production, staging)
 
 
+_BOTH_VERSIONS_SQL = f"{PRODUCTION_VERSION_SQL}, {_STAGING_VERSION_SQL}"
 DECISION_COMPARISON_SQL = f"""
-WITH RECURSIVE
-{_TRANSACTION_VECTORS_SQL.format(keys="customer_id", versions=f"{PRODUCTION_VERSION_SQL}, {_STAGING_VERSION_SQL}")},
+WITH RECURSIVE {TRANSACTION_VECTORS_SQL_TEMPLATE.format(keys="customer_id", versions=_BOTH_VERSIONS_SQL)},
 {SCORED_SQL}
 SELECT p.prediction AS production_prediction, s.prediction AS staging_prediction, count(*) AS row_count,
        count(DISTINCT p.customer_id) AS customers, avg(p.probability) AS production_mean,

@@ -6,7 +6,8 @@ belong together: keep both to resume, or take new paths for both to start over.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,14 @@ from pyspark.sql.types import StructType
 from txnscore.functions.timestamps import MICROSECOND_FORMAT
 from txnscore.sources.keyed_table import KeyedTable, keep_greatest
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Groups never expire. State that grows with the data is therefore kept on disk, not on the heap.
+MANY_GROUPS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+# Rows are aggregated before they are shuffled, so a few groups need no more stores to commit than this.
+FEW_GROUPS = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -59,10 +66,12 @@ def latest_rows(spark: SparkSession, table_path: str, keys: Sequence[str]) -> Ke
     return KeyedTable(spark, table_path, keep_greatest(keys))
 
 
-def maintain(aggregate: DataFrame, table: KeyedTable, source: Arrivals, checkpoint_path: str) -> StreamingQuery:
+def maintain(
+    aggregate: DataFrame, table: KeyedTable, source: Arrivals, checkpoint_path: str, state: Mapping[str, str]
+) -> StreamingQuery:
     """Upsert the groups that each batch changes in a streaming aggregate into a stored table.
 
-    Groups never expire, so their state is kept on disk by RocksDB unless the session names a store.
+    ``state`` is ``MANY_GROUPS`` or ``FEW_GROUPS``.
     """
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
@@ -73,13 +82,21 @@ def maintain(aggregate: DataFrame, table: KeyedTable, source: Arrivals, checkpoi
         else:
             table.merge(load_id, changed)
 
-    conf = aggregate.sparkSession.conf
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
-    if conf.get(_STATE_STORE, None):
-        return source.start(writer, checkpoint_path)
-    # A query copies the session's settings when it starts, so the caller's are restored right away.
-    conf.set(_STATE_STORE, _ROCKSDB)
+    # A query copies the session's settings when it starts, so they need to hold only until then.
+    with _overridden(aggregate.sparkSession, state):
+        return source.start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_path)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        return source.start(writer, checkpoint_path)
+        yield
     finally:
-        conf.unset(_STATE_STORE)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from txnscore.profiling.distributions import running_summary
 from txnscore.runtime import small_table
 from txnscore.schemas import numeric_columns
-from txnscore.streaming.arrivals import Arrivals, latest_rows, maintain
+from txnscore.streaming.arrivals import FEW_GROUPS, Arrivals, latest_rows, maintain
 
 _COUNTS = ["row_count", "missing", "value_count", "negatives"]
 
@@ -24,7 +24,7 @@ def track_profile(
     # Every column is listed from the start, also while no row has arrived.
     blank = [0 if name in _COUNTS else None for name in summary.columns[1:]]
     table.merge("start", small_table(spark, [(name, *blank) for name in numeric_columns(rows)], summary.schema.toDDL()))
-    return maintain(summary, table, source, checkpoint_path)
+    return maintain(summary, table, source, checkpoint_path, FEW_GROUPS)
 
 
 def read_tracked_profile(spark: SparkSession, table_path: str) -> DataFrame:

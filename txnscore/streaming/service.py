@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnscore.models.scoring import answer_requests
 from txnscore.plans.score import JSON_OPTIONS, responses, serving_model
 from txnscore.schemas import REQUESTS
-from txnscore.streaming.arrivals import Arrivals, latest_rows, maintain
+from txnscore.streaming.arrivals import FEW_GROUPS, Arrivals, latest_rows, maintain
 
 
 def serve(
@@ -44,7 +44,7 @@ def monitor(
         F.avg("probability").alias("mean_probability"),
     )
     by_start = hourly.select(F.col("window.start").alias("hour_start"), *hourly.columns[1:])
-    return maintain(by_start, latest_rows(spark, table_path, ["hour_start"]), source, checkpoint_path)
+    return maintain(by_start, latest_rows(spark, table_path, ["hour_start"]), source, checkpoint_path, FEW_GROUPS)
 
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
