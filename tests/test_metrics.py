@@ -71,7 +71,7 @@ def test_bounds_hold_however_the_scores_crowd(spark, as_if_large):
         "near zero": signal * 1e-200,
         "near one": 1 - (1 - signal) * 1e-12,
         "near a half": 0.5 + signal * 1e-9,
-        "votes": np.round(signal * 2) / 2,
+        "votes": np.rint(signal * 2) / 2,
     }
     table = scores(spark, {(1, name): zip(labels.tolist(), values.tolist()) for name, values in shapes.items()})
     exact, bounded = (by_key(measure(table, MODEL), "model_family") for measure in (evaluate, bounded_roc_auc))

@@ -25,6 +25,8 @@ _MAX_SCANS = 200
 _LAST_GAIN = 1e-6
 # Indicator blocks are collinear. Damping by this share of its diagonal keeps the Hessian invertible.
 _DAMPING = 1e-10
+# Sums of the same numbers differ by up to this share from scan to scan.
+_NOISE = 1e-12
 
 
 class Descent:
@@ -35,12 +37,12 @@ class Descent:
         self.terms = np.zeros(feature_count + 1)
         self.finished = False
         self._c, self._sparse = c, sparse
-        self._best_terms, self._best_objective = self.terms, np.inf
+        self._best_terms, self._best_objective, self._diagonal = self.terms, np.inf, 0.0
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Given the derivatives at ``terms``, take a Newton step, or halve the last one if it overshot."""
         objective = self._c * loss + self._penalty(self.terms)
-        if objective > self._best_objective:
+        if not objective <= self._best_objective * (1 + _NOISE):
             self.terms = (self.terms + self._best_terms) / 2
             return
         start = self._best_terms = self.terms
@@ -54,7 +56,10 @@ class Descent:
         else:
             self.terms = np.linalg.solve(curvature + np.eye(len(start)), pull)
         gain = slope @ (start - self.terms) + self._penalty(start) - self._penalty(self.terms)
-        self.finished = gain <= _LAST_GAIN * objective
+        # While one extreme row dominates a feature's curvature, steps gain little although much may remain.
+        diagonal = 1 + curvature.diagonal()
+        self.finished = gain <= _LAST_GAIN * objective and bool(np.all(2 * diagonal > self._diagonal))
+        self._diagonal = diagonal
 
     def _penalty(self, terms: np.ndarray) -> float:
         return np.abs(terms).sum() if self._sparse else terms @ terms / 2
