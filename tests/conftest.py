@@ -14,10 +14,11 @@ from txnscore.operators.joins import BROADCAST_SETTING, SLICE_SETTING
 def spark():
     """A session in a zone with daylight saving, so that any dependence on the zone shows up."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

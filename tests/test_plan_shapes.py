@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from txnscore.models.examples import Examples
 from txnscore.models.registry import PRODUCTION, load_model
 from txnscore.plans.incremental import latest_scores
 from txnscore.queries import customers, evaluation, preprocessing, profiling, scoring, serving, training
@@ -71,6 +72,11 @@ def test_a_model_is_evaluated_once_per_row(spark, tiny_tables, plan_of):
     assert plan_of(scoring.metrics_by_group(spark, tiny_tables)).count("EXP(") == 1
 
 
+def test_examples_are_checked_as_vectors_and_not_column_by_column(spark, plan_of):
+    table = spark.range(9).selectExpr("int(id % 2) AS is_high_risk", *(f"sqrt(id + {n}) AS x{n}" for n in range(8)))
+    assert plan_of(Examples.from_table(table).rows).count("SQRT") == 8
+
+
 def test_an_upsert_reads_only_its_delivery(spark, tiny_tables, plan_of):
     model = load_model(load_table(spark, tiny_tables, "saved_models"), stage=PRODUCTION)
     delivery = latest_scores(load_table(spark, tiny_tables, "new_txns"), model).where(F.col("batch_id") == 7)

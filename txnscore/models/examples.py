@@ -39,7 +39,9 @@ class Examples:
         require_columns(table, [LABEL], "the training table")
         names = feature_columns(table)
         kept = [name for name in (ROW_ID,) if name in table.columns]
-        rows = labelled(table).select(*kept, F.col(LABEL).cast("int"), vector_of(names).alias("features"))
+        # If the filter were pushed below many computed columns, planning would take time exponential in them.
+        features = evaluated_once(vector_of(names)).alias("features")
+        rows = labelled(table).select(*kept, F.col(LABEL).cast("int"), features)
         return cls(rows.where(all_finite(F.col("features"))), tuple(names))
 
     def stored(self) -> Examples:

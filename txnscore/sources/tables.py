@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -60,24 +60,29 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def read_numbers(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_table`, for a table in which every CSV column is a number. That saves the inference scan."""
+    """Like :func:`read_table`, for a table whose CSV fields are all numbers or empty. That saves the inference."""
     path = published(spark, path)
     if filesystem.holds_parquet(spark, path):
         return spark.read.parquet(path)
-    fields = read_csv_text(spark, path)
-    return conform(fields, StructType([StructField(name, DoubleType()) for name in fields.columns]))
+    reader = _csv_reader(spark, path)
+    doubles = StructType([StructField(name, DoubleType()) for name in reader.csv(path).columns])
+    return reader.csv(path, doubles, mode="FAILFAST")
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every field as text, with null for any spelling of a missing value.
 
-    Large files are split between tasks unless some quoted field spans lines. Files whose headers
-    disagree are an error here; :mod:`txnscore.sources.csv_lines` loads those.
+    Files whose headers disagree are an error here; :mod:`txnscore.sources.csv_lines` loads those.
     """
+    fields = _csv_reader(spark, path).csv(path)
+    return fields.select(*(null_if_missing(named(name)).alias(name) for name in fields.columns))
+
+
+def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that splits large files between tasks, unless some quoted field spans lines."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    fields = spark.read.options(**CSV_DIALECT).csv(path, multiLine=spans_lines, enforceSchema=False)
-    return fields.select(*(null_if_missing(named(name)).alias(name) for name in fields.columns))
+    return spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema=False)
 
 
 def conform(table: DataFrame, schema: StructType, what: str = "the input") -> DataFrame:

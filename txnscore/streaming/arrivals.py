@@ -6,6 +6,7 @@ belong together: keep both to resume, or take new paths for both to start over.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ MANY_GROUPS = {
 # Rows are aggregated before they are shuffled, so a few groups need no more stores to commit than this.
 FEW_GROUPS = {"spark.sql.shuffle.partitions": "4"}
 
+_START_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -83,7 +86,7 @@ def maintain(
             table.merge(load_id, changed)
 
     # A query copies the session's settings when it starts, so they need to hold only until then.
-    with _overridden(aggregate.sparkSession, state):
+    with _START_LOCK, _overridden(aggregate.sparkSession, state):
         return source.start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_path)
 
 
