@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from txnscore.operators.joins import BROADCAST_SETTING, SLICE_SETTING
+from tests.samples import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -57,12 +57,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: no broadcasts, hot keys, and many slices."""
-    configure(
-        {
-            BROADCAST_SETTING: -1,
-            SLICE_SETTING: 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)

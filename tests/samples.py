@@ -10,12 +10,21 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from txnscore.operators.joins import BROADCAST_SETTING, SLICE_SETTING
 from txnscore.runtime import small_table
 from txnscore.schemas import TRANSACTIONS
 
 NAN, INF = math.nan, math.inf
 at = dt.datetime.fromisoformat
 
+# Settings that make small tables take the paths of large ones: no broadcasts, hot keys, and many slices.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    SLICE_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # Four customers whose features, RFM values and best segmentation can be worked out by hand.
 WORKED_EXAMPLE = [
     (1, 101, 100.0, at("2023-01-15 10:30"), 35, 50000.0, "Male", "Bachelor", "Married", 0),

@@ -57,7 +57,8 @@ def test_prepare_writes_named_columns_and_a_rerun_replaces_both_outputs(spark, t
     assert preprocessor.numeric_features[0].mean == pytest.approx(160.714286)
     with next(Path(published(spark, output)).glob("training_table/*.csv")).open() as file:
         assert next(csv.reader(file)) == [*preprocessor.feature_names, LABEL]
-    assert_same_rows(read_training_table(spark, output), [(*row["features"], row[LABEL]) for row in returned.collect()])
+    expected = [(*row["features"], float(row[LABEL])) for row in returned.collect()]
+    assert_same_rows(read_training_table(spark, output), expected)
 
 
 def test_the_training_table_is_the_design_matrix_with_the_labels(spark, tiny_tables):

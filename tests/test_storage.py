@@ -14,7 +14,7 @@ from txnscore.schemas import HISTORY, LEDGER, TRANSACTIONS
 from txnscore.sources.commits import CommittedFolder, publish
 from txnscore.sources.csv_lines import infer_column_types
 from txnscore.sources.keyed_table import KeyedTable, keep_greatest
-from txnscore.sources.tables import read_table, read_written_csv, write_csv
+from txnscore.sources.tables import read_csv_text, read_table, read_written_csv, write_csv
 
 HEADER = ",".join(TRANSACTIONS.names)
 GOOD_LINE = "1,10,2.5,2024-05-01 10:00:00,35.0,1e3,Woman,NA,x,0"
@@ -30,7 +30,7 @@ def test_csv_types_and_missing_values_are_inferred(spark, tmp_path):
 def test_a_large_csv_file_without_line_breaks_in_fields_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     (tmp_path / "a.csv").write_text("id,note\n" + "".join(f'{number},"a, b"\n' for number in range(1000)))
-    table = read_table(spark, str(tmp_path))
+    table = read_csv_text(spark, str(tmp_path))
     assert table.rdd.getNumPartitions() > 4 and table.count() == 1000
 
 
@@ -47,6 +47,12 @@ def test_declared_columns_are_matched_by_name_and_checked(spark, tmp_path):
         read_table(spark, str(tmp_path / "absent"))
 
 
+def test_times_can_follow_a_given_format(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{','.join(LEDGER.names)}\n1,7,2.5,03/10/2024 02:30\n")
+    table = read_table(spark, str(tmp_path), LEDGER, time_format="MM/dd/yyyy HH:mm")
+    assert_same_rows(table, [(1, 7, 2.5, at("2024-03-10 02:30"))])
+
+
 def test_any_text_and_number_survives_the_export(spark, tmp_path):
     rng = random.Random(8)
     texts = ["".join(rng.choices('a ,"\\\n\r\t#é未\'', k=rng.randrange(1, 7))) for _ in range(2000)]

@@ -47,6 +47,7 @@ _OPTIONS = {
     "version": {"type": int, "help": "the model version to use"},
     "stage": {"choices": STAGES},
     "preprocessor_path": {"help": "a saved preprocessor to use instead of the model's own"},
+    "time_format": {"help": "Spark datetime pattern of times that are not ISO 8601, as in 'MM/dd/yyyy HH:mm'"},
     "loads": {"type": int, "help": "the number of steps in which to merge the backlog"},
     "months": {"type": dt.date.fromisoformat, "nargs": "+", "help": "first days of the months to write again"},
 }

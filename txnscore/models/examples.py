@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.columns import evaluated_once, vector_of
 from txnscore.functions.numbers import all_finite
 from txnscore.operators.splits import CLASSES, ROW_ID, labelled, with_row_id
-from txnscore.runtime import materialize
+from txnscore.runtime import materialize_columnar
 from txnscore.schemas import LABEL, numeric_columns, require_columns
 
 
@@ -50,7 +50,7 @@ class Examples:
         Fitting scans its input many times, and bootstrap draws follow the order of the rows, so a
         recomputed partition has to come back exactly as it was.
         """
-        return self.with_rows(materialize(with_row_id(self.rows)))
+        return self.with_rows(materialize_columnar(with_row_id(self.rows)))
 
     def with_rows(self, rows: DataFrame) -> Examples:
         return replace(self, rows=rows)

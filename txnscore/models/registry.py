@@ -104,10 +104,10 @@ class ModelRegistry:
 
     def load_run(self, run_id: int) -> SavedModel:
         """The version that a training run registered."""
-        for commit in self._versions.commits():
-            if commit.label == f"run-{run_id}":
-                return self.load(commit.number)
-        raise LookupError(f"run {run_id} registered nothing in {self._versions.root}")
+        registered = self._versions.commits(f"run-{run_id}")
+        if not registered:
+            raise LookupError(f"run {run_id} registered nothing in {self._versions.root}")
+        return self.load(registered[0].number)
 
 
 def _from_rows(rows: pa.Table) -> SavedModel:

@@ -49,7 +49,8 @@ def merge_customers(spark: SparkSession, input_path: str, table_path: str, loads
     """
     transactions = read_table(spark, input_path, LOADED_LEDGER)
     table = KeyedTable(spark, table_path, merge_summaries)
-    reached = max((dt.datetime.strptime(load, _LOADED_THROUGH) for load in table.loads()), default=None)
+    last_load = table.last_load()
+    reached = dt.datetime.strptime(last_load, _LOADED_THROUGH) if last_load else None
     for cut in _load_cuts(transactions.where(_loaded_after(reached)), loads):
         load = transactions.where(_loaded_after(reached) & ~_loaded_after(cut))
         table.merge(cut.strftime(_LOADED_THROUGH), summarize_customers(load))
@@ -63,9 +64,9 @@ def _loaded_after(moment: dt.datetime | None) -> Column:
 
 def _load_cuts(backlog: DataFrame, loads: int) -> list[dt.datetime]:
     """Times that divide the backlog's distinct load times about evenly. The last one is the latest of all."""
-    shares = [step / loads for step in range(1, loads + 1)]
-    cuts = backlog.select("loaded_at").distinct().agg(F.percentile_approx("loaded_at", shares)).first()[0]
-    return sorted(set(cuts or ()))
+    inner = [F.percentile_approx("loaded_at", step / loads) for step in range(1, loads)]
+    cuts = backlog.select("loaded_at").distinct().agg(*inner, F.max("loaded_at")).first()
+    return sorted(set(cuts) - {None})
 
 
 def upsert_scores(
@@ -81,7 +82,7 @@ def upsert_scores(
     scores = latest_scores(deliveries, model)
     for (batch_id,) in deliveries.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
         table.merge(f"delivery-{batch_id}", scores.where(F.col("batch_id") == batch_id))
-    return table.read() if table.loads() else scores
+    return table.read() if table.last_load() else scores
 
 
 def latest_scores(deliveries: DataFrame, model: SavedModel) -> DataFrame:

@@ -66,7 +66,7 @@ class TransactionStore:
         return self._folder.read_all(_FILE_DDL, "files")
 
     def _of_new_files(self, lines: DataFrame) -> DataFrame:
-        if not self._folder.commits():
+        if self._folder.latest() is None:
             return lines
         known = self.ledger().select("file_name", F.lit(True).alias("known"))
         return lookup_join(lines, known, ["file_name"]).where(F.isnull("known")).drop("known")

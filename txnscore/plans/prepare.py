@@ -15,14 +15,16 @@ TRAINING_TABLE = "training_table"
 PREPROCESSOR = "preprocessor"
 
 
-def prepare(spark: SparkSession, input_path: str, output_path: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def prepare(
+    spark: SparkSession, input_path: str, output_path: str, seed: int = DEFAULT_SEED, time_format: str | None = None
+) -> DataFrame:
     """Turn CSV or Parquet transactions into a training table and a saved preprocessor.
 
     The table is CSV with one named column per feature and then the label. Both outputs are published
     together, so a table is never paired with the preprocessor of another run. The same rows are
     returned with their keys and the features as one vector.
     """
-    transactions = read_table(spark, input_path, HISTORY)
+    transactions = read_table(spark, input_path, HISTORY, time_format)
     rows, preprocessor = build_training_table(transactions, KMeansSettings(seed=seed))
 
     def write(folder: str) -> None:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.timestamps import MICROSECOND_FORMAT
 from txnscore.models.registry import PRODUCTION, ModelRegistry, SavedModel
-from txnscore.models.scoring import SCORE_COLUMNS, answer_requests, model_input, score_transactions
+from txnscore.models.scoring import (
+    SCORE_COLUMNS,
+    answer_requests,
+    model_input,
+    require_preprocessor,
+    score_transactions,
+)
 from txnscore.operators.features import with_features
 from txnscore.operators.requests import request_body
 from txnscore.operators.splits import ROW_ID, with_row_id
@@ -40,16 +46,17 @@ def score(
     output_path: str,
     version: int | None = None,
     preprocessor_path: str | None = None,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Score CSV or Parquet transactions as one batch and publish them with their scores.
 
     The model's own preprocessor is used, unless the path of another one is given.
     """
-    transactions = read_table(spark, data_path, SCORING_INPUT)
     model = serving_model(spark, model_path, version)
     if preprocessor_path:
         model = replace(model, preprocessor=read_preprocessor(spark, preprocessor_path))
-    scored = score_transactions(transactions, model)
+    require_preprocessor(model)
+    scored = score_transactions(read_table(spark, data_path, SCORING_INPUT, time_format), model)
     return spark.read.schema(scored.schema).parquet(publish(spark, output_path, scored.write.parquet))
 
 
@@ -60,8 +67,8 @@ def encode_requests(
 
     A request's id is its transaction's ``row_id``. Returns each id with its vector and its body.
     """
-    transactions = with_row_id(read_table(spark, data_path, SCORING_INPUT))
     model = serving_model(spark, model_path, version)
+    transactions = with_row_id(read_table(spark, data_path, SCORING_INPUT))
     encoded = model_input(with_features(transactions), model).select(
         ROW_ID, "features", request_body(F.col("features")).alias("request_body")
     )

@@ -48,6 +48,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_columnar(table: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for a wide table of which many scans need few columns."""
+    path = scratch_path(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def partition_count(stored: DataFrame) -> int:
     """The number of tasks that scan a stored or materialized table."""
     return stored.rdd.getNumPartitions()

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.runtime import small_table
 from txnscore.sources import filesystem
 
-_LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_NAME = re.compile(rf"(?P<number>\d+)-(?P<label>{_LABEL.pattern})-[0-9a-f]+", re.ASCII)
+# A commit is named <number>-<label>-<random attempt>, so names sort in the order of the commits.
+_NUMBER_DIGITS = 8
+_ATTEMPT_DIGITS = 8
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
     """One write: its place in the sequence, counted from 1, what it stands for, and its folder."""
 
@@ -39,22 +40,33 @@ class CommittedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._markers = f"{self.root}/_commits"
 
-    def commits(self) -> list[Commit]:
-        """All complete writes, oldest first."""
-        markers = filesystem.find(self.spark, f"{self.root}/_commits/*")
-        names = filter(None, (_NAME.fullmatch(marker.rsplit("/", 1)[1]) for marker in markers))
-        return sorted(Commit(int(name["number"]), name["label"], f"{self.root}/{name[0]}") for name in names)
+    def commits(self, label: str = "*", last: int | None = None) -> list[Commit]:
+        """The complete writes, oldest first: all of them, those with one label, or only the ``last`` few."""
+        pattern = f"{'?' * _NUMBER_DIGITS}-{label}-{'?' * _ATTEMPT_DIGITS}"
+        names = [path.rsplit("/", 1)[1] for path in filesystem.find(self.spark, f"{self._markers}/{pattern}", last)]
+        return [self._commit_named(name) for name in names]
+
+    def latest(self) -> Commit | None:
+        return next(iter(self.commits(last=1)), None)
 
     def add(self, label: str, write: Callable[[Commit], object]) -> Commit:
         """Let ``write`` fill the folder of a new commit, then make it visible."""
-        return self._write(self.commits(), label, write)
+        if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
+        latest = self.latest()
+        number = latest.number + 1 if latest else 1
+        name = f"{number:0{_NUMBER_DIGITS}d}-{label}-{uuid.uuid4().hex[:_ATTEMPT_DIGITS]}"
+        commit = self._commit_named(name)
+        write(commit)
+        filesystem.create_marker(self.spark, f"{self._markers}/{name}")
+        return commit
 
     def add_once(self, label: str, write: Callable[[Commit], object]) -> Commit:
         """Like :meth:`add`, but if this label is already committed, that commit stands."""
-        earlier = self.commits()
-        done = next((commit for commit in earlier if commit.label == label), None)
-        return done or self._write(earlier, label, write)
+        done = self.commits(label)
+        return done[0] if done else self.add(label, write)
 
     def find(self, pattern: str) -> list[str]:
         """The paths inside complete writes that match a relative glob pattern, oldest commit first."""
@@ -69,15 +81,9 @@ class CommittedFolder:
         paths = self.find(part) if part else [commit.path for commit in self.commits()]
         return read_folders(self.spark, paths, ddl)
 
-    def _write(self, earlier: list[Commit], label: str, write: Callable[[Commit], object]) -> Commit:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-        number = earlier[-1].number + 1 if earlier else 1
-        name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
-        commit = Commit(number, label, f"{self.root}/{name}")
-        write(commit)
-        filesystem.create_marker(self.spark, f"{self.root}/_commits/{name}")
-        return commit
+    def _commit_named(self, name: str) -> Commit:
+        number, label = name.rsplit("-", 1)[0].split("-", 1)
+        return Commit(int(number), label, f"{self.root}/{name}")
 
 
 def read_folders(spark: SparkSession, paths: Collection[str], ddl: str) -> DataFrame:
@@ -95,7 +101,7 @@ def published(spark: SparkSession, path: str, part: str | None = None) -> str:
 
     Any other path is returned as it is, so that jobs accept plain files and folders too.
     """
-    commits = CommittedFolder(spark, path).commits()
-    if not commits:
+    latest = CommittedFolder(spark, path).latest()
+    if latest is None:
         return path
-    return f"{commits[-1].path}/{part}" if part else commits[-1].path
+    return f"{latest.path}/{part}" if part else latest.path

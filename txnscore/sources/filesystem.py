@@ -16,10 +16,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern, sorted."""
+def find(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The existing paths that match a glob pattern in the order of their names, or only the ``last`` few."""
     files, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+    statuses = files.globStatus(location) or ()
+    positions = range(len(statuses))
+    return [statuses[at].getPath().toString() for at in (positions[-last:] if last else positions)]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

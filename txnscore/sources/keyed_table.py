@@ -28,9 +28,10 @@ class KeyedTable:
         self._folder = CommittedFolder(spark, path)
         self._combine = combine
 
-    def loads(self) -> list[str]:
-        """The ids of the loads merged so far, in order."""
-        return [commit.label for commit in self._folder.commits()]
+    def last_load(self) -> str | None:
+        """The id of the load that was merged last, if any was."""
+        latest = self._folder.latest()
+        return latest.label if latest else None
 
     def merge(self, load_id: str, rows: DataFrame) -> None:
         """Merge a load that has one row per key. A load id that was merged before changes nothing."""
@@ -49,7 +50,7 @@ class KeyedTable:
         return self._combine(self._stored()).drop(LOAD_NUMBER)
 
     def _stored(self) -> DataFrame:
-        commits = self._folder.commits()
+        commits = self._folder.commits(last=_LOADS_PER_SNAPSHOT)
         if not commits:
             raise FileNotFoundError(f"nothing has been merged into {self._folder.root} yet")
         snapshot = commits[-1].number // _LOADS_PER_SNAPSHOT * _LOADS_PER_SNAPSHOT

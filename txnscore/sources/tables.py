@@ -19,6 +19,7 @@ from txnscore.functions.columns import named
 from txnscore.functions.csv_fields import null_if_missing
 from txnscore.functions.numbers import DECIMAL_PATTERN, parse_integer, parse_whole
 from txnscore.functions.timestamps import MICROSECOND_FORMAT, parse_iso_timestamp
+from txnscore.runtime import materialize_columnar
 from txnscore.schemas import require_columns
 from txnscore.sources import filesystem
 from txnscore.sources.commits import published
@@ -45,18 +46,22 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, time_format: str | None = None
+) -> DataFrame:
     """Read Parquet, CSV with a header, or the current output of another job.
 
     The columns of ``schema`` must be there, and are matched by name. Without a schema, the types
-    of a CSV table are inferred from all of its rows.
+    of a CSV table are inferred from all of its rows. Jobs scan their input several times, so CSV
+    is parsed once, right away, and kept as Parquet in the shared folder.
     """
     path = published(spark, path)
     if filesystem.holds_parquet(spark, path):
         table = spark.read.parquet(path)
-        return table if schema is None else conform(table, schema, path)
+        return table if schema is None else conform(table, schema, path, time_format)
     fields = read_csv_text(spark, path)
-    return _with_inferred_types(fields) if schema is None else conform(fields, schema, path)
+    typed = _with_inferred_types(fields) if schema is None else conform(fields, schema, path, time_format)
+    return materialize_columnar(typed)
 
 
 def read_numbers(spark: SparkSession, path: str) -> DataFrame:
@@ -85,17 +90,18 @@ def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
     return spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema=False)
 
 
-def conform(table: DataFrame, schema: StructType, what: str = "the input") -> DataFrame:
+def conform(table: DataFrame, schema: StructType, what: str = "the input", time_format: str | None = None) -> DataFrame:
     """Check that the declared columns exist and parse those that arrived as text.
 
-    Unreadable text fails the job. Numbers keep the type they have, and other columns pass through.
+    Times are ISO 8601, or follow the Spark datetime pattern ``time_format``. Unreadable text fails the
+    job. Numbers keep the type they have, and other columns pass through.
     """
     require_columns(table, schema.names, what)
     converted = {}
     for field in schema:
         found = table.schema[field.name].dataType
         if isinstance(found, StringType) and not isinstance(field.dataType, StringType):
-            converted[field.name] = _parse_or_fail(field.name, field.dataType)
+            converted[field.name] = _parse_or_fail(field.name, field.dataType, time_format)
         elif found != field.dataType and not (_is_number(found) and _is_number(field.dataType)):
             converted[field.name] = named(field.name).cast(field.dataType)
     return table.withColumns(converted) if converted else table
@@ -105,10 +111,10 @@ def _is_number(kind: DataType) -> bool:
     return isinstance(kind, NumericType)
 
 
-def _parse_or_fail(name: str, kind: DataType) -> Column:
+def _parse_or_fail(name: str, kind: DataType, time_format: str | None) -> Column:
     text = named(name)
     if isinstance(kind, TimestampNTZType):
-        parsed = parse_iso_timestamp(text)
+        parsed = F.to_timestamp_ntz(text, F.lit(time_format)) if time_format else parse_iso_timestamp(text)
     else:
         parsed = (parse_whole(text) if isinstance(kind, IntegralType) else text).try_cast(kind)
     complaint = F.concat(F.lit(f"{name} is not a readable {kind.simpleString()}: "), text)

@@ -79,7 +79,7 @@ def maintain(
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         load_id = f"batch-{batch_no}"
-        if load_id in table.loads():
+        if load_id == table.last_load():
             # A replayed batch is stored already, but it has to run for its state to be saved.
             changed.write.format("noop").mode("append").save()
         else:
