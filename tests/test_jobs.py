@@ -14,18 +14,21 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import WORKED_EXAMPLE, at, by_key, transactions
+from tests.samples import INF, NAN, WORKED_EXAMPLE, at, by_key, transactions
 from txnscore.cli import JOBS, main
 from txnscore.models.forest import ForestSettings
-from txnscore.models.logistic import LogisticSettings
+from txnscore.models.logistic import LogisticModel, LogisticSettings
+from txnscore.models.store import ModelStore
 from txnscore.operators.features import with_features
+from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.training_table import build_training_table
 from txnscore.plans import refresh
 from txnscore.plans.incremental import backfill_snapshots, merge_customers, upsert_scores
-from txnscore.plans.prepare import prepare, read_preprocessor, read_training_table
+from txnscore.plans.prepare import prepare, read_prepared
 from txnscore.plans.score import encode_requests, replay, score
-from txnscore.plans.train import ModelStore, train_on_raw_table
+from txnscore.plans.train import train_on_raw_table
 from txnscore.queries import customers, ingestion, labels, preprocessing, scoring, serving, training
+from txnscore.runtime import small_table
 from txnscore.schemas import LABEL, PAYMENT_CATEGORIES, PAYMENT_LABEL, TRANSACTION_KEYS, numeric_columns
 from txnscore.sources import filesystem
 from txnscore.sources.commits import CommittedFolder, published
@@ -53,12 +56,12 @@ def test_prepare_writes_named_columns_and_a_rerun_replaces_both_outputs(spark, t
     for run, rows in enumerate([WORKED_EXAMPLE[2:], WORKED_EXAMPLE]):
         write_csv(transactions(spark, rows).drop("target"), str(tmp_path / f"raw{run}"))
         returned = prepare(spark, str(tmp_path / f"raw{run}"), output)
-    preprocessor = read_preprocessor(spark, output)
+    table, preprocessor = read_prepared(spark, output)
     assert preprocessor.numeric_features[0].mean == pytest.approx(160.714286)
     with next(Path(published(spark, output)).glob("training_table/*.csv")).open() as file:
         assert next(csv.reader(file)) == [*preprocessor.feature_names, LABEL]
     expected = [(*row["features"], float(row[LABEL])) for row in returned.collect()]
-    assert_same_rows(read_training_table(spark, output), expected)
+    assert_same_rows(table, expected)
 
 
 def test_the_training_table_is_the_design_matrix_with_the_labels(spark, tiny_tables):
@@ -146,6 +149,19 @@ def test_the_fraud_model_is_the_optimum_of_the_training_rows_alone(spark, small_
     assert_same_rows(again, scored.select(*again.columns))
 
 
+def test_a_forest_finds_a_planted_pattern_among_gaps_and_copies(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    drawn = zip(rng.uniform(-1, 1, 400).tolist(), rng.choice(["web", "Web"], 400).tolist())
+    rows = [(amount, channel, int((amount > 0) == (channel == "web"))) for amount, channel in drawn]
+    odd_rows = [(NAN, None, 0), (INF, "", 1), (None, "web", 0), (0.5, "web", None), (0.5, "web", 2), *[rows[0]] * 200]
+    table = small_table(spark, rows + odd_rows, "amount double, channel string, fraud_result int")
+
+    store, settings = ModelStore(spark, str(tmp_path)), ForestSettings(max_depth=6, trees=8)
+    test = train_on_raw_table(table, store, categorical=["channel"], settings=settings).where("subset = 'test'")
+    assert test.count() == math.ceil(603 / 5)
+    assert store.runs.read().first()["accuracy"] == test.where("prediction = fraud_result").count() / 121 > 0.9
+
+
 def test_the_refit_scores_like_the_optimum(spark, small_tables):
     table, preprocessor = build_training_table(ingestion.ingest_transaction_csv(spark, small_tables))
     history = table.dropna(subset=[LABEL]).toPandas()
@@ -160,16 +176,19 @@ def test_the_refit_scores_like_the_optimum(spark, small_tables):
 def test_a_stopped_rebuild_resumes_and_registers_once(spark, tiny_tables, tmp_path, stop_before_commit):
     inputs = table_path(tiny_tables, "txn_csv_lines"), table_path(tiny_tables, "new_txns")
     store, work = ModelStore(spark, str(tmp_path / "store")), tmp_path / "work"
-    for stage in ("prepare", "train"):
+    store.registry().register(LogisticModel(0.0, (1.0,)), Preprocessor(), run_id=1)
+    for stage in ("prepare", "register"):
         stop_before_commit(f"-{stage}-")
         with pytest.raises(InterruptedError):
             refresh.rebuild(spark, *inputs, store.path, str(work), SMALL_GRID)
     scored = refresh.rebuild(spark, *inputs, store.path, str(work), SMALL_GRID)
 
     attempts = [folder.name.split("-")[1] for folder in sorted(work.glob("0*"))]
-    assert attempts == ["ingest", "prepare", "prepare", "train", "train", "score"]
-    assert scored.where("model_version = 1 AND probability >= 0").count() == spark.read.parquet(inputs[1]).count()
-    assert store.registry().load().version == 1 and store.runs.read().count() == 3
+    assert attempts == ["ingest", "prepare", "prepare", "train", "score"]
+    assert scored.where("model_version = 2 AND probability >= 0").count() == spark.read.parquet(inputs[1]).count()
+    assert store.registry().load().version == 2
+    records = store.runs.read().select("model_name", "model_version")
+    assert_same_rows(records, [("forest", 1), ("logistic", 1), ("credit_risk", 2)])
 
 
 def test_the_rebuilt_champion_ranks_new_rows_much_like_the_refit(spark, tiny_tables):

@@ -104,6 +104,11 @@ def test_the_sketched_summary_keeps_its_error_bounds(spark, small_tables):
             assert (values > row[quartile]).sum() <= (1.001 - share) * len(values) + 1
 
 
+def test_the_sketched_summary_skips_what_is_not_finite(table):
+    summary = approximate_summary(table).select("column_name", "value_count", "q1", "q3", "distinct_values")
+    assert_same_rows(summary, [("a.b", 4, 1.0, 3.0, 4), ("series", 5, 7.0, 7.0, 1), ("value", 0, None, None, 0)])
+
+
 def test_the_sketched_summary_lists_the_columns_of_an_empty_table(table):
     assert_same_rows(approximate_summary(table.limit(0)), [(name, 0, *[None] * 7, 0) for name in table.columns[:3]])
 
@@ -118,6 +123,17 @@ def test_binned_densities_stay_close_to_the_exact_ones(spark, small_tables):
     assert ((binned["density"] - exact["density"]).abs() <= 0.002 * peak).all()
 
 
+def test_both_densities_match_numpy_when_one_value_stretches_the_grid(spark):
+    values = np.append(np.random.default_rng(12).normal(size=2000), [0.25] * 1000 + [-300.0, 4000.0])
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    distances = (np.linspace(-300, 4000, 200)[:, None] - values) / bandwidth
+    expected = np.exp(-np.square(distances) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
+    table = column(spark, [*values.tolist(), None, NAN, INF])
+    exact, binned = (kernel_density(table, binned=flag).orderBy("point_no").toPandas() for flag in (False, True))
+    np.testing.assert_allclose(exact["density"], np.where(expected < 1e-30, 0, expected), rtol=1e-9)
+    np.testing.assert_allclose(binned["density"], expected, atol=0.002 * expected.max())
+
+
 def test_frequent_values_are_those_of_the_full_count(spark, small_tables):
     counts = profiling.profile_value_counts(spark, small_tables).selectExpr(
         "column_name", "column_value", "row_count", "sum(row_count) OVER (PARTITION BY column_name) AS total"

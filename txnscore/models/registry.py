@@ -84,7 +84,7 @@ class ModelRegistry:
             raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
         if version not in (commit.number for commit in self._versions.commits()):
             raise LookupError(f"{self._versions.root} has no version {version}")
-        self._stages.add(f"{version}.{stage}", lambda commit: None)
+        self._stages.add(f"{version}.{stage}", lambda _: None)
 
     def table(self) -> DataFrame:
         """All versions at their current stages. The path may also be a plain Parquet table of models."""

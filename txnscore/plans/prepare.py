@@ -8,6 +8,7 @@ from txnscore.operators.kmeans import KMeansSettings
 from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.training_table import build_training_table
 from txnscore.schemas import DEFAULT_SEED, HISTORY, LABEL
+from txnscore.sources import filesystem
 from txnscore.sources.commits import publish, published
 from txnscore.sources.tables import read_numbers, read_table, write_csv
 
@@ -35,9 +36,12 @@ def prepare(
     return rows
 
 
-def read_training_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table in the output of :func:`prepare`, or any CSV or Parquet table of the same shape."""
-    return read_numbers(spark, published(spark, path, TRAINING_TABLE))
+def read_prepared(spark: SparkSession, path: str) -> tuple[DataFrame, Preprocessor]:
+    """Both outputs of :func:`prepare`. Any other table of the same shape comes with an empty preprocessor."""
+    folder = published(spark, path)
+    if not filesystem.find(spark, f"{folder}/{TRAINING_TABLE}"):
+        return read_numbers(spark, folder), Preprocessor()
+    return read_numbers(spark, f"{folder}/{TRAINING_TABLE}"), Preprocessor.load(spark, f"{folder}/{PREPROCESSOR}")
 
 
 def read_preprocessor(spark: SparkSession, path: str) -> Preprocessor:

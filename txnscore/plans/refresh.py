@@ -7,6 +7,7 @@ stages that are complete and redoes the first one that is not. A new folder star
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,28 @@ from txnscore.models.logistic import LogisticSettings
 from txnscore.models.run_log import new_run_id
 from txnscore.models.scoring import score_transactions
 from txnscore.models.search import Settings
+from txnscore.models.store import SERVING_MODEL, ModelStore, TrainingRun
 from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.splits import labelled
 from txnscore.operators.training_table import build_training_table
 from txnscore.plans.ingest import TransactionStore, read_lines
 from txnscore.plans.prepare import PREPROCESSOR, TRAINING_TABLE
-from txnscore.plans.train import FULL_GRID, SERVING_MODEL, ModelStore, TrainingRun, train_champion
+from txnscore.plans.train import FULL_GRID, train_champion
 from txnscore.schemas import SCORING_INPUT
-from txnscore.sources.commits import CommittedFolder
+from txnscore.sources.commits import Commit, CommittedFolder
 from txnscore.sources.tables import read_table
 
+# Trains on the examples and registers a model for serving through the run.
+Fit = Callable[[Examples, TrainingRun], object]
+
 
 def refit(spark: SparkSession, csv_path: str, data_path: str, store_path: str, work_path: str) -> DataFrame:
     """Ingest, label and preprocess raw CSV, refit logistic regression without a search, and score new data."""
 
-    def fit(examples: Examples, run: TrainingRun, folder: str) -> None:
-        classifier = LogisticSettings().fit(examples)
-        classifier.terms(spark, examples.feature_names).write.parquet(folder)
-        run.register(SERVING_MODEL, classifier)
+    def fit(examples: Examples, run: TrainingRun) -> None:
+        run.register(SERVING_MODEL, LogisticSettings().fit(examples))
 
-    return _StagedRun(spark, store_path, work_path).execute(csv_path, data_path, fit)
+    return _run_stages(CommittedFolder(spark, work_path), csv_path, data_path, ModelStore(spark, store_path), fit)
 
 
 def rebuild(
@@ -47,53 +50,53 @@ def rebuild(
     grid: Sequence[Settings] = FULL_GRID,
 ) -> DataFrame:
     """Ingest, label and preprocess raw CSV, tune both families, register the champion, and score new data."""
+    fit = partial(train_champion, grid=grid)
+    return _run_stages(CommittedFolder(spark, work_path), csv_path, data_path, ModelStore(spark, store_path), fit)
+
+
+def _run_stages(stages: CommittedFolder, csv_path: str, data_path: str, store: ModelStore, fit: Fit) -> DataFrame:
+    """Each stage reads only what earlier stages have committed, never anything held in memory.
 
-    def fit(examples: Examples, run: TrainingRun, folder: str) -> None:
-        train_champion(examples, run, grid).write.parquet(folder)
+    Training fills a store of its own, which is copied into the shared one afterwards. A search that
+    is interrupted and redone therefore leaves no trace of its first attempt there.
+    """
+    spark = stages.spark
+    new_data = read_table(spark, data_path, SCORING_INPUT)
+    run_id = _run_id(stages)
 
-    return _StagedRun(spark, store_path, work_path).execute(csv_path, data_path, fit)
+    ingested = stages.add_once("ingest", partial(_ingest, spark, csv_path))
+    prepared = stages.add_once("prepare", partial(_prepare, spark, ingested))
+    trained = stages.add_once("train", partial(_train, spark, prepared, fit, run_id))
+    stages.add_once("register", lambda _: store.adopt(ModelStore(spark, trained.path), run_id))
+    scored = stages.add_once("score", partial(_score, new_data, store, run_id))
+    return spark.read.parquet(scored.path)
 
 
-class _StagedRun:
-    """Each stage reads only what earlier stages have committed, never anything held in memory."""
+def _run_id(stages: CommittedFolder) -> int:
+    """Fixed by the first commit, so that a resumed run finds its own model and logs itself only once."""
+    commits = stages.commits()
+    first = commits[0] if commits else stages.add(f"run-{new_run_id()}", lambda _: None)
+    return int(first.label.removeprefix("run-"))
 
-    def __init__(self, spark: SparkSession, store_path: str, work_path: str):
-        self._spark = spark
-        self._store = ModelStore(spark, store_path)
-        self._stages = CommittedFolder(spark, work_path)
 
-    def execute(self, csv_path: str, data_path: str, fit: Callable[[Examples, TrainingRun, str], None]) -> DataFrame:
-        new_data = read_table(self._spark, data_path, SCORING_INPUT)
-        run_id = self._run_id()
-        ingested = self._stage("ingest", lambda folder: self._ingest(csv_path, folder))
-        prepared = self._stage("prepare", lambda folder: self._prepare(ingested, folder))
-        self._stage("train", lambda folder: fit(*self._training_input(prepared, run_id), folder))
-        scored = self._stage("score", lambda folder: self._score(new_data, run_id, folder))
-        return self._spark.read.parquet(scored)
+def _ingest(spark: SparkSession, csv_path: str, output: Commit) -> None:
+    TransactionStore(spark, output.path).load(read_lines(spark, csv_path))
 
-    def _run_id(self) -> int:
-        """Fixed by the first commit, so that a resumed run finds its own model and logs itself only once."""
-        commits = self._stages.commits()
-        first = commits[0] if commits else self._stages.add(f"run-{new_run_id()}", lambda commit: None)
-        return int(first.label.removeprefix("run-"))
 
-    def _stage(self, name: str, write: Callable[[str], None]) -> str:
-        return self._stages.add_once(name, lambda commit: write(commit.path)).path
+def _prepare(spark: SparkSession, ingested: Commit, output: Commit) -> None:
+    rows, preprocessor = build_training_table(TransactionStore(spark, ingested.path).transactions())
+    rows.write.parquet(f"{output.path}/{TRAINING_TABLE}")
+    preprocessor.save(spark, f"{output.path}/{PREPROCESSOR}")
 
-    def _ingest(self, csv_path: str, folder: str) -> None:
-        TransactionStore(self._spark, folder).load(read_lines(self._spark, csv_path))
 
-    def _prepare(self, ingested: str, folder: str) -> None:
-        rows, preprocessor = build_training_table(TransactionStore(self._spark, ingested).transactions())
-        rows.write.parquet(f"{folder}/{TRAINING_TABLE}")
-        preprocessor.save(self._spark, f"{folder}/{PREPROCESSOR}")
+def _train(spark: SparkSession, prepared: Commit, fit: Fit, run_id: int, output: Commit) -> None:
+    preprocessor = Preprocessor.load(spark, f"{prepared.path}/{PREPROCESSOR}")
+    rows = labelled(spark.read.parquet(f"{prepared.path}/{TRAINING_TABLE}"))
+    run = TrainingRun(ModelStore(spark, output.path), preprocessor, run_id)
+    fit(Examples(rows, tuple(preprocessor.feature_names)), run)
 
-    def _training_input(self, prepared: str, run_id: int) -> tuple[Examples, TrainingRun]:
-        preprocessor = Preprocessor.load(self._spark, f"{prepared}/{PREPROCESSOR}")
-        rows = labelled(self._spark.read.parquet(f"{prepared}/{TRAINING_TABLE}"))
-        return Examples(rows, tuple(preprocessor.feature_names)), TrainingRun(self._store, preprocessor, run_id)
 
-    def _score(self, transactions: DataFrame, run_id: int, folder: str) -> None:
-        model = self._store.registry().load_run(run_id)
-        scored = score_transactions(transactions, model)
-        scored.withColumn("model_family", F.lit(model.classifier.family)).write.parquet(folder)
+def _score(transactions: DataFrame, store: ModelStore, run_id: int, output: Commit) -> None:
+    model = store.registry().load_run(run_id)
+    scored = score_transactions(transactions, model)
+    scored.withColumn("model_family", F.lit(model.classifier.family)).write.parquet(output.path)
