@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from txnscore.operators.joins import lookup_join
 from txnscore.operators.ranking import number_rows, running_totals
+from txnscore.operators.splits import with_row_id
 
 ROWS = 12_000
 
@@ -64,6 +65,10 @@ def test_a_run_of_ties_is_numbered_in_many_tasks(spark, configure):
     assert largest_partition_share(numbered) <= 0.25
 
 
+def test_exact_copies_stay_spread_out_when_they_get_row_ids(facts):
+    assert largest_partition_share(with_row_id(facts).where("key = 0")) < 0.05
+
+
 def test_running_totals_match_a_window(spark, as_if_large):
     table = spark.range(0, ROWS, 1, 7).selectExpr("id % 10 > 1 AS kind", "xxhash64(id) AS x", "id % 7 AS size")
     whole = Window.partitionBy("kind")

@@ -22,12 +22,16 @@ _OFFSET = "_offset"
 _SOURCE = "_source"
 
 
-def ordered_slices(table: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def ordered_slices(
+    table: DataFrame, groups: Sequence[str], order: Sequence[Column], slices: int | None = None
+) -> DataFrame:
     """Add a slice number that never falls as a group's order rises. Equal rows share a slice.
 
-    The cuts come from a sample, so a result that is used twice has to be materialized first.
+    The cuts come from a sample, so a result that is used twice has to be materialized first. Unless
+    a number of ``slices`` is given, Spark chooses it from the size of the shuffle.
     """
-    return table.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+    count = [slices] if slices else []
+    return table.repartitionByRange(*count, *groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def total_before(value: str, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -36,11 +40,13 @@ def total_before(value: str, groups: Sequence[str], order: Sequence[Column | str
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def number_rows(table: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def number_rows(
+    table: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str, slices: int | None = None
+) -> DataFrame:
     """Number each group's rows 1, 2, 3 and so on in the given order. Ties are numbered in any order."""
     # Ordering by the input partition last lets a huge run of ties span several slices.
     tagged = table.withColumn(_SOURCE, F.spark_partition_id())
-    sliced = ordered_slices(tagged, groups, [*order, F.col(_SOURCE)]).drop(_SOURCE)
+    sliced = ordered_slices(tagged, groups, [*order, F.col(_SOURCE)], slices).drop(_SOURCE)
     return number_blocks(sliced.sortWithinPartitions(*groups, *order), groups, SLICE, name).drop(SLICE)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.columns import constant, named
 from txnscore.operators.order_statistics import RankIndex
 from txnscore.operators.ranking import number_rows
+from txnscore.runtime import partition_count
 from txnscore.schemas import DEFAULT_SEED, LABEL, require_columns
 
 CLASSES = (0, 1)
@@ -29,13 +30,17 @@ def labelled(table: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def with_row_id(table: DataFrame) -> DataFrame:
-    """Give a table without ``row_id`` one that depends on its rows but not on how they are stored.
+    """Give a stored table without ``row_id`` one that depends on its rows but not on how they are stored.
 
     Exact copies get different ids, so they are drawn separately.
     """
     if ROW_ID in table.columns:
         return table
-    return number_rows(table, [], [F.xxhash64(*map(named, table.columns))], ROW_ID)
+    # Numbering puts copies side by side. There they compress to almost nothing, and whatever goes by
+    # bytes would hand them all to one task. So the partitions are counted out, and mixed again afterwards.
+    partitions = max(1, partition_count(table))
+    numbered = number_rows(table, [], [F.xxhash64(*map(named, table.columns))], ROW_ID, partitions)
+    return numbered.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
 
 
 def split_rows(
