@@ -30,6 +30,8 @@ MAX_NODES = 20_000_000
 _MLLIB_MAX_DEPTH = 30
 _THRESHOLDS_PER_FEATURE = 32
 _MAX_GROVES = 8
+# Each partition shuffles a histogram for every open node, however few rows it has, so tiny ones are merged.
+_ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -133,10 +135,12 @@ class ForestSettings:
         """
         examples.require_both_classes()
         spark = examples.rows.sparkSession
-        slots = spark.sparkContext.defaultParallelism // max(1, partition_count(examples.rows))
+        partitions = min(partition_count(examples.rows), math.ceil(sum(examples.class_sizes) / _ROWS_PER_PARTITION))
+        packed = examples.with_rows(examples.rows.coalesce(partitions))
+        slots = math.ceil(spark.sparkContext.defaultParallelism / partitions)
         groves = max(1, min(slots // len(fits), _MAX_GROVES))
         tasks = [
-            partial(_grow, examples.without_fold(fold), settings, grove, len(range(grove, settings.trees, groves)))
+            partial(_grow, packed.without_fold(fold), settings, grove, len(range(grove, settings.trees, groves)))
             for settings, fold in fits
             for grove in range(groves)
         ]
