@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -40,6 +41,13 @@ def test_quartiles_whiskers_and_outliers(table):
     assert_same_rows(numbers.outliers("column name"), [("a.b", None, 10.0, "high")])
 
 
+def test_a_table_of_two_hundred_columns_gets_exact_quartiles(spark):
+    values = np.random.default_rng(13).normal(100.0, 1.0, size=(200, 300))
+    wide = spark.createDataFrame(pa.table({f"x{number:03}": own for number, own in enumerate(values)}))
+    summary = NumericProfile(wide).summary().orderBy("column_name").toPandas()
+    np.testing.assert_allclose(summary[["q1", "median", "q3"]].T, np.quantile(values, [0.25, 0.5, 0.75], axis=1), 1e-14)
+
+
 def test_histograms_close_the_last_bin_and_keep_empty_ones(table):
     expected = [("a.b", 0, 1.0, 4.0, 3), ("a.b", 1, 4.0, 7.0, 0), ("a.b", 2, 7.0, 10.0, 1), ("series", 0, 6.5, 7.5, 5)]
     assert_same_rows(NumericProfile(table).histogram(), expected)

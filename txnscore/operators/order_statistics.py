@@ -21,6 +21,8 @@ from txnscore.functions.columns import constant, vector_of
 
 _BINS_PER_OCTAVE = 64
 _SPLIT_WAYS = 16_384
+# With many columns or ranks, bins are split fewer ways and in more scans, to collect no more than this.
+_BINS_PER_SCAN = 1_000_000
 
 
 class _Bin(NamedTuple):
@@ -122,11 +124,12 @@ class RankIndex:
         kind = self._values.schema["value"].dataType.simpleString()
         ranges = constant(by_series, f"array<array<struct<parent int, low {kind}, high {kind}, size bigint>>>")
         inside = self._values.select("value", "weight", F.inline(F.get(ranges, "series")))
+        ways = max(2, min(_SPLIT_WAYS, _BINS_PER_SCAN // len(parents)))
         parts = _count_bins(
             inside.where("value BETWEEN low AND high"),
             "parent",
-            F.expr(f"floor((value - low) / (high - low) * {_SPLIT_WAYS})"),
-            F.expr(f"CASE WHEN size <= {_SPLIT_WAYS} THEN value END"),
+            F.expr(f"floor((value - low) / (high - low) * {ways})"),
+            F.expr(f"CASE WHEN size <= {ways} THEN value END"),
         )
         return {key: parts.get(parent, []) for parent, key in enumerate(parents)}
 

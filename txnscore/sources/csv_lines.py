@@ -2,6 +2,9 @@
 
 Each file is read by its own header, and a faulty line or file never stops the others. Lines stay
 in the tasks that read them while the headers are joined on, so one huge file is no bottleneck.
+
+A record is one line here, so a line break inside quotes counts as broken quoting. Files that hold
+such fields are read by :func:`txnscore.sources.tables.read_table`.
 """
 
 from __future__ import annotations
