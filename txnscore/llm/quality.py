@@ -27,7 +27,10 @@ from txnscore.schemas import DEFAULT_SEED, require_columns
 MAX_GRADES = 100
 
 _BUCKET_BITS = 20
-_TRAINING_STEPS = 150
+_TRAINING_STEPS = 80
+# A feature's tie to the grade is measured as if this many more texts had it, and counts up to this many deviations.
+_PRIOR_TEXTS = 8
+_MAX_DEVIATIONS = 5
 # A word's shape keeps its punctuation, and has one of three signs for each run of capitals, digits or other letters.
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
@@ -48,7 +51,7 @@ def fit_quality_model(
     rated: DataFrame,
     max_training_rows: int = 20_000,
     max_training_bytes: int = 32 << 20,
-    penalty: float = 0.01,
+    penalty: float = 0.3,
     seed: int = DEFAULT_SEED,
 ) -> QualityModel:
     """Learn from the columns ``text`` and ``grade``, a number. Blank texts and missing grades are skipped.
@@ -66,7 +69,9 @@ def fit_quality_model(
         buckets, values = (features.flatten().field(name).to_numpy() for name in ("bucket", "value"))
         used = np.bincount(buckets, minlength=len(weights)) > 0
         columns, sizes = (np.cumsum(used) - 1)[buckets], features.value_lengths().to_numpy()
-        thresholds, weights[used] = _train(sizes, columns, values, levels, penalty)
+        scales = _relevance(columns, np.repeat((levels - levels.mean()) / levels.std(), sizes))
+        thresholds, scaled_weights = _train(sizes, columns, values * scales[columns], levels, penalty)
+        weights[used] = scaled_weights * scales
     return QualityModel(grades, thresholds, weights)
 
 
@@ -114,7 +119,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     text = np.concatenate([word_text, shape_text, np.tile(filled, 3)])
     buckets = np.concatenate([word_bucket, shape_bucket, _buckets(bands, 2)])
-    values = [distinct[word_text] ** -0.5, np.sqrt(shape_count / shapes.counts[shape_text]), np.ones(len(bands))]
+    values = [distinct[word_text] ** -0.25, np.sqrt(shape_count / shapes.counts[shape_text]), np.ones(len(bands))]
     order = np.argsort(text, kind="stable")
     return text[order], buckets[order], np.concatenate(values)[order].astype(np.float32)
 
@@ -141,6 +146,16 @@ def _listed_features(texts: pa.Array) -> pa.Array:
     return lists_by_owner(records(bucket=buckets, value=values), text, len(texts))
 
 
+def _relevance(columns: np.ndarray, standard_grades: np.ndarray) -> np.ndarray:
+    """A scale per feature that grows with the evidence that it bears on the grade.
+
+    Fitting scaled features penalizes the relevant ones less. A single telling word can then decide a grade,
+    whereas under an even penalty the countless rare words would memorize the sample.
+    """
+    deviations = np.abs(np.bincount(columns, standard_grades)) / np.sqrt(np.bincount(columns) + _PRIOR_TEXTS)
+    return np.minimum(deviations, _MAX_DEVIATIONS) ** 2
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
