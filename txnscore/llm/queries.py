@@ -13,6 +13,7 @@ from txnscore.llm.embedding_dedup import embedding_components
 from txnscore.llm.language_id import fit_language_tagger, identify_languages
 from txnscore.llm.license_scan import scan_licenses
 from txnscore.llm.line_dedup import drop_frequent_lines
+from txnscore.llm.packing import cut_into_pieces, pack_pieces
 from txnscore.llm.quality import fit_quality_model, grade_documents
 from txnscore.llm.simhash import simhash_components
 from txnscore.llm.substring_dedup import remove_repeated_passages
@@ -24,6 +25,7 @@ from txnscore.sources.tables import load_table
 
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
 CLEAN_GRADE = 2
 
 
@@ -67,6 +69,17 @@ def compressed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among as few sequences of 2,048 tokens as can be found."""
+    return packing_layout(load_table(spark, data_dir, "documents"))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Pack a corpus's pieces, each with the checksum of its token ids in place of the ids."""
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a tagger that has not seen the held-out ones, and its number of stretches."""
     docs = load_table(spark, data_dir, "documents")
@@ -175,11 +188,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, and whether it is probably both well written and not toxic.
 
-    A rated document earns one point for quality and one for not being toxic. Held-out ratings are not learned from.
+    The grades are 0 for toxic, 1 for poorly written and 2 for clean. Held-out ratings are not learned from.
     """
     docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
-    grade = F.min(F.col("quality") + 1 - F.col("toxic")).alias("grade")
-    grades = materialize(labels.where(F.isnotnull("doc_id") & ~held_out()).groupBy("doc_id").agg(grade))
+    grade = F.min(F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1))
+    grades = materialize(labels.where(F.isnotnull("doc_id") & ~held_out()).groupBy("doc_id").agg(grade.alias("grade")))
     model = fit_quality_model(lookup_join(docs.select("doc_id", "text"), grades, ["doc_id"]))
     graded = grade_documents(docs, model, min_grade=CLEAN_GRADE, min_probability=0.5)
     return graded.select("doc_id", "expected_grade", "tail_probability", F.col("selected").alias("kept"))
