@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from txnscore.runtime import materialize
 
@@ -17,6 +17,8 @@ SLICE_SETTING = "spark.txnscore.join.rowsPerSlice"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_SLICE = 500_000
 _MAX_HOT_KEYS = 500_000
+# What a broadcast hash table needs for a row besides its cells: a copy of the key, headers and a slot.
+_BYTES_PER_ENTRY = 80
 
 _SLICES = "_slices"
 _SALT = "_salt"
@@ -66,10 +68,11 @@ def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _bytes_in(table: DataFrame) -> int:
-    return sum(size or 0 for size in table.agg(*(F.sum(_cell_bytes(f)) for f in table.schema)).first())
+    cells = (F.sum(_cell_bytes(field)) for field in table.schema)
+    return sum(size or 0 for size in table.agg(F.count("*") * _BYTES_PER_ENTRY, *cells).first())
 
 
 def _cell_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
         return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 16
     return F.lit(8)
