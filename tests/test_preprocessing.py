@@ -157,5 +157,6 @@ def test_folds_are_runs_whose_sizes_continue_across_classes(spark):
 
 def test_made_up_row_ids_tell_copies_apart_and_ignore_storage(spark):
     table = column(spark, [1.0, 2.0, 2.0, 2.0, None, 5.0])
-    assert sorted(values_of(with_row_id(table), "row_id")) == [1, 2, 3, 4, 5, 6]
+    assert len(set(values_of(with_row_id(table), "row_id"))) == 6
+    assert_same_rows(with_row_id(table).drop("row_id"), table)
     assert_same_rows(with_row_id(table), with_row_id(table.repartition(3)))

@@ -45,11 +45,7 @@ class Examples:
         return cls(rows.where(all_finite(F.col("features"))), tuple(names))
 
     def stored(self) -> Examples:
-        """The same examples with a ``row_id``, materialized.
-
-        Fitting scans its input many times, and bootstrap draws follow the order of the rows, so a
-        recomputed partition has to come back exactly as it was.
-        """
+        """The same examples with a ``row_id``, materialized for the many scans of a fit."""
         return self.with_rows(materialize_columnar(with_row_id(self.rows)))
 
     def with_rows(self, rows: DataFrame) -> Examples:
@@ -70,13 +66,13 @@ class Examples:
         if min(self.class_sizes) < at_least:
             raise ValueError(f"training needs {at_least} or more rows of both classes; found {self.class_sizes}")
 
-    def scored_by(self, probabilities: Sequence[Column]) -> DataFrame:
+    def scored_by(self, probabilities: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
         """One row of label, ``model_no`` and ``probability`` per example and entry of the given arrays."""
         rows, names = self.rows, [f"_scores{number}" for number in range(len(probabilities))]
         # A step per model keeps each generated method short enough for the JIT compiler.
         for name, scores in zip(names, probabilities, strict=True):
             rows = rows.withColumn(name, evaluated_once(scores))
-        return rows.select(LABEL, F.posexplode(F.concat(*names)).alias("model_no", "probability"))
+        return rows.select(*keep, LABEL, F.posexplode(F.concat(*names)).alias("model_no", "probability"))
 
     def for_mllib(self) -> DataFrame:
         """``label`` and ``features`` as MLlib expects them, annotated so that it need not scan for their sizes."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import chain
 from typing import ClassVar
@@ -13,14 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models import tree_walk
 from txnscore.models.examples import Examples
 from txnscore.models.tree_walk import LEAF, NODE, mean_shares
-from txnscore.runtime import concurrently, partition_count, scratch_path
-from txnscore.schemas import DEFAULT_SEED
+from txnscore.operators.splits import ROW_ID, draw_rows, with_row_id
+from txnscore.runtime import concurrently, materialize, scratch_path
+from txnscore.schemas import DEFAULT_SEED, LABEL
 
 cloudpickle.register_pickle_by_value(tree_walk)
 
@@ -29,8 +30,9 @@ MAX_NODES = 20_000_000
 
 _MLLIB_MAX_DEPTH = 30
 _THRESHOLDS_PER_FEATURE = 32
-_MAX_GROVES = 8
-# Each partition shuffles a histogram for every open node, however few rows it has, so tiny ones are merged.
+# A forest is grown as this many groves side by side, each with a seed of its own.
+_GROVES = 8
+# Each partition shuffles a histogram for every open node, however few rows it has, so tiny ones are avoided.
 _ROWS_PER_PARTITION = 100_000
 
 
@@ -69,6 +71,11 @@ class ForestModel:
         """An array with the probability under each smaller forest that a freshly grown one contains."""
         return self._shares([(candidate.depth, candidate.trees) for candidate in candidates], features)
 
+    def release(self) -> None:
+        """Drop the broadcast copies of the trees. Columns that were made from this forest can no longer be computed."""
+        if "_shipped" in vars(self):
+            vars(self).pop("_shipped").destroy()
+
     @cached_property
     def _shipped(self) -> Broadcast:
         return SparkSession.active().sparkContext.broadcast(self.trees)
@@ -87,22 +94,21 @@ class ForestModel:
 class ForestSettings:
     """Trees on bootstrap samples, split by Gini impurity among the square root of the features.
 
-    Without a depth limit a tree grows with its training rows, and would outgrow any machine that
-    has to score with it. So a leaf also needs at least ``1 / max_leaves`` of the rows, which has no
-    effect until there are more than ``max_leaves * min_leaf`` of them. Every row is used either way.
+    A tree grows with its training rows, and would outgrow any machine that has to score with it. So a forest
+    is fitted on at most ``max_training_rows``: a seeded draw with the classes in proportion. The other settings
+    hold as given at any size, and evaluation and scoring cover every row. A forest of more than ``MAX_NODES``
+    is an error. The same rows and seed give the same forest on any cluster.
     """
 
     family: ClassVar[str] = ForestModel.family
+    # A search holds one forest at a time.
+    fits_at_once: ClassVar[int] = 1
 
     max_depth: int | None = None
     min_leaf: int = 1
     trees: int = 100
     seed: int = DEFAULT_SEED
-    max_leaves: int = 50_000
-
-    def __post_init__(self) -> None:
-        if 2 * self.trees * min(self.max_leaves, 2**self.depth) > MAX_NODES:
-            raise ValueError(f"{self} could exceed {MAX_NODES} nodes: lower trees, max_depth or max_leaves")
+    max_training_rows: int = 300_000
 
     @property
     def depth(self) -> int:
@@ -117,53 +123,44 @@ class ForestSettings:
         related = [
             other
             for other in grid
-            if (other.min_leaf, other.seed, other.max_leaves) == (self.min_leaf, self.seed, self.max_leaves)
+            if replace(other, max_depth=self.max_depth, trees=self.trees) == self
             and other.depth >= self.depth
             and other.trees >= self.trees
         ]
         return max([self, *related], key=lambda settings: (settings.depth, settings.trees))
 
     def fit(self, examples: Examples) -> ForestModel:
-        return self.fit_together(examples, [(self, None)])[0]
+        examples.require_both_classes()
+        rows, count = with_row_id(examples.rows), sum(examples.class_sizes)
+        if count > self.max_training_rows:
+            rows, count = draw_rows(rows, self.max_training_rows, seed=self.seed), self.max_training_rows
+        # Bootstrap draws follow the partitions and the order of the rows, so both are made to depend on ids alone.
+        laid_out = rows.select(ROW_ID, LABEL, "features").repartition(math.ceil(count / _ROWS_PER_PARTITION), ROW_ID)
+        sample = materialize(examples.with_rows(laid_out.sortWithinPartitions(ROW_ID)).for_mllib())
+        groves = [partial(_grow, sample, self, grove) for grove in range(min(_GROVES, self.trees))]
+        return ForestModel(tuple(chain(*concurrently(sample.sparkSession, groves))), len(examples.feature_names))
 
     @staticmethod
     def fit_together(examples: Examples, fits: Sequence[tuple[ForestSettings, int | None]]) -> list[ForestModel]:
-        """One forest per pair of settings and fold to leave out.
-
-        Every running fit caches its own copy of the rows, so only as many run at once as it takes to
-        keep the cores busy. If cores would still idle, a forest is grown as several groves side by side.
-        """
-        examples.require_both_classes()
-        spark = examples.rows.sparkSession
-        partitions = min(partition_count(examples.rows), math.ceil(sum(examples.class_sizes) / _ROWS_PER_PARTITION))
-        packed = examples.with_rows(examples.rows.coalesce(partitions))
-        slots = math.ceil(spark.sparkContext.defaultParallelism / partitions)
-        groves = max(1, min(slots // len(fits), _MAX_GROVES))
-        tasks = [
-            partial(_grow, packed.without_fold(fold), settings, grove, len(range(grove, settings.trees, groves)))
-            for settings, fold in fits
-            for grove in range(groves)
-        ]
-        grown = concurrently(spark, tasks, at_once=max(2, slots))
-        forests = [chain(*grown[first : first + groves]) for first in range(0, len(grown), groves)]
-        return [ForestModel(tuple(trees), len(examples.feature_names)) for trees in forests]
+        """One forest per pair of settings and fold to leave out."""
+        return [settings.fit(examples.without_fold(fold)) for settings, fold in fits]
 
 
-def _grow(examples: Examples, settings: ForestSettings, grove: int, trees: int) -> tuple[np.ndarray, ...]:
-    if not trees:
-        return ()
+def _grow(sample: DataFrame, settings: ForestSettings, grove: int) -> tuple[np.ndarray, ...]:
+    trees = len(range(grove, settings.trees, _GROVES))
     # Cached node ids spare every task a copy of the growing trees; MLlib checkpoints them reliably.
     grown = RandomForestClassifier(
         numTrees=trees,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf,
-        minWeightFractionPerNode=1 / settings.max_leaves,
         featureSubsetStrategy="sqrt",
         maxBins=_THRESHOLDS_PER_FEATURE,
         cacheNodeIds=True,
         seed=int(np.random.default_rng([settings.seed, grove]).integers(2**31)),
-    ).fit(examples.for_mllib())
-    return _extract(examples.rows.sparkSession, grown).trees
+    ).fit(sample)
+    if grown.totalNumNodes * settings.trees > MAX_NODES * trees:
+        raise ValueError(f"{settings} grows over {MAX_NODES} nodes: lower trees, max_depth or max_training_rows")
+    return _extract(sample.sparkSession, grown).trees
 
 
 def _extract(spark: SparkSession, grown: RandomForestClassificationModel) -> ForestModel:

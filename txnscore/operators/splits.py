@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import constant, named
+from txnscore.operators.joins import lookup_join
 from txnscore.operators.order_statistics import RankIndex
 from txnscore.operators.ranking import number_rows
-from txnscore.runtime import partition_count
+from txnscore.runtime import materialize, partition_count
 from txnscore.schemas import DEFAULT_SEED, LABEL, require_columns
 
 CLASSES = (0, 1)
 ROW_ID = "row_id"
 
+_COPIES = "_copies"
+_COPY = "_copy"
+
 
 def labelled(table: DataFrame, label: str = LABEL) -> DataFrame:
     """The rows whose label is 0 or 1."""
@@ -32,15 +36,24 @@ def labelled(table: DataFrame, label: str = LABEL) -> DataFrame:
 def with_row_id(table: DataFrame) -> DataFrame:
     """Give a stored table without ``row_id`` one that depends on its rows but not on how they are stored.
 
-    Exact copies get different ids, so they are drawn separately.
+    The id is a hash of the row. Only rows that share a hash are shuffled: they are numbered and hashed again,
+    so that exact copies get different ids and are drawn separately.
     """
     if ROW_ID in table.columns:
         return table
+    columns = [named(name) for name in table.columns]
+    # A hash passes over nulls, so their places are hashed too.
+    hashed = table.withColumn(ROW_ID, F.xxhash64(*columns, *map(F.isnull, columns)))
+    repeated = materialize(hashed.groupBy(ROW_ID).agg(F.count("*").alias(_COPIES)).where(F.col(_COPIES) > 1))
+    if repeated.isEmpty():
+        return hashed
+    marked = lookup_join(hashed, repeated.withColumn(_COPY, F.lit(0)), [ROW_ID], rows_per_key=_COPIES)
     # Numbering puts copies side by side. There they compress to almost nothing, and whatever goes by
     # bytes would hand them all to one task. So the partitions are counted out, and mixed again afterwards.
     partitions = max(1, partition_count(table))
-    numbered = number_rows(table, [], [F.xxhash64(*map(named, table.columns))], ROW_ID, partitions)
-    return numbered.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
+    numbered = number_rows(marked.where(F.isnotnull(_COPY)), [], [F.col(ROW_ID)], _COPY, partitions)
+    copies = numbered.withColumn(ROW_ID, F.xxhash64(ROW_ID, _COPY)).repartition(partitions, ROW_ID)
+    return marked.where(F.isnull(_COPY)).unionByName(copies).drop(_COPY)
 
 
 def split_rows(
@@ -52,26 +65,38 @@ def split_rows(
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    rows = labelled(table, label)
-    # For a fixed seed this hash is one-to-one on 64-bit integers, so no two rows draw the same number.
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), F.col(ROW_ID).cast("bigint"))
-    index = _index_by_class(rows, label, draw)
-    quotas = _test_quotas(index.counts, Fraction(str(test_share)))
-    last_drawn = index.select({kind: [quota - 1] for kind, quota in quotas.items() if quota})
-    limits = [last_drawn.get((kind, quotas.get(kind, 0) - 1)) for kind in CLASSES]
-    held_out = draw <= F.get(constant(limits, "array<bigint>"), named(label).cast("int"))
+    rows = _keyed(table, label, ROW_ID)
+    index = _index_by_class(rows, label, _lot(ROW_ID, seed))
+    quotas = _quotas(index.counts, math.ceil(sum(index.counts.values()) * Fraction(str(test_share))))
+    held_out = _lot(ROW_ID, seed) <= _last_drawn(index, quotas, label)
     return rows.withColumn("subset", F.when(held_out, "test").otherwise("train"))
 
 
-def assign_folds(table: DataFrame, label: str = LABEL, folds: int = 3) -> DataFrame:
-    """Give each labelled row a ``fold``, unshuffled: within a class, folds are runs of ascending ``row_id``.
+def draw_rows(table: DataFrame, max_rows: int, label: str = LABEL, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``max_rows`` labelled rows, or all if there are fewer: classes in proportion, but none left out."""
+    if max_rows < len(CLASSES):
+        raise ValueError(f"{max_rows} rows cannot hold both classes")
+    rows = _keyed(table, label, ROW_ID)
+    index = _index_by_class(rows, label, _lot(ROW_ID, seed))
+    quotas = _quotas(index.counts, min(max_rows, sum(index.counts.values())))
+    for rare in [kind for kind, quota in quotas.items() if not quota]:
+        quotas[max(quotas, key=quotas.get)] -= 1
+        quotas[rare] = 1
+    return rows.where(_lot(ROW_ID, seed) <= _last_drawn(index, quotas, label))
+
+
+def assign_folds(
+    table: DataFrame, label: str = LABEL, folds: int = 3, key: str = ROW_ID, seed: int | None = None
+) -> DataFrame:
+    """Give each labelled row a ``fold``. Within a class, folds are runs of the unique ``key``, or random with a seed.
 
     Fold sizes differ by at most one, overall and within each class.
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    rows = labelled(table, label)
-    index = _index_by_class(rows, label, F.col(ROW_ID).cast("bigint"))
+    rows = _keyed(table, label, key)
+    position = F.col(key).cast("bigint") if seed is None else _lot(key, seed)
+    index = _index_by_class(rows, label, position)
 
     # Sizes come from dealing the rows to the folds in turn, class after class in order of appearance.
     starts, dealt = {}, 0
@@ -84,19 +109,34 @@ def assign_folds(table: DataFrame, label: str = LABEL, folds: int = 3) -> DataFr
     first_ids = index.select(starts)
     bounds = [[first_ids[kind, start] for start in starts.get(kind, [])] for kind in CLASSES]
     own = F.get(constant(bounds, "array<array<bigint>>"), named(label).cast("int"))
-    passed = [F.when(F.col(ROW_ID) >= F.get(own, fold - 1), fold) for fold in range(folds - 1, 0, -1)]
+    passed = [F.when(position >= F.get(own, fold - 1), fold) for fold in range(folds - 1, 0, -1)]
     return rows.withColumn("fold", F.coalesce(*passed, F.lit(0)))
 
 
+def _keyed(table: DataFrame, label: str, key: str) -> DataFrame:
+    require_columns(table, [label, key])
+    return labelled(table, label)
+
+
+def _lot(key: str, seed: int) -> Column:
+    # For a fixed seed this hash is one-to-one on 64-bit integers, so no two rows draw the same number.
+    return F.xxhash64(F.lit(seed).cast("bigint"), F.col(key).cast("bigint"))
+
+
+def _last_drawn(index: RankIndex, quotas: dict[int, int], label: str) -> Column:
+    """The greatest value within the quota of a row's class; null for a class without one."""
+    found = index.select({kind: [quota - 1] for kind, quota in quotas.items() if quota})
+    limits = [found.get((kind, quotas.get(kind, 0) - 1)) for kind in CLASSES]
+    return F.get(constant(limits, "array<bigint>"), named(label).cast("int"))
+
+
 def _index_by_class(rows: DataFrame, label: str, value: Column) -> RankIndex:
-    require_columns(rows, [ROW_ID])
     series = named(label).cast("int").alias("series")
     return RankIndex(rows.select(series, value.alias("value"), F.lit(1).alias("weight")))
 
 
-def _test_quotas(counts: dict[int, int], test_share: Fraction) -> dict[int, int]:
+def _quotas(counts: dict[int, int], places: int) -> dict[int, int]:
     total = sum(counts.values())
-    places = math.ceil(total * test_share)
     quotas = {kind: places * count // total for kind, count in counts.items()}
     by_remainder = sorted(counts, key=lambda kind: -(places * counts[kind] % total))
     for kind in by_remainder[: places - sum(quotas.values())]:
