@@ -18,7 +18,8 @@ from txnscore.schemas import LABEL
 
 # The Hessian grows with the square of the width. Wider vectors are left to MLlib.
 _MAX_NEWTON_WIDTH = 256
-_MAX_MLLIB_ITERATIONS = 500
+_MAX_MLLIB_ITERATIONS = 1000
+_MLLIB_TOLERANCE = 1e-8
 
 # Up to this width the dot product is spelled out, which is much faster as long as the JIT compiler takes it.
 _MAX_UNROLLED = 48
@@ -53,6 +54,9 @@ class LogisticModel:
         """An array with the probability under each of the candidates that this fit stands for."""
         return F.array_repeat(self.probability(features), len(candidates))
 
+    def release(self) -> None:
+        """Nothing is held on the executors: the weights travel inside the plan."""
+
     def terms(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """One row per feature with its weight, and a last one for the intercept."""
         terms = zip([*feature_names, "intercept"], [*self.weights, self.intercept], strict=True)
@@ -69,6 +73,8 @@ class LogisticSettings:
     """
 
     family: ClassVar[str] = LogisticModel.family
+    # This many fits of a search share their scans.
+    fits_at_once: ClassVar[int] = 64
 
     c: float = 1.0
     penalty: str = "l2"
@@ -97,14 +103,26 @@ class LogisticSettings:
         return [LogisticModel(float(each.terms[-1]), tuple(each.terms[:-1].tolist())) for each in descents]
 
     def _fit_wide(self, examples: Examples) -> LogisticModel:
-        """MLlib needs no Hessian, but leaves the intercept free. It averages the loss, hence the row count."""
+        """The same objective by MLlib, which needs no Hessian. It averages the loss, hence the row count.
+
+        MLlib would leave its own intercept free, and ignores a constant feature. But a row has the same loss as its
+        negative with the other label. Given both, a feature of ones is no longer constant, and acts as the intercept.
+        """
+        sign = F.col("sign")
+        mirrored = examples.rows.withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1)))).select(
+            F.transform(F.array_append("features", 1.0), lambda value: value * sign).alias("features"),
+            F.when(sign > 0, F.col(LABEL)).otherwise(1 - F.col(LABEL)).alias(LABEL),
+        )
         fitted = LogisticRegression(
             regParam=1 / (self.c * sum(examples.class_sizes)),
             elasticNetParam=1.0 if self.penalty == "l1" else 0.0,
+            fitIntercept=False,
             standardization=False,
             maxIter=_MAX_MLLIB_ITERATIONS,
-        ).fit(examples.for_mllib())
-        return LogisticModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+            tol=_MLLIB_TOLERANCE,
+        ).fit(Examples(mirrored, (*examples.feature_names, "intercept")).for_mllib())
+        *weights, intercept = fitted.coefficients.toArray().tolist()
+        return LogisticModel(intercept, tuple(weights))
 
 
 LOGISTIC_GRID = tuple(LogisticSettings(c, penalty) for c in (0.1, 1.0, 10.0) for penalty in ("l1", "l2"))
