@@ -85,16 +85,18 @@ def test_fewer_than_three_distinct_customers_is_an_error(spark, customers):
         label_customers(transactions(spark, rows))
 
 
-def test_points_that_share_a_grid_cell_can_still_be_told_apart(spark):
-    points = small_table(spark, [(1.0,), (1.0 + 1e-9,), (-1.0,), (-1.0,)], "x double")
-    clustering = kmeans.fit_kmeans(points)
+def test_very_close_points_can_still_be_told_apart(spark):
+    points = small_table(spark, enumerate([1.0, 1.0 + 1e-9, -1.0, -1.0]), "id int, x double")
+    clustering = kmeans.fit_kmeans(points, ["x"], "id")
     assert clustering.assign(points, ["x"]).select("cluster").distinct().count() == 3
 
 
-def test_a_coarse_summary_still_leads_to_the_best_clustering(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_MAX_CELLS", 200)
+def test_ten_different_starts_are_drawn_from_the_points_and_lead_to_the_best_clustering(spark):
     points = np.random.default_rng(5).gamma(2.0, size=(3000, 3)) * [1.0, 0.7, 0.4] - 1.5
-    clustering = kmeans.fit_kmeans(small_table(spark, points.tolist(), "x double, y double, z double"))
+    table = small_table(spark, [(n, *point) for n, point in enumerate(points)], "id int, x double, y double, z double")
+    starts = kmeans._seed_restarts(table, ["x", "y", "z"], "id", kmeans.KMeansSettings())
+    assert len({start.tobytes() for start in starts}) == 10 and np.isin(starts, points).all()
+    clustering = kmeans.fit_kmeans(table, ["x", "y", "z"], "id")
     assert clustering.cost <= 1.001 * brute_force.kmeans(points, restarts=10)[0]
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.columns import named
 from txnscore.functions.numbers import finite
 from txnscore.functions.timestamps import elapsed_days
+from txnscore.runtime import materialize
 from txnscore.schemas import require_columns
 
 RFM = ("recency", "frequency", "monetary")
@@ -106,9 +107,11 @@ def with_rfm(summaries: DataFrame, latest: Column) -> DataFrame:
     )
 
 
-def rfm_summaries(transactions: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """Summaries with their RFM values as of the table's latest transaction."""
-    return with_rfm(summarize_customers(transactions, extra), latest_of(transactions, "transaction_date"))
+def stored_rfm_summaries(transactions: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Materialized summaries with their RFM values as of the latest transaction, from one scan of the table."""
+    summaries = materialize(summarize_customers(transactions, extra))
+    (latest,) = summaries.agg(F.max("last_transaction_date").cast("string")).first()
+    return with_rfm(summaries, F.lit(latest).cast(summaries.schema["last_transaction_date"].dataType))
 
 
 def known_customers(summaries: DataFrame) -> DataFrame:
@@ -118,7 +121,8 @@ def known_customers(summaries: DataFrame) -> DataFrame:
 
 def rfm_table(transactions: DataFrame) -> DataFrame:
     """Recency in days, number of transaction ids and signed sum of amounts, per customer."""
-    return known_customers(rfm_summaries(transactions)).select("customer_id", *RFM)
+    summaries = with_rfm(summarize_customers(transactions), latest_of(transactions, "transaction_date"))
+    return known_customers(summaries).select("customer_id", *RFM)
 
 
 def _amount_total() -> Column:

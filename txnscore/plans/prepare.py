@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.operators.kmeans import KMeansSettings
 from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.training_table import build_training_table
+from txnscore.runtime import materialize
 from txnscore.schemas import DEFAULT_SEED, HISTORY, LABEL
 from txnscore.sources import filesystem
 from txnscore.sources.commits import publish, published
@@ -26,7 +27,8 @@ def prepare(
     returned with their keys and the features as one vector.
     """
     transactions = read_table(spark, input_path, HISTORY, time_format)
-    rows, preprocessor = build_training_table(transactions, KMeansSettings(seed=seed))
+    encoded, preprocessor = build_training_table(transactions, KMeansSettings(seed=seed))
+    rows = materialize(encoded)
 
     def write(folder: str) -> None:
         write_csv(rows.select(*preprocessor.as_columns(), LABEL), f"{folder}/{TRAINING_TABLE}")
