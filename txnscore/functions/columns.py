@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +15,21 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Names that are fit for the columns of one table.
+
+    Spark ignores case in column names, so a name that is empty, or is taken in any case, gets a number.
+    """
+    taken: dict[str, str] = {}
+    for stem in names:
+        name, copy = stem, 1 if stem else 0
+        while not name or name.casefold() in taken:
+            copy += 1
+            name = f"{stem}__{copy}"
+        taken[name.casefold()] = name
+    return list(taken.values())
+
+
 def vector_of(columns: Sequence[str]) -> Column:
     """Numeric columns as one array of doubles."""
     return F.array(*(named(name).cast("double") for name in columns)).cast("array<double>")

@@ -13,10 +13,10 @@ from txnscore.schemas import CALENDAR_FEATURES
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_MINUTE = r"[T ](?:[01]\d|2[0-3]):[0-5]\d"
+_SECOND = r":[0-5]\d"
 _OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
-_PLAIN = rf"\A{_DATE}(?:{_CLOCK})?\z"
-_ISO = rf"\A *+({_DATE}(?:{_CLOCK}(?:\.\d{{1,6}})?|(?= *\z))){_OFFSET}? *\z"
+_PLAIN = rf"\A{_DATE}(?:{_MINUTE}{_SECOND})?\z"
 
 
 def parse_plain_timestamp(text: Column) -> Column:
@@ -24,12 +24,14 @@ def parse_plain_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN), text.try_cast("timestamp_ntz"))
 
 
-def parse_iso_timestamp(text: Column) -> Column:
+def parse_iso_timestamp(text: Column, seconds_optional: bool = False) -> Column:
     """Like :func:`parse_plain_timestamp`, but a fraction, an offset and outer spaces are allowed.
 
     The offset is dropped, not applied: the hour that matters is the one on the customer's clock.
     """
-    return F.nullif(F.regexp_extract(text, _ISO, 1), F.lit("")).try_cast("timestamp_ntz")
+    seconds = rf"(?:{_SECOND}(?:\.\d{{1,6}})?)" + "?" * seconds_optional
+    pattern = rf"\A *+({_DATE}(?:{_MINUTE}{seconds}|(?= *\z))){_OFFSET}? *\z"
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
 def calendar_parts(timestamp: Column) -> dict[str, Column]:

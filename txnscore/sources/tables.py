@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -16,13 +16,13 @@ from pyspark.sql.types import (
 )
 
 from txnscore.functions.columns import named
-from txnscore.functions.csv_fields import null_if_missing
 from txnscore.functions.numbers import DECIMAL_PATTERN, parse_integer, parse_whole
 from txnscore.functions.timestamps import MICROSECOND_FORMAT, parse_iso_timestamp
 from txnscore.runtime import materialize_columnar
-from txnscore.schemas import require_columns
+from txnscore.schemas import require_columns, text_columns
 from txnscore.sources import filesystem
 from txnscore.sources.commits import published
+from txnscore.sources.csv_records import MULTI_LINE_MARKER, read_csv_text
 
 # A header, doubled quotes, no backslash escapes, and outer spaces kept.
 CSV_DIALECT = {
@@ -53,7 +53,8 @@ def read_table(
 
     The columns of ``schema`` must be there, and are matched by name. Without a schema, the types
     of a CSV table are inferred from all of its rows. Jobs scan their input several times, so CSV
-    is parsed once, right away, and kept as Parquet in the shared folder.
+    is parsed once, right away, and kept as Parquet in the shared folder. Malformed CSV is an error;
+    see :func:`txnscore.sources.csv_records.read_csv_text`.
     """
     path = published(spark, path)
     if filesystem.holds_parquet(spark, path):
@@ -65,29 +66,11 @@ def read_table(
 
 
 def read_numbers(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_table`, for a table whose CSV fields are all numbers or empty. That saves the inference."""
+    """Like :func:`read_table`, for a table whose CSV fields are all numbers or missing. That saves the inference."""
     path = published(spark, path)
     if filesystem.holds_parquet(spark, path):
         return spark.read.parquet(path)
-    reader = _csv_reader(spark, path)
-    doubles = StructType([StructField(name, DoubleType()) for name in reader.csv(path).columns])
-    return reader.csv(path, doubles, mode="FAILFAST")
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, with null for any spelling of a missing value.
-
-    Files whose headers disagree are an error here; :mod:`txnscore.sources.csv_lines` loads those.
-    """
-    fields = _csv_reader(spark, path).csv(path)
-    return fields.select(*(null_if_missing(named(name)).alias(name) for name in fields.columns))
-
-
-def _csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that splits large files between tasks, unless some quoted field spans lines."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    return spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema=False)
+    return materialize_columnar(read_csv_text(spark, path, lambda text: text.cast("double")))
 
 
 def conform(table: DataFrame, schema: StructType, what: str = "the input", time_format: str | None = None) -> DataFrame:
@@ -114,7 +97,8 @@ def _is_number(kind: DataType) -> bool:
 def _parse_or_fail(name: str, kind: DataType, time_format: str | None) -> Column:
     text = named(name)
     if isinstance(kind, TimestampNTZType):
-        parsed = F.to_timestamp_ntz(text, F.lit(time_format)) if time_format else parse_iso_timestamp(text)
+        iso = parse_iso_timestamp(text, seconds_optional=True)
+        parsed = F.to_timestamp_ntz(text, F.lit(time_format)) if time_format else iso
     else:
         parsed = (parse_whole(text) if isinstance(kind, IntegralType) else text).try_cast(kind)
     complaint = F.concat(F.lit(f"{name} is not a readable {kind.simpleString()}: "), text)
@@ -142,11 +126,17 @@ def _with_inferred_types(fields: DataFrame) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV files with a header. Null, NaN and empty text all become an empty field."""
+    """Write UTF-8 CSV files with a header. Null, NaN and empty text all become an empty field.
+
+    If some field holds a line break, a marker beside the files tells :func:`read_table` so.
+    """
     floats = [name for name, kind in table.dtypes if kind in ("double", "float")]
     without_nan = table.withColumns({name: F.nanvl(named(name), F.lit(None)) for name in floats})
-    writer = without_nan.write.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
-    writer.csv(path, emptyValue="", lineSep="\n")
+    seen, spans_lines = Observation(), F.concat_ws("", *map(named, text_columns(table))).rlike(r"[\r\n]")
+    writer = without_nan.observe(seen, F.count_if(spans_lines).alias("records")).write
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path, emptyValue="", lineSep="\n")
+    if seen.get["records"]:
+        filesystem.create_marker(table.sparkSession, f"{path}/{MULTI_LINE_MARKER}")
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
