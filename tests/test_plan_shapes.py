@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from txnscore.models.examples import Examples
 from txnscore.models.registry import PRODUCTION, load_model
+from txnscore.operators.customers import stored_rfm_summaries
+from txnscore.operators.order_statistics import as_series
+from txnscore.operators.splits import with_row_id
 from txnscore.plans.incremental import latest_scores
+from txnscore.plans.ingest import read_lines
 from txnscore.queries import customers, evaluation, preprocessing, profiling, scoring, serving, training
 from txnscore.sources.tables import load_table
 
@@ -67,7 +71,36 @@ def test_scores_are_ordered_only_within_slices(spark, tiny_tables, plan_of, quer
     assert over_scores and all("_slice" in window for window in over_scores)
 
 
-def test_a_model_is_evaluated_once_per_row(spark, tiny_tables, plan_of):
+@pytest.mark.parametrize("query", [evaluation.roc_auc, evaluation.roc_curve])
+def test_counted_scores_are_shuffled_once(spark, tiny_tables, plan_of, query):
+    plan = plan_of(query(spark, tiny_tables))
+    assert "rangepartitioning" not in plan and len(re.findall(r"Exchange hashpartitioning\(.*_slice", plan)) == 1
+
+
+def test_labels_need_one_scan_of_the_history(spark, tiny_tables):
+    history, seen = load_table(spark, tiny_tables, "customer_txns"), spark.sparkContext.accumulator(0)
+    watched = history.mapInArrow(lambda batches: (seen.add(len(b)) or b for b in batches), history.schema)
+    assert stored_rfm_summaries(watched).where("recency >= 1").count() and seen.value == history.count()
+
+
+def test_a_later_scan_for_quantiles_reads_only_its_columns(spark, tiny_tables, plan_of):
+    plan = plan_of(as_series(load_table(spark, tiny_tables, "customer_txns"), ["age", "income"], only={1}))
+    assert "ReadSchema: struct<income:double>" in plan
+
+
+def test_rows_without_copies_get_their_ids_where_they_lie(spark, plan_of):
+    assert "Exchange" not in plan_of(with_row_id(spark.range(100)))
+
+
+def test_csv_lines_are_numbered_without_being_stored(spark, tmp_path, plan_of):
+    (tmp_path / "a.csv").write_text("x\n1\n")
+    plan = plan_of(read_lines(spark, str(tmp_path)))
+    assert "FileScan text" in plan and shuffles_by_key(plan) == 0
+
+
+def test_a_model_is_evaluated_once_per_row(spark, tiny_tables, plan_of, monkeypatch):
+    # Without the checkpoint of the counted scores, the plan shows the scoring as well.
+    monkeypatch.setattr("txnscore.operators.ranking.materialize", lambda table: table)
     assert plan_of(scoring.score_with_forest(spark, tiny_tables)).count("ArrowEvalPython") == 1
     assert plan_of(scoring.metrics_by_group(spark, tiny_tables)).count("EXP(") == 1
 

@@ -73,4 +73,4 @@ def test_running_totals_match_a_window(spark, as_if_large):
     table = spark.range(0, ROWS, 1, 7).selectExpr("id % 10 > 1 AS kind", "xxhash64(id) AS x", "id % 7 AS size")
     whole = Window.partitionBy("kind")
     expected = table.select("*", F.sum("size").over(whole.orderBy("x")), F.sum("size").over(whole))
-    assert_same_rows(running_totals(table, ["kind"], [F.col("x")], {"so_far": "size"}), expected)
+    assert_same_rows(running_totals(table, ["kind"], F.col("x"), {"so_far": "size"}), expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ def fill_with_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     An even count takes the mean of the two middle values, which MLlib's imputer does not.
     """
-    quantiles = RankIndex(as_series(table, columns)).quantiles([0.5])
+    quantiles = RankIndex(partial(as_series, table, columns)).quantiles([0.5])
     medians = {columns[series]: median for series, (median,) in quantiles.items()}
     return table.withColumns({name: F.coalesce(finite(named(name)), F.lit(medians.get(name))) for name in columns})
 

@@ -45,7 +45,7 @@ def evaluate(scores: DataFrame, groups: Sequence[str], label: str = LABEL) -> Da
     No pairs are formed: they are counted within ordered slices of the distinct scores, and then
     between the slices from their totals.
     """
-    sliced = ordered_slices(_by_score(_cases(scores, groups, label), groups), groups, [F.col("probability")])
+    sliced = ordered_slices(_by_score(_cases(scores, groups, label), groups), F.col("probability"))
     within = sliced.withColumn("credit", _pair_credit([*groups, SLICE], "probability", ties=F.col("negatives")))
     slices = within.groupBy(*groups, SLICE).agg(*_sums("positives", "negatives", "credit"), *_confusion_counts())
     across = slices.withColumn("credit", F.col("credit") + _pair_credit(groups, SLICE, ties=F.lit(0)))
@@ -59,7 +59,8 @@ def cumulative_counts(scores: DataFrame, groups: Sequence[str], label: str = LAB
     ``tp`` and ``fp`` count them from that score upwards, ``tp_total`` and ``fp_total`` over the whole group.
     """
     counts = _by_score(_cases(scores, groups, label), groups)
-    return running_totals(counts, groups, [F.desc("probability")], {"tp": "positives", "fp": "negatives"})
+    sums = {"tp": "positives", "fp": "negatives"}
+    return running_totals(counts, groups, F.col("probability"), sums, descending=True)
 
 
 def roc_points(scores: DataFrame, groups: Sequence[str], label: str = LABEL) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,9 @@ _SPLIT_WAYS = 16_384
 # With many columns or ranks, bins are split fewer ways and in more scans, to collect no more than this.
 _BINS_PER_SCAN = 1_000_000
 
+# A table's columns as series, like :func:`as_series` with every argument but ``only`` filled in.
+Series = Callable[..., DataFrame]
+
 
 class _Bin(NamedTuple):
     low: float
@@ -37,28 +40,35 @@ def series_cells(columns: Sequence[str]) -> Column:
 
 
 def as_series(
-    table: DataFrame, columns: Sequence[str], first_series: int = 0, weight: str | None = None
+    table: DataFrame,
+    columns: Sequence[str],
+    first_series: int = 0,
+    weight: str | None = None,
+    only: Collection[int] | None = None,
 ) -> DataFrame:
     """The finite values of numeric columns as ``(series, value, weight)``, one series per column.
 
-    Series are numbered from ``first_series``. With ``weight``, a row counts that many times.
+    Series are numbered from ``first_series``, and can be limited to ``only`` some. With ``weight``, a row
+    counts that many times.
     """
+    chosen = {series: name for series, name in enumerate(columns, first_series) if only is None or series in only}
     times = (F.col(weight) if weight else F.lit(1)).cast("bigint")
-    values = table.select(series_cells(columns), times.alias("weight"))
-    return values.where(F.abs("value") < math.inf).withColumn("series", F.col("series") + first_series)
+    values = table.where(F.lit(bool(chosen))).select(series_cells(list(chosen.values())), times.alias("weight"))
+    return values.where(F.abs("value") < math.inf).withColumn("series", constant(list(chosen), "array<int>")[F.col("series")])
 
 
 class RankIndex:
     """Finds the value at any rank of several series at once.
 
     The input has the columns of :func:`as_series`. Values are all doubles or all 64-bit integers,
-    are never null, and must be the same on every scan.
+    are never null, and must be the same on every scan. If it is given as a ``Series``, later scans read
+    just the columns that they still need.
     """
 
-    def __init__(self, values: DataFrame):
-        self._values = values
+    def __init__(self, values: DataFrame | Series):
+        self._read = values if callable(values) else lambda only: values
         magnitude = F.floor(F.log2(F.abs(F.col("value").cast("double"))) * _BINS_PER_OCTAVE)
-        self._bins = _count_bins(values, "series", F.signum("value"), magnitude)
+        self._bins = _count_bins(self._read(only=None), "series", F.signum("value"), magnitude)
         self.counts = {series: sum(b.weight for b in bins) for series, bins in sorted(self._bins.items())}
 
     def minimum(self, series: int) -> float:
@@ -111,19 +121,31 @@ class RankIndex:
         """Per series, the values that close all but the last of its equally full bands. Ties merge bands."""
         ranks = {series: [(n * band - 1) // bands for band in range(1, bands)] for series, n in self.counts.items()}
         values = self.select(ranks)
-        return {
-            series: sorted({values[series, rank] for rank in wanted} - {self.maximum(series)})
-            for series, wanted in ranks.items()
-        }
+        return self.as_edges({series: [values[series, rank] for rank in wanted] for series, wanted in ranks.items()})
+
+    def as_edges(self, cuts: Mapping[int, Collection[float]]) -> dict[int, list[float]]:
+        """Each series' distinct cuts in order, where values on a cut belong below it.
+
+        A cut at the maximum would divide nothing, so it moves to the next lower value, if there is one.
+        """
+        edges = {series: {cut for cut in own if cut < self.maximum(series)} for series, own in cuts.items()}
+        topped = {series for series, own in cuts.items() if any(cut >= self.maximum(series) for cut in own)}
+        if topped:
+            tops = [self.maximum(series) if series in topped else None for series in range(max(topped) + 1)]
+            lower = self._read(only=topped).where(F.col("value") < F.get(constant(tops, "array<double>"), "series"))
+            for series, value in lower.groupBy("series").agg(F.max("value")).collect():
+                edges[series].add(value)
+        return {series: sorted(own) for series, own in edges.items()}
 
     def _split(self, parents: Sequence[tuple[int, _Bin]]) -> dict[tuple[int, _Bin], list[_Bin]]:
         """One scan that cuts each given bin into equal widths, or a light one into its distinct values."""
         by_series = [[] for _ in range(max(self.counts) + 1)]
         for parent, (series, held) in enumerate(parents):
             by_series[series].append({"parent": parent, "low": held.low, "high": held.high, "size": held.weight})
-        kind = self._values.schema["value"].dataType.simpleString()
+        values = self._read(only={series for series, _ in parents})
+        kind = values.schema["value"].dataType.simpleString()
         ranges = constant(by_series, f"array<array<struct<parent int, low {kind}, high {kind}, size bigint>>>")
-        inside = self._values.select("value", "weight", F.inline(F.get(ranges, "series")))
+        inside = values.select("value", "weight", F.inline(F.get(ranges, "series")))
         ways = max(2, min(_SPLIT_WAYS, _BINS_PER_SCAN // len(parents)))
         parts = _count_bins(
             inside.where("value BETWEEN low AND high"),

@@ -8,19 +8,20 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import constant, named, vector_of
+from txnscore.functions.columns import constant, distinct_names, named, vector_of
 from txnscore.functions.numbers import finite
 from txnscore.operators.categories import count_values
 from txnscore.operators.customers import customer_features
 from txnscore.operators.features import with_row_features
-from txnscore.operators.order_statistics import RankIndex, as_series
+from txnscore.operators.order_statistics import RankIndex, Series, as_series
 from txnscore.runtime import concurrently, small_table
 from txnscore.schemas import (
     CALENDAR_FEATURES,
@@ -80,7 +81,7 @@ class Preprocessor:
     def fit(table: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()) -> Preprocessor:
         """Fit on the given columns of any table. A column without any value is left out."""
         require_columns(table, [*numeric, *categorical])
-        return _fit(as_series(table, numeric), numeric, table, categorical)
+        return _fit(partial(as_series, table, numeric), numeric, table, categorical)
 
     @property
     def input_columns(self) -> list[str]:
@@ -97,20 +98,8 @@ class Preprocessor:
 
     @property
     def column_names(self) -> list[str]:
-        """The feature names, made fit for table columns.
-
-        Punctuation and spaces become ``_``. Spark ignores case in column names, so a name that is
-        taken in any case gets a number.
-        """
-        taken: dict[str, str] = {}
-        for feature in self.feature_names:
-            name = stem = re.sub(r"\W", "_", feature)
-            copy = 1
-            while name.casefold() in taken:
-                copy += 1
-                name = f"{stem}__{copy}"
-            taken[name.casefold()] = name
-        return list(taken.values())
+        """The feature names, made fit for table columns: punctuation and spaces become ``_``, and clashes get a number."""
+        return distinct_names(re.sub(r"\W", "_", feature) for feature in self.feature_names)
 
     def transform(self, table: DataFrame, output: str = "features") -> DataFrame:
         """Add the model's input vector: an array of doubles, with ``feature_names`` in its metadata.
@@ -181,10 +170,10 @@ class Preprocessor:
 def fit_transaction_preprocessor(transactions: DataFrame, summaries: DataFrame) -> Preprocessor:
     """Fit on the eleven numbers and three categories of every transaction, given its stored customer summaries."""
     require_columns(transactions, RAW_NUMBERS + CATEGORY_FEATURES)
-    return _fit(transaction_series(transactions, summaries), NUMERIC_FEATURES, transactions, CATEGORY_FEATURES)
+    return _fit(partial(transaction_series, transactions, summaries), NUMERIC_FEATURES, transactions, CATEGORY_FEATURES)
 
 
-def transaction_series(transactions: DataFrame, summaries: DataFrame) -> DataFrame:
+def transaction_series(transactions: DataFrame, summaries: DataFrame, only: Collection[int] | None = None) -> DataFrame:
     """The values of the numeric features over all transactions, one series per feature.
 
     A customer feature is the same on all of that customer's rows. It is therefore taken from the
@@ -192,12 +181,12 @@ def transaction_series(transactions: DataFrame, summaries: DataFrame) -> DataFra
     """
     own = RAW_NUMBERS + CALENDAR_FEATURES
     customers = summaries.select("row_count", *customer_features())
-    shared = as_series(customers, CUSTOMER_FEATURES, first_series=len(own), weight="row_count")
-    return as_series(with_row_features(transactions), own).unionByName(shared)
+    shared = as_series(customers, CUSTOMER_FEATURES, first_series=len(own), weight="row_count", only=only)
+    return as_series(with_row_features(transactions), own, only=only).unionByName(shared)
 
 
 def numeric_statistics(
-    values: DataFrame, columns: Sequence[str], table: DataFrame, rank_error: float = 0.0
+    values: Series, columns: Sequence[str], table: DataFrame, rank_error: float = 0.0
 ) -> DataFrame:
     """Per series of ``table`` that has values: its median, and its mean and scale once gaps are filled.
 
@@ -211,7 +200,7 @@ def numeric_statistics(
     ]
     own = F.get(constant(fitted, "array<struct<source_column string, median double>>"), "series")
     gap, weight = F.col("value") - own["median"], F.col("weight")
-    sums = values.groupBy("series").agg(
+    sums = values(only=None).groupBy("series").agg(
         F.sum(weight).alias("value_count"),
         F.sum(weight * gap).alias("gaps"),
         F.sum(weight * gap * gap).alias("squares"),
@@ -229,12 +218,12 @@ def numeric_statistics(
     )
 
 
-def _fit(values: DataFrame, numeric: Sequence[str], table: DataFrame, categorical: Sequence[str]) -> Preprocessor:
+def _fit(values: Series, numeric: Sequence[str], table: DataFrame, categorical: Sequence[str]) -> Preprocessor:
     halves = [lambda: _fit_numbers(values, numeric, table), lambda: _fit_categories(table, categorical)]
     return Preprocessor(*concurrently(table.sparkSession, halves))
 
 
-def _fit_numbers(values: DataFrame, columns: Sequence[str], table: DataFrame) -> tuple[NumericFeature, ...]:
+def _fit_numbers(values: Series, columns: Sequence[str], table: DataFrame) -> tuple[NumericFeature, ...]:
     if not columns:
         return ()
     rows = numeric_statistics(values, columns, table).collect()

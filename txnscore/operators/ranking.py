@@ -1,8 +1,7 @@
 """Row numbers and running totals within groups of any size.
 
 A window partitioned by the group alone sends each group to one task. Here the rows are cut into
-ordered slices of similar size by a range shuffle. Each slice is worked on by itself, and only the
-slices' totals meet.
+ordered slices of similar size. Each slice is worked on by itself, and only the slices' totals meet.
 """
 
 from __future__ import annotations
@@ -12,26 +11,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscore.functions.columns import constant
 from txnscore.operators.joins import lookup_join
 from txnscore.runtime import materialize
 
 SLICE = "_slice"
 
 _POSITION = "_position"
-_OFFSET = "_offset"
+_EXTENT = "_extent"
 _SOURCE = "_source"
+# Slices reach their tasks by hash, and several to a task even out the collisions.
+_SLICES_PER_PARTITION = 8
 
 
-def ordered_slices(
-    table: DataFrame, groups: Sequence[str], order: Sequence[Column], slices: int | None = None
-) -> DataFrame:
-    """Add a slice number that never falls as a group's order rises. Equal rows share a slice.
+def ordered_slices(table: DataFrame, value: Column) -> DataFrame:
+    """Materialize a table and add a slice number that never falls as a numeric value rises.
 
-    The cuts come from a sample, so a result that is used twice has to be materialized first. Unless
-    a number of ``slices`` is given, Spark chooses it from the size of the shuffle.
+    Equal values share a slice. The cuts are approximate quantiles, written into the plan as constants,
+    so a window over the slices needs no shuffle but its own.
     """
-    count = [slices] if slices else []
-    return table.repartitionByRange(*count, *groups, *order).withColumn(SLICE, F.spark_partition_id())
+    stored = materialize(table)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    depth = (_SLICES_PER_PARTITION * partitions - 1).bit_length()
+    shares = constant([number / 2**depth for number in range(1, 2**depth)], "array<double>")
+    (cuts,) = stored.agg(F.percentile_approx(value.cast("double"), shares, 8 * 2**depth)).first()
+    listed = constant(cuts or [], "array<double>")
+    sliced = stored.withColumn(SLICE, F.lit(0))
+    for step in (2**level for level in reversed(range(depth))):
+        beyond = value.cast("double") > F.get(listed, F.col(SLICE) + (step - 1))
+        sliced = sliced.withColumn(SLICE, F.when(beyond, step).otherwise(0) + F.col(SLICE))
+    return sliced
 
 
 def total_before(value: str, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -46,31 +55,42 @@ def number_rows(
     """Number each group's rows 1, 2, 3 and so on in the given order. Ties are numbered in any order."""
     # Ordering by the input partition last lets a huge run of ties span several slices.
     tagged = table.withColumn(_SOURCE, F.spark_partition_id())
-    sliced = ordered_slices(tagged, groups, [*order, F.col(_SOURCE)], slices).drop(_SOURCE)
-    return number_blocks(sliced.sortWithinPartitions(*groups, *order), groups, SLICE, name).drop(SLICE)
+    ranges = tagged.repartitionByRange(*([slices] if slices else []), *groups, *order, _SOURCE).drop(_SOURCE)
+    ordered = ranges.sortWithinPartitions(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+    return number_blocks(materialize(with_positions(ordered)), groups, SLICE, name).drop(SLICE)
+
+
+def with_positions(table: DataFrame) -> DataFrame:
+    """Mark where each row lies in its partition, for :func:`number_blocks`."""
+    return table.withColumn(_POSITION, F.monotonically_increasing_id())
 
 
-def number_blocks(table: DataFrame, groups: Sequence[str], block: str, name: str) -> DataFrame:
+def number_blocks(placed: DataFrame, groups: Sequence[str], block: str, name: str) -> DataFrame:
     """Number the rows of groups that lie in ordered blocks, without moving them.
 
-    The rows of one group and block must be adjacent, and in order, within one partition.
+    The rows of one group and block must be adjacent, and in order, within one partition. One scan counts the
+    blocks and a second numbers their rows, so :func:`with_positions` must come out the same on both; the job
+    fails if it does not.
     """
-    placed = materialize(table.withColumn(_POSITION, F.monotonically_increasing_id()))
     blocks = placed.groupBy(*groups, block).agg(F.count("*").alias("rows"), F.min(_POSITION).alias("first"))
-    offset = total_before("rows", groups, [block]) - F.col("first") + 1
-    offsets = materialize(blocks.select(*groups, block, "rows", offset.alias(_OFFSET)))
-    joined = lookup_join(placed, offsets, [*groups, block], rows_per_key="rows")
-    return joined.withColumn(name, F.col(_POSITION) + F.col(_OFFSET)).drop(_POSITION, _OFFSET)
+    extent = F.struct("first", "rows", total_before("rows", groups, [block]).alias("before"))
+    extents = materialize(blocks.select(*groups, block, "rows", extent.alias(_EXTENT)))
+    place = F.col(_POSITION) - F.col(_EXTENT)["first"]
+    number = F.when((place >= 0) & (place < F.col(_EXTENT)["rows"]), F.col(_EXTENT)["before"] + place + 1)
+    checked = number.otherwise(F.raise_error(F.lit("the input changed, or was split differently, between two scans")))
+    joined = lookup_join(placed, extents, [*groups, block], rows_per_key="rows")
+    return joined.withColumn(name, checked).drop(_POSITION, _EXTENT)
 
 
 def running_totals(
-    table: DataFrame, groups: Sequence[str], order: Sequence[Column], sums: Mapping[str, str]
+    table: DataFrame, groups: Sequence[str], value: Column, sums: Mapping[str, str], descending: bool = False
 ) -> DataFrame:
     """For each ``name: column``, add the running sum ``<name>`` and the group's sum ``<name>_total``.
 
-    A running sum includes its own row. The order must be unique within a group.
+    A running sum includes its own row. Rows are ordered by a numeric ``value`` that is unique within a group.
     """
-    sliced = materialize(ordered_slices(table, groups, order))
+    sliced = ordered_slices(table, -value if descending else value)
+    order = value.desc() if descending else value
     slices = sliced.groupBy(*groups, SLICE).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
     carried = slices.select(
         *groups,
@@ -78,6 +98,6 @@ def running_totals(
         *(total_before(name, groups, [SLICE]).alias(name) for name in sums),
         *(F.sum(name).over(Window.partitionBy(*groups)).alias(f"{name}_total") for name in sums),
     )
-    so_far = Window.partitionBy(*groups, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*groups, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(name) + F.sum(column).over(so_far) for name, column in sums.items()}
     return lookup_join(sliced, materialize(carried), [*groups, SLICE]).withColumns(running).drop(SLICE)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -98,7 +99,7 @@ class NumericProfile:
         self._table = table
         self._columns = numeric_columns(table) if columns is None else list(columns)
         self._values = as_series(table, self._columns)
-        self._index = RankIndex(self._values)
+        self._index = RankIndex(partial(as_series, table, self._columns))
         self._quartiles = {series: Quartiles(*found) for series, found in self._index.quantiles(_QUARTILES).items()}
         self._column_name = name_at(self._columns, F.col("series")).alias("column_name")
 

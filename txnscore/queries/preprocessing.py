@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.operators.drift import new_categories
@@ -195,7 +197,7 @@ FROM ({FEATURES_SQL_TEMPLATE.format(table="new_txns", keys="customer_id")}), fit
 def fit_preprocessor_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric half of the preprocessor, with medians that may be off by a thousandth in rank."""
     transactions = load_table(spark, data_dir, "customer_txns")
-    values = transaction_series(transactions, stored_amount_summaries(transactions))
+    values = partial(transaction_series, transactions, stored_amount_summaries(transactions))
     return numeric_statistics(values, NUMERIC_FEATURES, transactions, rank_error=0.001)
 
 

@@ -18,7 +18,7 @@ from txnscore.functions.csv_fields import null_if_missing, split_record, unquote
 from txnscore.functions.numbers import parse_decimal, parse_whole
 from txnscore.functions.timestamps import parse_plain_timestamp
 from txnscore.operators.joins import lookup_join
-from txnscore.operators.ranking import number_blocks
+from txnscore.operators.ranking import number_blocks, with_positions
 from txnscore.runtime import materialize
 from txnscore.schemas import HISTORY, TRANSACTIONS
 from txnscore.sources.tables import inferred_type
@@ -39,8 +39,11 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number the rows of :func:`locate_lines` within their files, however the files were split."""
-    numbered = number_blocks(located, ["file_name"], "split_start", "line_no")
+    """Number the rows of :func:`locate_lines` within their files, however the files were split.
+
+    The text is read twice rather than stored: once to count the lines of each split, and once with their numbers.
+    """
+    numbered = number_blocks(with_positions(located), ["file_name"], "split_start", "line_no")
     return numbered.select("file_name", "line_no", "line_text")
 
 
@@ -54,7 +57,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     * ``bad_shape``: broken quoting, or more fields than the header;
     * ``bad_value``: an unreadable number or date.
     """
-    typed = _with_typed_columns(_split(lookup_join(lines, _layouts(lines), ["file_name"])))
+    typed = _with_typed_columns(with_fields(lookup_join(lines, _layouts(lines), ["file_name"])))
     absent = F.when(F.isnull("width"), HISTORY.names[0]).otherwise(F.col("absent"))
     misshapen = F.isnull("fields") | (F.array_size("fields") > F.col("width"))
     judged = typed.select(
@@ -82,9 +85,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Each file's columns with the type, row count and missing count that its well-formed lines give."""
-    headers = materialize(_headers(lines))
+    headers = materialize(read_headers(lines))
     widths = headers.select("file_name", F.array_size("names").alias("width"))
-    records = _split(lookup_join(lines.where(F.col("line_no") > 1), widths, ["file_name"]))
+    records = with_fields(lookup_join(lines.where(F.col("line_no") > 1), widths, ["file_name"]))
     cells = records.where(F.array_size("fields") <= F.col("width")).select(
         "file_name", "fields", F.explode(F.sequence(F.lit(1), "width")).alias("column_no")
     )
@@ -105,13 +108,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return columns.join(observed, ["file_name", "column_no"], "left").fillna(without_rows)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def read_headers(lines: DataFrame) -> DataFrame:
     """``(file_name, names)`` for the files whose first line is readable."""
-    first = _split(lines.where(F.col("line_no") == 1)).where(F.isnotnull("fields"))
+    first = with_fields(lines.where(F.col("line_no") == 1)).where(F.isnotnull("fields"))
     return first.select("file_name", F.transform("fields", unquote).alias("names"))
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, still quoted; null for an empty line or broken quoting."""
     return lines.withColumn("fields", evaluated_once(split_record(F.col("line_text"))))
 
 
@@ -119,7 +123,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """Per readable header: its ``width``, the ``places`` of the transaction columns, and the first one ``absent``."""
     names = F.col("names")
     places = F.transform(constant(TRANSACTIONS.names, "array<string>"), lambda name: F.array_position(names, name) - 1)
-    layouts = _headers(lines).select(
+    layouts = read_headers(lines).select(
         "file_name",
         F.array_size(names).alias("width"),
         places.cast("array<int>").alias("places"),
