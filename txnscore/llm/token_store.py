@@ -58,7 +58,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, sh
     def write(folder: str) -> None:
         shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
         sizes = spark.read.schema(_SHARDS).parquet(f"{folder}/shards").select("shard", "n_tokens")
-        ends = running_totals(sizes, [], [F.col("shard")], {"end": "n_tokens"})
+        ends = running_totals(sizes, [], F.col("shard"), {"end": "n_tokens"})
         ends.select("shard", (F.col("end") - F.col("n_tokens")).alias("start")).write.parquet(f"{folder}/index")
 
     return publish(spark, path, write)
