@@ -18,8 +18,10 @@ from tests.samples import INF, NAN, WORKED_EXAMPLE, at, by_key, transactions
 from txnscore.cli import JOBS, main
 from txnscore.models.forest import ForestSettings
 from txnscore.models.logistic import LogisticModel, LogisticSettings
+from txnscore.models.run_log import RECORD_KEY, RunLog, with_champion_records
 from txnscore.models.store import ModelStore
 from txnscore.operators.features import with_features
+from txnscore.operators.metrics import METRICS
 from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.training_table import build_training_table
 from txnscore.plans import refresh
@@ -29,9 +31,10 @@ from txnscore.plans.score import encode_requests, replay, score
 from txnscore.plans.train import train_on_raw_table
 from txnscore.queries import customers, ingestion, labels, preprocessing, scoring, serving, training
 from txnscore.runtime import small_table
-from txnscore.schemas import LABEL, PAYMENT_CATEGORIES, PAYMENT_LABEL, TRANSACTION_KEYS, numeric_columns
+from txnscore.schemas import HISTORY, LABEL, PAYMENT_CATEGORIES, PAYMENT_LABEL, TRANSACTION_KEYS, numeric_columns
 from txnscore.sources import filesystem
 from txnscore.sources.commits import CommittedFolder, published
+from txnscore.sources.csv_records import MULTI_LINE_SETTING
 from txnscore.sources.tables import load_table, read_table, table_path, write_csv
 
 SMALL_GRID = (ForestSettings(4, 1, 5), ForestSettings(2, 1, 3), LogisticSettings(0.1))
@@ -113,6 +116,41 @@ def test_jobs_fail_early_and_say_why(spark, tiny_tables, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("job", ["prepare", "score", "profile"])
+def test_malformed_csv_fails_a_job_and_names_the_file(spark, tiny_tables, tmp_path, configure, job, multi_line):
+    configure({MULTI_LINE_SETTING: multi_line})
+    output = str(tmp_path / "output")
+    others = {"prepare": [output], "score": [table_path(tiny_tables, "saved_models"), output], "profile": ["age", output]}
+    # The faults are made up: a quote that is never closed, in the last field, and a comma that is not quoted.
+    for name, ending in (("open", 'graduate,"single'), ("extra", "graduate, honours,single")):
+        lines = [f"{n},{n},9.5,2024-01-0{n} 10:30,30,1e4,man,{ending if n == 3 else 'graduate,single'}" for n in range(1, 9)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(HISTORY.names), *lines]))
+        with pytest.raises(Exception, match=rf"{name}\.csv has .*(broken quoting|more fields)"):
+            JOBS[job](spark, str(tmp_path / f"{name}.csv"), *others[job])
+    assert not Path(output).exists()
+
+
+def test_times_without_seconds_and_bare_quotes_pass_through_the_jobs(spark, tiny_tables, tmp_path):
+    lines = [f'{n},{n},{n}.5,2024-01-0{n} 10:30,30,1e4,man,5" course,single' for n in range(1, 9)]
+    data = tmp_path / "data.csv"
+    data.write_text("\n".join([",".join(HISTORY.names), *lines]))
+    assert prepare(spark, str(data), str(tmp_path / "prepared")).where("minute(transaction_date) = 30").count() == 8
+    scored = score(spark, str(data), table_path(tiny_tables, "saved_models"), str(tmp_path / "scores"))
+    assert scored.where("probability >= 0 AND length(education) = 9").count() == 8
+    assert JOBS["profile"](spark, str(data), "age", str(tmp_path / "profile")).first()["row_count"] == 8
+
+
+def test_a_family_that_is_logged_later_joins_its_run(spark, tmp_path):
+    log, ddl = RunLog(spark, str(tmp_path)), "run_id long, model_family string, " + ", ".join(f"{m} double" for m in METRICS)
+    areas = {(1, "logistic"): 0.7, (1, "forest"): 0.8, (2, "logistic"): 0.9, (2, "forest"): 0.6}
+    results = small_table(spark, [(*key, *[area] * 5) for key, area in areas.items()], ddl)
+    for part in ("model_family = 'logistic'", "model_family = 'forest'", "true"):
+        log.append(with_champion_records(results.where(part)))
+    expected = [(run, "candidate", family) for run, family in areas] + [(1, "champion", "forest"), (2, "champion", "logistic")]
+    assert_same_rows(log.read().select(*RECORD_KEY), expected)
+
+
 def test_the_champion_has_the_better_test_area(spark, tiny_tables):
     usable = load_table(spark, tiny_tables, "feature_rows").dropna().count()
     families = by_key(training.train_and_register_champion(spark, tiny_tables), "model_family")
@@ -190,6 +228,11 @@ def test_a_stopped_rebuild_resumes_and_registers_once(spark, tiny_tables, tmp_pa
     records = store.runs.read().select("model_name", "model_version")
     assert_same_rows(records, [("forest", 1), ("logistic", 1), ("credit_risk", 2)])
 
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        refresh.rebuild(spark, inputs[0], table_path(tiny_tables, "customer_txns"), store.path, str(work), SMALL_GRID)
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        refresh.refit(spark, *inputs, store.path, str(work))
+
 
 def test_the_rebuilt_champion_ranks_new_rows_much_like_the_refit(spark, tiny_tables):
     rebuilt, refitted = (
@@ -212,6 +255,27 @@ def test_encoded_requests_get_the_scores_of_their_transactions(spark, tiny_table
         assert json.loads(row["request_body"]) == {"features": row["features"]}
 
 
+def test_requests_are_written_once_per_input_and_model_version(spark, tiny_tables, tmp_path):
+    paths = table_path(tiny_tables, "new_txns"), table_path(tiny_tables, "saved_models"), str(tmp_path / "requests")
+    counts = []
+    for version in (1, 1, 2):
+        encode_requests(spark, *paths, version)
+        counts.append(spark.read.parquet(paths[2]).count() / spark.read.parquet(paths[0]).count())
+    assert counts == [1, 1, 2]
+
+
+def test_a_backfilled_load_is_merged_and_a_grown_one_is_an_error(spark, tiny_tables, tmp_path):
+    history, table = str(tmp_path / "history"), str(tmp_path / "table")
+    rows = load_table(spark, tiny_tables, "customer_txns")
+    for part in ("month(loaded_at) != 3", "month(loaded_at) = 3"):
+        rows.where(part).write.mode("append").parquet(history)
+        state = merge_customers(spark, history, table, loads=1)
+    assert_matches_sql(state.select("customer_id", "recency", "frequency", "monetary"), customers.CUSTOMER_RFM_SQL, tiny_tables)
+    rows.limit(1).write.mode("append").parquet(history)
+    with pytest.raises(ValueError, match="belong to no load"):
+        merge_customers(spark, history, table)
+
+
 def test_merging_resumes_and_follows_a_growing_history(spark, tiny_tables, tmp_path, stop_before_commit):
     history, table = str(tmp_path / "history"), str(tmp_path / "table")
     rows = load_table(spark, tiny_tables, "customer_txns")

@@ -11,27 +11,43 @@ from tests.samples import INF, NAN, at, by_key, column, transactions
 from txnscore.plans.ingest import TransactionStore, export_csv, ingest_csv, read_lines
 from txnscore.runtime import small_table
 from txnscore.schemas import HISTORY, LEDGER, TRANSACTIONS
-from txnscore.sources.commits import CommittedFolder, publish
+from txnscore.sources.commits import CommittedFolder, publish, superseded
 from txnscore.sources.csv_lines import infer_column_types
+from txnscore.sources.csv_records import MULTI_LINE_SETTING, read_csv_text
 from txnscore.sources.keyed_table import KeyedTable, keep_greatest
-from txnscore.sources.tables import read_csv_text, read_table, read_written_csv, write_csv
+from txnscore.sources.tables import read_table, read_written_csv, write_csv
 
 HEADER = ",".join(TRANSACTIONS.names)
 GOOD_LINE = "1,10,2.5,2024-05-01 10:00:00,35.0,1e3,Woman,NA,x,0"
 
 
-def test_csv_types_and_missing_values_are_inferred(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,size,note\n1,NA,"x ""y"", z"\n2, 7 ,"two\nlines"\n3,8,back\\slash\n')
+def test_csv_types_and_missing_values_are_inferred(spark, tmp_path, configure):
+    configure({MULTI_LINE_SETTING: True, "spark.sql.files.maxPartitionBytes": 20})
+    (tmp_path / "a.csv").write_text('id,size,note\n1,NA,"x ""y"", z"\n2, 7 ,"two\n\nlines"\n3,8,back\\slash\n')
     table = read_table(spark, str(tmp_path))
     assert table.dtypes == [("id", "bigint"), ("size", "double"), ("note", "string")]
-    assert_same_rows(table, [(1, None, 'x "y", z'), (2, 7.0, "two\nlines"), (3, 8.0, "back\\slash")])
+    assert_same_rows(table, [(1, None, 'x "y", z'), (2, 7.0, "two\n\nlines"), (3, 8.0, "back\\slash")])
 
 
-def test_a_large_csv_file_without_line_breaks_in_fields_is_split(spark, tmp_path, configure):
+def test_a_large_csv_file_is_split_even_if_it_holds_a_bare_quote(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
-    (tmp_path / "a.csv").write_text("id,note\n" + "".join(f'{number},"a, b"\n' for number in range(1000)))
+    (tmp_path / "a.csv").write_text('id,note\n0,5" disk\n' + "".join(f'{number},"a, b"\n' for number in range(1000)))
     table = read_csv_text(spark, str(tmp_path))
-    assert table.rdd.getNumPartitions() > 4 and table.count() == 1000
+    assert table.rdd.getNumPartitions() > 4
+    assert_same_rows(table.groupBy("note").count(), [("a, b", 1000), ('5" disk', 1)])
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_harmless_oddities_are_read_alike_in_both_modes(spark, tmp_path, configure, multi_line):
+    configure({MULTI_LINE_SETTING: multi_line})
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes('﻿id,"a,b",ID\r\n1,5",""\r\n\r\n#2\r\n3," x ",é'.encode())
+    table = read_csv_text(spark, str(tmp_path))
+    assert table.columns == ["id", "a,b", "ID__2"]
+    assert_same_rows(table, [("1", '5"', None), ("#2", None, None), ("3", " x ", "é")] * 2)
+    (tmp_path / "c.csv").write_text("other,header\n1,2\n")
+    with pytest.raises(Exception, match=r"c\.csv"):
+        read_table(spark, str(tmp_path))
 
 
 def test_declared_columns_are_matched_by_name_and_checked(spark, tmp_path):
@@ -65,6 +81,8 @@ def test_any_text_and_number_survives_the_export(spark, tmp_path):
     ]
     write_csv(transactions(spark, rows), str(tmp_path / "out"))
     assert sorted(rows_of(read_written_csv(spark, str(tmp_path / "out"), TRANSACTIONS)), key=lambda row: row[1]) == rows
+    by_any_job = read_table(spark, str(tmp_path / "out"), TRANSACTIONS).where("transaction_id < 2000")
+    assert sorted(rows_of(by_any_job), key=lambda row: row[1]) == rows[:2000]
 
 
 def test_a_rerun_of_the_export_replaces_it(spark, tmp_path):
@@ -169,6 +187,17 @@ def test_a_write_that_stops_half_way_is_never_read(spark, tmp_path):
     assert_same_rows(CommittedFolder(spark, str(tmp_path)).read_all("x double"), [(1.0,), (3.0,)])
 
 
+def test_replaced_outputs_are_listed_and_the_current_folder_is_reported(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "txnscore")
+    *replaced, current = (publish(spark, str(tmp_path), column(spark, [run]).write.parquet) for run in (1.0, 2.0, 3.0))
+    assert superseded(spark, str(tmp_path)) == replaced and caplog.messages[-1].endswith(current)
+    assert_same_rows(spark.read.parquet(current), [(3.0,)])
+    growing = CommittedFolder(spark, str(tmp_path / "log"))
+    for _ in range(2):
+        growing.add("load", lambda _: None)
+    assert superseded(spark, growing.root) == []
+
+
 def test_a_keyed_table_folds_old_loads_and_remembers_their_ids(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), keep_greatest(["key"]))
     for load in range(18):

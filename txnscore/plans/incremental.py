@@ -21,8 +21,11 @@ from txnscore.operators.customers import (
     with_rfm,
 )
 from txnscore.operators.features import with_row_features
+from txnscore.operators.joins import lookup_join
+from txnscore.operators.ranking import number_rows
 from txnscore.operators.snapshots import SNAPSHOT_DDL, monthly_rfm
 from txnscore.plans.score import serving_model
+from txnscore.runtime import materialize
 from txnscore.schemas import DELIVERIES, LEDGER, LOADED_LEDGER
 from txnscore.sources.commits import CommittedFolder, read_folders
 from txnscore.sources.keyed_table import KeyedTable, keep_greatest
@@ -42,31 +45,43 @@ def customer_state(summaries: DataFrame) -> DataFrame:
 
 
 def merge_customers(spark: SparkSession, input_path: str, table_path: str, loads: int = 3) -> DataFrame:
-    """Merge the transactions loaded since the last merge into the stored customer table, and return it.
+    """Merge the loads that are not merged yet into the stored customer table, and return it.
 
-    The backlog is cut by ``loaded_at`` into up to ``loads`` steps, each committed under the time
-    that it reaches. All rows of one ``loaded_at`` must be in the input before they are merged.
+    The table records every ``loaded_at`` that it holds, so a load may land after later ones. The backlog is
+    merged in up to ``loads`` steps. All rows of one ``loaded_at`` must be in the input by then: it is an error
+    if a load has grown since it was merged.
     """
     transactions = read_table(spark, input_path, LOADED_LEDGER)
     table = KeyedTable(spark, table_path, merge_summaries)
-    last_load = table.last_load()
-    reached = dt.datetime.strptime(last_load, _LOADED_THROUGH) if last_load else None
-    for cut in _load_cuts(transactions.where(_loaded_after(reached)), loads):
-        load = transactions.where(_loaded_after(reached) & ~_loaded_after(cut))
-        table.merge(cut.strftime(_LOADED_THROUGH), summarize_customers(load))
-        reached = cut
-    return customer_state(table.read() if reached else summarize_customers(transactions.limit(0)))
-
-
-def _loaded_after(moment: dt.datetime | None) -> Column:
-    return F.col("loaded_at") > F.lit(moment.isoformat()).cast("timestamp_ntz") if moment else F.lit(True)
-
-
-def _load_cuts(backlog: DataFrame, loads: int) -> list[dt.datetime]:
-    """Times that divide the backlog's distinct load times about evenly. The last one is the latest of all."""
-    inner = [F.percentile_approx("loaded_at", step / loads) for step in range(1, loads)]
-    cuts = backlog.select("loaded_at").distinct().agg(*inner, F.max("loaded_at")).first()
-    return sorted(set(cuts) - {None})
+    backlog = _backlog(transactions, table)
+    for first, last in _load_steps(backlog, loads):
+        in_step = F.col("loaded_at").between(_clock_time(first), _clock_time(last))
+        step = backlog.where(in_step)
+        rows = lookup_join(transactions.where(in_step), step, ["loaded_at"]).where(F.isnotnull("load_rows"))
+        table.merge(last.strftime(_LOADED_THROUGH), summarize_customers(rows), receipt=step)
+    return customer_state(table.read() if table.last_load() else summarize_customers(transactions.limit(0)))
+
+
+def _backlog(transactions: DataFrame, table: KeyedTable) -> DataFrame:
+    """The time and number of rows of every load in the input that the table lacks."""
+    merged = table.receipts("loaded_at timestamp_ntz, load_rows bigint").withColumnRenamed("load_rows", "merged_rows")
+    arrived = transactions.groupBy("loaded_at").agg(F.count("*").alias("load_rows"))
+    loads = materialize(arrived.join(merged, "loaded_at", "left"))
+    stray = loads.where(F.isnull("loaded_at") | (F.col("load_rows") > F.col("merged_rows"))).first()
+    if stray:
+        raise ValueError(f"rows loaded at {stray['loaded_at']} belong to no load that is still to be merged")
+    return loads.where(F.isnull("merged_rows")).drop("merged_rows")
+
+
+def _clock_time(moment: dt.datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def _load_steps(backlog: DataFrame, loads: int) -> list[tuple[dt.datetime, dt.datetime]]:
+    """The first and last time of each of up to ``loads`` steps that share the backlog's loads about evenly."""
+    numbered = number_rows(backlog, [], [F.col("loaded_at")], "number")
+    step = F.floor((F.col("number") - 1) * max(loads, 1) / backlog.count())
+    return sorted(row[1:] for row in numbered.groupBy(step).agg(F.min("loaded_at"), F.max("loaded_at")).collect())
 
 
 def upsert_scores(

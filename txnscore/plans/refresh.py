@@ -1,7 +1,8 @@
 """End-to-end runs from raw CSV lines to scores, which resume where they stopped.
 
 A run keeps one commit per stage in its work folder. Started again with the same folder, it skips the
-stages that are complete and redoes the first one that is not. A new folder starts a new run.
+stages that are complete and redoes the first one that is not. A new folder starts a new run. A folder
+that was started with other inputs or settings is refused.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from txnscore.plans.ingest import TransactionStore, read_lines
 from txnscore.plans.prepare import PREPROCESSOR, TRAINING_TABLE
 from txnscore.plans.train import FULL_GRID, train_champion
 from txnscore.schemas import SCORING_INPUT
-from txnscore.sources.commits import Commit, CommittedFolder
+from txnscore.sources.commits import Commit, CommittedFolder, identity
 from txnscore.sources.tables import read_table
 
 # Trains on the examples and registers a model for serving through the run.
@@ -38,7 +39,7 @@ def refit(spark: SparkSession, csv_path: str, data_path: str, store_path: str, w
     def fit(examples: Examples, run: TrainingRun) -> None:
         run.register(SERVING_MODEL, LogisticSettings().fit(examples))
 
-    return _run_stages(CommittedFolder(spark, work_path), csv_path, data_path, ModelStore(spark, store_path), fit)
+    return _run_stages(work_path, csv_path, data_path, ModelStore(spark, store_path), fit, LogisticSettings())
 
 
 def rebuild(
@@ -51,18 +52,21 @@ def rebuild(
 ) -> DataFrame:
     """Ingest, label and preprocess raw CSV, tune both families, register the champion, and score new data."""
     fit = partial(train_champion, grid=grid)
-    return _run_stages(CommittedFolder(spark, work_path), csv_path, data_path, ModelStore(spark, store_path), fit)
+    return _run_stages(work_path, csv_path, data_path, ModelStore(spark, store_path), fit, tuple(grid))
 
 
-def _run_stages(stages: CommittedFolder, csv_path: str, data_path: str, store: ModelStore, fit: Fit) -> DataFrame:
+def _run_stages(
+    work_path: str, csv_path: str, data_path: str, store: ModelStore, fit: Fit, settings: object
+) -> DataFrame:
     """Each stage reads only what earlier stages have committed, never anything held in memory.
 
     Training fills a store of its own, which is copied into the shared one afterwards. A search that
     is interrupted and redone therefore leaves no trace of its first attempt there.
     """
-    spark = stages.spark
+    spark = store.spark
+    stages = CommittedFolder(spark, work_path)
     new_data = read_table(spark, data_path, SCORING_INPUT)
-    run_id = _run_id(stages)
+    run_id = _run_id(stages, identity(spark, [csv_path, data_path], store.path, settings))
 
     ingested = stages.add_once("ingest", partial(_ingest, spark, csv_path))
     prepared = stages.add_once("prepare", partial(_prepare, spark, ingested))
@@ -72,11 +76,13 @@ def _run_stages(stages: CommittedFolder, csv_path: str, data_path: str, store: M
     return spark.read.parquet(scored.path)
 
 
-def _run_id(stages: CommittedFolder) -> int:
+def _run_id(stages: CommittedFolder, inputs: int) -> int:
     """Fixed by the first commit, so that a resumed run finds its own model and logs itself only once."""
     commits = stages.commits()
-    first = commits[0] if commits else stages.add(f"run-{new_run_id()}", lambda _: None)
-    return int(first.label.removeprefix("run-"))
+    first = commits[0] if commits else stages.add(f"run-{new_run_id()}-{inputs}", lambda _: None)
+    if not first.label.endswith(f"-{inputs}"):
+        raise ValueError(f"{stages.root} belongs to a run with other inputs or settings; give a new work folder")
+    return int(first.label.split("-")[1])
 
 
 def _ingest(spark: SparkSession, csv_path: str, output: Commit) -> None:

@@ -22,7 +22,8 @@ from txnscore.operators.splits import ROW_ID, with_row_id
 from txnscore.plans.prepare import read_preprocessor
 from txnscore.runtime import spread
 from txnscore.schemas import REQUESTS, SCORING_INPUT
-from txnscore.sources.commits import publish, published
+from txnscore.sources import filesystem
+from txnscore.sources.commits import identity, publish, published
 from txnscore.sources.tables import read_table
 
 RESPONSE_COLUMNS = ("request_id", "received_at", "status", *SCORE_COLUMNS)
@@ -65,15 +66,22 @@ def encode_requests(
 ) -> DataFrame:
     """Turn raw transactions into preprocessed requests, and add them to a folder that the service reads.
 
-    A request's id is its transaction's ``row_id``. Returns each id with its vector and its body.
+    A request's id is its transaction's ``row_id``. Requests are stored with their ``origin``, which stands for the
+    input files and the model version, and a rerun adds only those that are missing. Returns each id with its
+    vector and its body.
     """
     model = serving_model(spark, model_path, version)
     transactions = with_row_id(read_table(spark, data_path, SCORING_INPUT))
     encoded = model_input(with_features(transactions), model).select(
         ROW_ID, "features", request_body(F.col("features")).alias("request_body")
     )
-    requests = encoded.select(F.col(ROW_ID).cast("bigint"), F.localtimestamp(), "request_body")
-    requests.toDF(*REQUESTS.names).write.mode("append").parquet(requests_path)
+    origin = F.lit(identity(spark, [data_path], model_path, model.version)).cast("bigint")
+    columns = F.col(ROW_ID).cast("bigint"), F.localtimestamp(), "request_body", origin
+    requests = encoded.select(*columns).toDF(*REQUESTS.names, "origin")
+    if filesystem.find(spark, requests_path):
+        sent = spark.read.schema(requests.schema).parquet(requests_path).where(F.col("origin") == origin)
+        requests = requests.join(sent, "request_id", "left_anti")
+    requests.write.mode("append").parquet(requests_path)
     return encoded
 
 

@@ -10,9 +10,11 @@ A folder is read either as its newest commit (a rerun replaces the output) or as
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from txnscore.sources import filesystem
 # A commit is named <number>-<label>-<random attempt>, so names sort in the order of the commits.
 _NUMBER_DIGITS = 8
 _ATTEMPT_DIGITS = 8
+_OUTPUT = "output"
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,9 @@ def read_folders(spark: SparkSession, paths: Collection[str], ddl: str) -> DataF
 
 def publish(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
     """Replace the output at ``root`` with what ``write`` puts into a new folder; return that folder."""
-    return CommittedFolder(spark, root).add("output", lambda commit: write(commit.path)).path
+    folder = CommittedFolder(spark, root).add(_OUTPUT, lambda commit: write(commit.path)).path
+    logging.getLogger(__name__).info("the current output of %s is in %s", root, folder)
+    return folder
 
 
 def published(spark: SparkSession, path: str, part: str | None = None) -> str:
@@ -105,3 +110,17 @@ def published(spark: SparkSession, path: str, part: str | None = None) -> str:
     if latest is None:
         return path
     return f"{latest.path}/{part}" if part else latest.path
+
+
+def superseded(spark: SparkSession, output_path: str) -> list[str]:
+    """List the folders of the outputs that a rerun has replaced. Nothing reads them any more, so they can be removed.
+
+    The parts of a table that grows are never listed.
+    """
+    return [commit.path for commit in CommittedFolder(spark, output_path).commits(_OUTPUT)[:-1]]
+
+
+def identity(spark: SparkSession, paths: Sequence[str], *settings: object) -> int:
+    """A number that stands for the current files at some input paths together with a job's settings."""
+    described = repr([*(filesystem.signature(spark, published(spark, path)) for path in paths), *settings])
+    return int.from_bytes(hashlib.sha256(described.encode()).digest()[:7])

@@ -6,6 +6,7 @@ There is deliberately no way to delete, move or overwrite a path here.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _PARQUET_MAGIC = b"PAR1"
 
@@ -30,6 +31,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     files.create(location, False).close()
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a data file at or below a path is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+
+
 def holds_parquet(spark: SparkSession, pattern: str) -> bool:
     """Whether the first data file at or below a path is Parquet, whatever it is called."""
     files, location = _resolve(spark, pattern)

@@ -33,15 +33,20 @@ class KeyedTable:
         latest = self._folder.latest()
         return latest.label if latest else None
 
-    def merge(self, load_id: str, rows: DataFrame) -> None:
-        """Merge a load that has one row per key. A load id that was merged before changes nothing."""
+    def merge(self, load_id: str, rows: DataFrame, receipt: DataFrame | None = None) -> None:
+        """Merge a load that has one row per key. A load id that was merged before changes nothing.
+
+        A ``receipt`` says what the load covered, and is committed together with it.
+        """
 
         def write(commit: Commit) -> None:
             load = rows.withColumn(LOAD_NUMBER, F.lit(commit.number))
             if commit.number % _LOADS_PER_SNAPSHOT == 0:
                 folded = self._combine(self._stored().unionByName(load))
                 load = folded.withColumn(LOAD_NUMBER, F.lit(commit.number))
-            load.write.parquet(commit.path)
+            load.write.parquet(f"{commit.path}/rows")
+            if receipt is not None:
+                receipt.write.parquet(f"{commit.path}/receipt")
 
         self._folder.add_once(load_id, write)
 
@@ -49,12 +54,16 @@ class KeyedTable:
         """The table as of the last complete load."""
         return self._combine(self._stored()).drop(LOAD_NUMBER)
 
+    def receipts(self, ddl: str) -> DataFrame:
+        """The receipts of all complete loads."""
+        return self._folder.read_all(ddl, "receipt")
+
     def _stored(self) -> DataFrame:
         commits = self._folder.commits(last=_LOADS_PER_SNAPSHOT)
         if not commits:
             raise FileNotFoundError(f"nothing has been merged into {self._folder.root} yet")
         snapshot = commits[-1].number // _LOADS_PER_SNAPSHOT * _LOADS_PER_SNAPSHOT
-        return self._folder.spark.read.parquet(*(c.path for c in commits if c.number >= snapshot))
+        return self._folder.spark.read.parquet(*(f"{c.path}/rows" for c in commits if c.number >= snapshot))
 
 
 def keep_greatest(
