@@ -6,9 +6,7 @@ belong together: keep both to resume, or take new paths for both to start over.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +25,6 @@ MANY_GROUPS = {
 # Rows are aggregated before they are shuffled, so a few groups need no more stores to commit than this.
 FEW_GROUPS = {"spark.sql.shuffle.partitions": "4"}
 
-_START_LOCK = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -69,13 +65,18 @@ def latest_rows(spark: SparkSession, table_path: str, keys: Sequence[str]) -> Ke
     return KeyedTable(spark, table_path, keep_greatest(keys))
 
 
-def maintain(
-    aggregate: DataFrame, table: KeyedTable, source: Arrivals, checkpoint_path: str, state: Mapping[str, str]
-) -> StreamingQuery:
-    """Upsert the groups that each batch changes in a streaming aggregate into a stored table.
+def own_session(spark: SparkSession, state: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with the settings ``MANY_GROUPS`` or ``FEW_GROUPS``. The caller's stays as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **state}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
 
-    ``state`` is ``MANY_GROUPS`` or ``FEW_GROUPS``.
-    """
+
+def maintain(aggregate: DataFrame, table: KeyedTable, source: Arrivals, checkpoint_path: str) -> StreamingQuery:
+    """Upsert the groups that each batch changes in a streaming aggregate into a stored table."""
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         load_id = f"batch-{batch_no}"
@@ -85,21 +86,4 @@ def maintain(
         else:
             table.merge(load_id, changed)
 
-    # A query copies the session's settings when it starts, so they need to hold only until then.
-    with _START_LOCK, _overridden(aggregate.sparkSession, state):
-        return source.start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_path)
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return source.start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_path)

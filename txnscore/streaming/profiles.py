@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from txnscore.profiling.distributions import running_summary
 from txnscore.runtime import small_table
 from txnscore.schemas import numeric_columns
-from txnscore.streaming.arrivals import FEW_GROUPS, Arrivals, latest_rows, maintain
+from txnscore.streaming.arrivals import FEW_GROUPS, Arrivals, latest_rows, maintain, own_session
 
 _COUNTS = ["row_count", "missing", "value_count", "negatives"]
 
@@ -18,13 +18,13 @@ def track_profile(
     spark: SparkSession, source: Arrivals, schema: str, table_path: str, checkpoint_path: str
 ) -> StreamingQuery:
     """Keep counts and moments current for every numeric column of ``schema``, which is given as DDL."""
-    rows = source.read(spark, StructType.fromDDL(schema))
+    rows = source.read(own_session(spark, FEW_GROUPS), StructType.fromDDL(schema))
     summary = running_summary(rows)
     table = latest_rows(spark, table_path, ["column_name"])
     # Every column is listed from the start, also while no row has arrived.
     blank = [0 if name in _COUNTS else None for name in summary.columns[1:]]
     table.merge("start", small_table(spark, [(name, *blank) for name in numeric_columns(rows)], summary.schema.toDDL()))
-    return maintain(summary, table, source, checkpoint_path, FEW_GROUPS)
+    return maintain(summary, table, source, checkpoint_path)
 
 
 def read_tracked_profile(spark: SparkSession, table_path: str) -> DataFrame:

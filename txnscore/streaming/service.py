@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnscore.models.scoring import answer_requests
 from txnscore.plans.score import JSON_OPTIONS, responses, serving_model
 from txnscore.schemas import REQUESTS
-from txnscore.streaming.arrivals import FEW_GROUPS, Arrivals, latest_rows, maintain
+from txnscore.streaming.arrivals import FEW_GROUPS, Arrivals, latest_rows, maintain, own_session
 
 
 def serve(
@@ -36,7 +36,8 @@ def monitor(
     version: int | None = None,
 ) -> StreamingQuery:
     """Count requests, rejections and high-risk answers per clock hour, correcting hours that get late rows."""
-    answers = answer_requests(source.read(spark, REQUESTS), serving_model(spark, model_path, version))
+    requests = source.read(own_session(spark, FEW_GROUPS), REQUESTS)
+    answers = answer_requests(requests, serving_model(spark, model_path, version))
     hourly = answers.groupBy(F.window("received_at", "1 hour")).agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("status") != "ok").alias("rejected"),
@@ -44,7 +45,7 @@ def monitor(
         F.avg("probability").alias("mean_probability"),
     )
     by_start = hourly.select(F.col("window.start").alias("hour_start"), *hourly.columns[1:])
-    return maintain(by_start, latest_rows(spark, table_path, ["hour_start"]), source, checkpoint_path, FEW_GROUPS)
+    return maintain(by_start, latest_rows(spark, table_path, ["hour_start"]), source, checkpoint_path)
 
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from txnscore.runtime import spread
 from txnscore.schemas import CSV_LINES, DELIVERIES, LEDGER
 from txnscore.sources.commits import CommittedFolder
 from txnscore.sources.csv_lines import locate_lines, number_lines
-from txnscore.streaming.arrivals import MANY_GROUPS, Arrivals, latest_rows, maintain
+from txnscore.streaming.arrivals import MANY_GROUPS, Arrivals, latest_rows, maintain, own_session
 
 _SCORES_DDL = (
     "row_id bigint, batch_id bigint, customer_id bigint, model_version bigint, probability double, prediction int"
@@ -39,8 +39,8 @@ def ingest_arrivals(spark: SparkSession, source: Arrivals, store_path: str, chec
 
 def track_customers(spark: SparkSession, source: Arrivals, table_path: str, checkpoint_path: str) -> StreamingQuery:
     """Keep every customer's RFM values and amount features current as transactions arrive."""
-    summaries = summarize_customers(source.read(spark, LEDGER))
-    return maintain(summaries, latest_rows(spark, table_path, ["customer_id"]), source, checkpoint_path, MANY_GROUPS)
+    summaries = summarize_customers(source.read(own_session(spark, MANY_GROUPS), LEDGER))
+    return maintain(summaries, latest_rows(spark, table_path, ["customer_id"]), source, checkpoint_path)
 
 
 def read_tracked_customers(spark: SparkSession, table_path: str) -> DataFrame:
