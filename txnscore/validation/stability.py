@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from txnscore.functions.columns import constant
 from txnscore.models.registry import SavedModel
 from txnscore.models.scoring import score_transactions
 from txnscore.operators.customers import rfm_table
+from txnscore.operators.joins import lookup_join
 from txnscore.operators.kmeans import KMeansSettings
 from txnscore.operators.labels import Segmentation
-from txnscore.operators.order_statistics import RankIndex, as_series, band_of
+from txnscore.operators.order_statistics import RankIndex, band_of
 from txnscore.operators.snapshots import monthly_rfm
 from txnscore.runtime import materialize
 from txnscore.schemas import LABEL
@@ -24,29 +27,40 @@ def population_stability(history: DataFrame, deliveries: DataFrame, model: Saved
     """Each delivery's share of rows in the quantile bands of the history's scores, and its stability index.
 
     By convention an index below 0.1 means no real shift, and one above 0.25 calls for a refit.
+
+    A score depends on the size of its batch, because customer totals come from the batch alone. So the history is
+    scored on the same footing as a delivery: cut at random into batches of about that size, a power of two of them.
     """
-    baseline = materialize(score_transactions(history, model).select("probability"))
-    edges = RankIndex(as_series(baseline, ["probability"])).band_edges(bands)
-    if not edges:
+    history_rows = history.count()
+    if not history_rows:
         raise ValueError("the history has no rows to compare the deliveries with")
-    band = band_of(edges, F.lit(0), F.col("probability")).alias("band")
-    sizes = [size for _, size in sorted(baseline.groupBy(band).count().collect())]
-
-    arrived = score_transactions(deliveries, model, within=["batch_id"]).groupBy("batch_id", band).count()
-    per_band = [F.sum(F.when(F.col("band") == number + 1, F.col("count")).otherwise(0)) for number in range(len(sizes))]
-    totals = arrived.groupBy("batch_id").agg(F.sum("count").alias("rows"), F.array(*per_band).alias("per_band"))
-    shares = totals.select("*", F.posexplode("per_band").alias("position", "row_count")).select(
-        "batch_id",
-        (F.col("position") + 1).alias("band"),
-        "row_count",
-        (F.col("row_count") / F.col("rows")).alias("share"),
-        F.get(constant([size / sum(sizes) for size in sizes], "array<double>"), "position").alias("history_share"),
+    halvings = F.greatest(F.round(F.log2(history_rows / F.col("rows"))).cast("int"), F.lit(0))
+    sizes = materialize(deliveries.groupBy("batch_id").agg(F.count("*").alias("rows")).withColumn("series", halvings))
+    baseline = _scored_in_batches(history, model, sizes.agg(F.collect_set("series")).first()[0])
+    band = band_of(RankIndex(baseline).band_edges(bands), F.col("series"), F.col("value")).alias("band")
+    expected = materialize(baseline.groupBy("series", band).agg((F.count("*") / history_rows).alias("history_share")))
+
+    scored = score_transactions(deliveries, model, within=["batch_id"]).select("batch_id", F.col("probability").alias("value"))
+    arrived = lookup_join(scored, sizes, ["batch_id"], rows_per_key="rows").groupBy("batch_id", band).count()
+    row_count = F.coalesce("count", F.lit(0))
+    shares = sizes.join(expected, "series").join(arrived, ["batch_id", "band"], "left").select(
+        "batch_id", "band", row_count.alias("row_count"), (row_count / F.col("rows")).alias("share"), "history_share"
     )
     now, then = (F.greatest(name, F.lit(_SMALLEST_SHARE)) for name in ("share", "history_share"))
     index = F.sum((now - then) * F.log(now / then)).over(Window.partitionBy("batch_id"))
     return shares.withColumn("stability_index", index)
 
 
+def _scored_in_batches(history: DataFrame, model: SavedModel, halvings: Sequence[int]) -> DataFrame:
+    """For each number of halvings, one series with the scores of all rows when the history is halved that often."""
+    row = F.concat_ws(":", "customer_id", "transaction_id", F.col("transaction_date").cast("date"))
+    lots = history.withColumn("lot", F.conv(F.substring(F.md5(row), 1, 12), 16, 10).cast("bigint"))
+    copies = lots.withColumn("series", F.explode(constant(halvings, "array<int>")))
+    batches = copies.withColumn("batch", F.expr("lot % shiftleft(1L, series)"))
+    scored = score_transactions(batches, model, within=["series", "batch"])
+    return materialize(scored.select("series", F.col("probability").alias("value"), F.lit(1).alias("weight")))
+
+
 def label_transitions(transactions: DataFrame, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """How many customers kept or changed their label from each month's end to the next.
 
