@@ -9,24 +9,31 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnscore.models.registry import STAGES
-from txnscore.plans import incremental, ingest, prepare, refresh, report, score, train
+from txnscore.plans import backtest, convert, incremental, ingest, prepare, refresh, report, score, scorecard, train
+from txnscore.sources import commits
+from txnscore.sources.csv_records import MULTI_LINE_SETTING
 from txnscore.streaming import profiles, service, transactions
 from txnscore.streaming.arrivals import Arrivals
 
 JOBS: dict[str, Callable] = {
     "profile": report.profile,
     "ingest": ingest.ingest_csv,
+    "convert": convert.convert_csv,
     "export": ingest.export_csv,
     "prepare": prepare.prepare,
     "train": train.train,
     "promote": train.promote,
     "score": score.score,
+    "scorecard": scorecard.scorecard,
+    "hold-out-customers": backtest.hold_out_customers,
+    "hold-out-months": backtest.hold_out_later_months,
     "encode-requests": score.encode_requests,
     "replay": score.replay,
     "refit": refresh.refit,
@@ -40,6 +47,7 @@ JOBS: dict[str, Callable] = {
     "track-customers": transactions.track_customers,
     "score-deliveries": transactions.score_deliveries,
     "track-profile": profiles.track_profile,
+    "superseded": commits.superseded,
 }
 
 _OPTIONS = {
@@ -50,6 +58,9 @@ _OPTIONS = {
     "time_format": {"help": "Spark datetime pattern of times that are not ISO 8601, as in 'MM/dd/yyyy HH:mm'"},
     "loads": {"type": int, "help": "the number of steps in which to merge the backlog"},
     "months": {"type": dt.date.fromisoformat, "nargs": "+", "help": "first days of the months to write again"},
+    "train_month": {"type": dt.date.fromisoformat, "help": "a day of the last month to train on"},
+    "test_month": {"type": dt.date.fromisoformat, "help": "a day of the last month to test on"},
+    "strict": {"action": "store_true", "help": "fail at a malformed file instead of reporting it"},
 }
 
 
@@ -60,12 +71,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         details = [arguments.pop(key) for key in ("source", "format", "max_files_per_batch", "poll_interval")]
         arguments["source"] = Arrivals(*details)
     shown = arguments.pop("show", 0)
-
-    result = JOBS[name](_session(name), **arguments)
+    # Jobs log the folder that holds their current output.
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("txnscore").setLevel(logging.INFO)
+
+    spark = _session(name)
+    if arguments.pop("multi_line"):
+        spark.conf.set(MULTI_LINE_SETTING, "true")
+    result = JOBS[name](spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, str):
         print(result)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif isinstance(result, DataFrame) and shown:
         result.show(shown)
 
@@ -83,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
         signature = inspect.signature(job)
         for parameter in list(signature.parameters.values())[1:]:
             _add_argument(command, parameter)

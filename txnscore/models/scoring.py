@@ -31,7 +31,7 @@ def score_vectors(table: DataFrame, model: SavedModel) -> DataFrame:
 def score_feature_table(table: DataFrame, model: SavedModel) -> DataFrame:
     """Score a table with one column per feature. A row with a non-finite feature gets no score."""
     names = feature_columns(table)
-    _require_width(model.classifier, len(names), "the table")
+    require_width(model.classifier, len(names), "the table")
     vector = vector_of(names)
     return score_vectors(table.withColumn("features", F.when(all_finite(vector), vector)), model).drop("features")
 
@@ -46,7 +46,7 @@ def require_preprocessor(model: SavedModel) -> None:
     """Fail unless the model can score raw rows."""
     if not model.preprocessor.input_columns:
         raise ValueError(f"model version {model.version} has no preprocessor, so it can only score vectors")
-    _require_width(model.classifier, len(model.preprocessor.feature_names), "its preprocessor")
+    require_width(model.classifier, len(model.preprocessor.feature_names), "its preprocessor")
 
 
 def score_transactions(transactions: DataFrame, model: SavedModel, within: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +87,7 @@ def compare_decisions(transactions: DataFrame, production: SavedModel, staging:
 def evaluate_classifiers(examples: Examples, classifiers: Sequence[Classifier]) -> DataFrame:
     """All metrics of several classifiers from one scan of the examples, by ``model_no`` counted from 0."""
     for classifier in classifiers:
-        _require_width(classifier, len(examples.feature_names), "the examples")
+        require_width(classifier, len(examples.feature_names), "the examples")
     return evaluate(examples.scored_by([F.array(each.probability()) for each in classifiers]), ["model_no"])
 
 
@@ -112,7 +112,7 @@ def evaluate_versions(examples: Examples, models: DataFrame) -> DataFrame:
 def evaluate_by_indicator(examples: Examples, classifier: Classifier) -> DataFrame:
     """The five metrics within each category, that is, on the rows where a ``cat__`` feature is 1."""
     names = examples.feature_names
-    _require_width(classifier, len(names), "the examples")
+    require_width(classifier, len(names), "the examples")
     indicators = constant([at for at, name in enumerate(names) if name.startswith("cat__")], "array<int>")
     scored = examples.rows.withColumn("probability", classifier.probability())
     members = scored.withColumn("position", F.explode(indicators)).where("get(features, position) = 1")
@@ -120,6 +120,7 @@ def evaluate_by_indicator(examples: Examples, classifier: Classifier) -> DataFra
     return evaluate(members, ["position"]).select(indicator, "row_count", *METRICS)
 
 
-def _require_width(classifier: Classifier, width: int, what: str) -> None:
+def require_width(classifier: Classifier, width: int, what: str) -> None:
+    """Fail unless a classifier takes vectors of this width."""
     if width != classifier.feature_count:
         raise ValueError(f"the model takes {classifier.feature_count} features, but {width} come from {what}")

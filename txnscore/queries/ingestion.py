@@ -16,7 +16,7 @@ from txnscore.streaming.transactions import ingest_arrivals
 _FIELD = '("([^"]|"")*"|[^,"][^,]*|)'
 _DECIMAL = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 
-_RECORDS_SQL = f"""
+RECORDS_SQL = f"""
 split AS (
     SELECT *, CASE WHEN line_text <> '' AND regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')
                    THEN [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
@@ -28,7 +28,7 @@ records AS (
     FROM split LEFT JOIN headers USING (file_name) WHERE line_no > 1 AND line_text <> '')
 """
 _JUDGED_SQL = rf"""
-{_RECORDS_SQL},
+{RECORDS_SQL},
 cells AS (
     SELECT file_name, line_no, line_text, name, place, coalesce(len(fields) > len(names), true) AS misshapen,
            name <> 'target' AND list_position(names, name) IS NULL AS absent,
@@ -102,7 +102,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INFERRED_TYPES_SQL = rf"""
-WITH {_RECORDS_SQL},
+WITH {RECORDS_SQL},
 cells AS (
     SELECT file_name, column_no, column_name, line_no, texts[column_no] AS text
     FROM (SELECT file_name, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers)
