@@ -2,7 +2,8 @@
 
 Pieces of one length are interchangeable, so the plan is made from the length histogram alone, and only that
 reaches the driver. The plan is a short table of slots. Pieces are numbered within their length, in slices so
-that a very common length is no burden, and each looks up the slot for its number.
+that a very common length is no burden, and each looks up the slot for its number. Their token ids stay out
+of all this, and are joined to their seats at the end.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from txnscore.llm.corpus import SLICE_BYTES, TEXT, enclosed, released, share, te
 from txnscore.llm.tokens import TOKEN, Encoder
 from txnscore.operators.joins import lookup_join
 from txnscore.operators.ranking import number_rows
-from txnscore.runtime import materialize_columnar, small_table
+from txnscore.runtime import materialize, materialize_columnar, small_table
 from txnscore.schemas import require_columns
 
 _SLOTS = "array<struct<first_rank bigint, ranks bigint, first_sequence bigint, first_offset bigint, per_sequence bigint>>"
@@ -57,24 +58,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``capacity`` is an error. No pieces give no sequences.
     """
     require_columns(pieces, ("doc_id", "piece", "length"), "the pieces")
-    stored = materialize_columnar(pieces)
-    length = F.col("length").cast("bigint")
+    length, key = F.col("length").cast("bigint"), F.monotonically_increasing_id().alias("key")
+    stored = materialize_columnar(pieces.select("doc_id", "piece", length, key, F.struct("*").alias("row")))
     histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
     plan = plan_bins(np.array([histogram.get(size, 0) for size in range(capacity + 1)]))
     slots = small_table(pieces.sparkSession, _slots_by_length(plan).items(), f"length bigint, slots {_SLOTS}")
 
-    rows = stored.select(length, F.struct("*").alias("row"))
-    ranked = number_rows(rows, ["length"], [F.col("row.doc_id"), F.col("row.piece")], "rank")
-    place = F.col("rank") - F.col("first_rank")
-    options = lookup_join(ranked, slots, ["length"]).select("row", "length", "rank", F.inline("slots"))
-    seated = options.where((place >= 0) & (place < F.col("ranks"))).withColumn("place", place)
-    return released(
-        seated,
-        F.expr("first_sequence + place DIV per_sequence").alias("sequence_id"),
-        F.expr("first_offset + place % per_sequence * length").alias("offset"),
+    ranked = number_rows(stored.drop("row"), ["length"], [F.col("doc_id"), F.col("piece")], "rank")
+    options = lookup_join(ranked, slots, ["length"]).select("key", "length", "rank", F.inline("slots"))
+    seated = options.withColumn("place", F.col("rank") - F.col("first_rank")).where("place >= 0 AND place < ranks")
+    seats = seated.selectExpr(
+        "key",
+        "first_sequence + place DIV per_sequence AS sequence_id",
+        "first_offset + place % per_sequence * length AS offset",
     )
+    return released(lookup_join(stored.select("key", "row"), materialize(seats), ["key"]), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

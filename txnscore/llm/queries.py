@@ -48,7 +48,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 COSINE_COMPONENTS_SQL = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding) AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
     WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.9 END
@@ -71,11 +71,7 @@ def compressed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among as few sequences of 2,048 tokens as can be found."""
-    return packing_layout(load_table(spark, data_dir, "documents"))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Pack a corpus's pieces, each with the checksum of its token ids in place of the ids."""
+    docs = load_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
@@ -161,7 +157,7 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest(list_transform(range(1, len(words) - width + 2), i -> array_to_string(words[i : i + width - 1], ' ')))
+           unnest(list_transform(range(1, len(words) - width + 2), lambda i: array_to_string(words[i : i + width - 1], ' ')))
                AS phrase
     FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ), hits AS (
