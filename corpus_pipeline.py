@@ -1,12 +1,16 @@
-"""From a raw corpus to the layout of its training sequences, in five stages.
+"""From a raw corpus to training sequences of 2,048 tokens, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on everything that
 the stage before it kept. All but the last return the columns that they were given. Null and letterless texts go in
-the first stage, repeated rows in the third, and an empty corpus gives an empty layout.
+the first stage, repeated rows in the third, and an empty corpus gives no sequences.
+
+As a job: ``spark-submit corpus_pipeline.py <folder of tables> <output path>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,12 @@ from txnscore.functions.columns import named
 from txnscore.llm.decontamination import find_contamination
 from txnscore.llm.language_id import UNDETERMINED, fit_language_tagger, identify_languages
 from txnscore.llm.line_dedup import drop_frequent_lines
-from txnscore.llm.queries import held_out, packing_layout
+from txnscore.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from txnscore.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, held_out
 from txnscore.llm.simhash import drop_near_duplicates
+from txnscore.llm.tokens import tokenizer_file
 from txnscore.runtime import materialize_columnar
+from txnscore.sources.commits import publish
 from txnscore.sources.tables import load_table
 
 MIN_LANGUAGE_SHARE = 0.5
@@ -49,8 +56,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_layout(docs)
+    """Give every piece of every document, with its token ids and their checksum, a place in a sequence."""
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, end_id=0)
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -78,3 +87,16 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(shielded: DataFrame, docs: DataFrame) -> DataFrame:
     return shielded.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_path", help="where to publish the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    print(publish(spark, arguments.output_path, assemble_sequences(run(spark, arguments.tables)).write.parquet))
+
+
+if __name__ == "__main__":
+    main()
