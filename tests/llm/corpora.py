@@ -22,7 +22,7 @@ ODD_ROWS = [
     (904, "Another text under that id"),
     (None, "A text without an id"),
     (None, None),
-    (-7, "École ÉCOLE école 未知の 言葉 \U0001f600 İ\x00x\x1cy"),
+    (-7, "École ÉCOLE\u00a0école 未知の 言葉\u2003\U0001f600 İ\x00x\x1cy"),
 ]
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -43,7 +43,10 @@ def plain_findings(rows, items, window: int):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.lists(st.integers(-1, 4), min_size=1, max_size=4), max_size=9))
+@given(
+    st.lists(st.integers(1, 3), max_size=150),
+    st.lists(st.lists(st.integers(-1, 4), min_size=1, max_size=4), max_size=9),
+)
 def test_the_index_finds_what_plain_searching_finds(text, phrases):
     ended = [*text, 0]
     assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda at: ended[at:])
@@ -52,16 +55,24 @@ def test_the_index_finds_what_plain_searching_finds(text, phrases):
 
     flat, bounds = np.array(sum(phrases, []), int), bounds_of(np.array([len(phrase) for phrase in phrases], int))
     found = FMIndex(np.array(text, int), sample_rate=5).occurrences(flat, bounds)
-    expected = [(n, at) for n, phrase in enumerate(phrases) for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
+    expected = [
+        (n, at) for n, phrase in enumerate(phrases) for at in range(len(text)) if text[at : at + len(phrase)] == phrase
+    ]
     assert sorted(zip(*found)) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 900, "block_bytes": 700}], ids=["one block", "many shards and blocks"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 900, "block_bytes": 700}], ids=["one block", "many shards and blocks"]
+)
 def test_hits_match_brute_force(spark, sizes):
     rng = random.Random(15)
     items = [(number, " ".join(random_words(rng, rng.randrange(3, 25), 7))) for number in range(30)]
-    items += [(30, None), (31, "?!"), (32, "école école"), (33, "SAME, row"), (None, "an id"), items[0], (1, "one")]
-    rows = [(n, rng.choice([" ", ", ", "-\n"]).join(random_words(rng, rng.randrange(80), 7)).upper()) for n in range(80)]
+    items += [
+        (30, None), (31, "?!"), (32, "école\u00a0école"), (33, "SAME, row"), (None, "an id"), items[0], (1, "one")
+    ]
+    rows = [
+        (n, rng.choice([" ", ", ", "-\n"]).join(random_words(rng, rng.randrange(80), 7)).upper()) for n in range(80)
+    ]
     rows += [*ODD_ROWS, (500, " ".join(random_words(rng, 50_000, 7))), (501, "same"), (502, "row")]
     found = find_contamination(corpus(spark, rows), benchmark_of(spark, items), 4, **sizes).where("found = 'found'")
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), plain_findings(rows, items, 4))
@@ -76,7 +87,9 @@ def test_merged_spans_can_be_cut_out(spark):
 
 def test_empty_tables_hit_nothing(spark):
     assert find_contamination(corpus(spark, []), benchmark_of(spark, [(1, "one")])).collect() == []
-    assert [row["n_hit"] for row in find_contamination(corpus(spark, ODD_ROWS), benchmark_of(spark, [])).collect()] == [0] * 10
+    assert [
+        row["n_hit"] for row in find_contamination(corpus(spark, ODD_ROWS), benchmark_of(spark, [])).collect()
+    ] == [0] * 10
 
 
 def test_the_query_matches_its_definition(spark, small_tables):

@@ -17,7 +17,9 @@ UNUSABLE = [None, None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, NAN], [
 
 
 def table_of(spark, rows, kind="double"):
-    return small_table(spark, [(*row, "x", "y") for row in rows], f"vec_id long, embedding array<{kind}>, node string, kept string")
+    return small_table(
+        spark, [(*row, "x", "y") for row in rows], f"vec_id long, embedding array<{kind}>, node string, kept string"
+    )
 
 
 @pytest.mark.parametrize(("dimensions", "min_cosine", "block_values"), [(3, 0.995, 30), (24, 0.9, 2400)])
@@ -54,12 +56,16 @@ def test_nothing_to_compare(spark, rows):
 
 def test_distant_intervals_are_never_paired(spark):
     boxes = [(2, at, [float(at)], [at + 0.5]) for at in range(300)]
-    pairs = close_intervals(small_table(spark, boxes, "length int, interval long, low array<double>, high array<double>"), 1, 0.6)
+    pairs = close_intervals(
+        small_table(spark, boxes, "length int, interval long, low array<double>, high array<double>"), 1, 0.6
+    )
     assert_same_rows(pairs, [(2, at, other) for at in range(300) for other in (at, at + 1) if other < 300])
 
 
 def test_the_query_matches_its_definition(spark, tmp_path):
     rng = np.random.default_rng(3)
     vectors = (rng.normal(size=(20, 16)).repeat(6, axis=0) + 0.3 * rng.normal(size=(120, 16))).tolist()
-    table_of(spark, enumerate([*vectors, *vectors[:5], *UNUSABLE]), "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+    table_of(
+        spark, enumerate([*vectors, *vectors[:5], *UNUSABLE]), "float"
+    ).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_matches_sql(embedding_near_duplicates(spark, str(tmp_path)), COSINE_COMPONENTS_SQL, str(tmp_path))

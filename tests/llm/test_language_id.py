@@ -18,7 +18,9 @@ from txnscore.runtime import small_table
 from txnscore.sources.tables import load_table
 
 # Three languages that are made up for the tests. They share the word "la".
-SYLLABLES = {"aa": ["ka", "to", "mi", "ru", "se"], "bb": ["sch", "ung", "ei", "pf", "ör"], "cc": ["да", "но", "жи", "ст"]}
+SYLLABLES = {
+    "aa": ["ka", "to", "mi", "ru", "se"], "bb": ["sch", "ung", "ei", "pf", "ör"], "cc": ["да", "но", "жи", "ст"]
+}
 
 
 def sentence(rng: random.Random, lang: str, words: int) -> str:
@@ -73,12 +75,14 @@ def test_a_switch_is_found_and_shared_words_follow_their_neighbours(spark, tagge
 
 def test_the_whole_of_a_very_long_text_counts(spark, tagger):
     rng = random.Random(12)
-    (row,) = identify_languages(corpus(spark, [(1, f"{sentence(rng, 'aa', 15_000)} {sentence(rng, 'bb', 25_000)}")]), tagger).collect()
+    (row,) = identify_languages(
+        corpus(spark, [(1, f"{sentence(rng, 'aa', 15_000)} {sentence(rng, 'bb', 25_000)}")]), tagger
+    ).collect()
     assert (row["lang_pred"], row["score"]) == ("bb", pytest.approx(0.625, abs=0.005))
 
 
 def test_odd_rows_each_get_a_result(spark, tagger):
-    rows = [*ODD_ROWS, (1, "12 34 … — \U0001f600   _")]
+    rows = [*ODD_ROWS, (1, "12 34 … — \U0001f600 \u00a0 _")]
     tagged = identify_languages(corpus(spark, rows), tagger)
     assert_same_rows(tagged.select("doc_id", "text"), rows)
     for row in tagged.collect():
@@ -96,7 +100,8 @@ def test_the_fit_does_not_depend_on_order_or_partitions(spark, tagger, training_
 
 
 @pytest.mark.parametrize(
-    ("rows", "expected"), [([], (UNDETERMINED, 0)), ([("kato", "aa")], ("aa", 1)), ([("1", "bb"), ("2", "aa")], ("aa", 0.5))]
+    ("rows", "expected"),
+    [([], (UNDETERMINED, 0)), ([("kato", "aa")], ("aa", 1)), ([("1", "bb"), ("2", "aa")], ("aa", 0.5))],
 )
 def test_little_or_nothing_to_learn_from(spark, rows, expected):
     tagged = identify_languages(corpus(spark, [(1, "some words")]), fit_language_tagger(labelled(spark, rows)))

@@ -40,7 +40,9 @@ def scanned(spark, texts):
 @given(st.permutations(range(7)))
 def test_patience_sorting_finds_a_longest_rising_run(values):
     pairs = list(enumerate(values))
-    rising = [run for size in range(8) for run in combinations(pairs, size) if all(a[1] < b[1] for a, b in pairwise(run))]
+    rising = [
+        run for size in range(8) for run in combinations(pairs, size) if all(a[1] < b[1] for a, b in pairwise(run))
+    ]
     found = tuple(longest_increasing(pairs))
     assert found in rising and len(found) == len(rising[-1])
 
@@ -108,5 +110,7 @@ def test_the_query_finds_exactly_the_statements_in_the_table(spark, small_tables
     found = license_notices(spark, small_tables).collect()
     assert len(found) == len(texts) and {row["license"] for row in found} == {None, *STATEMENTS.values()}
     for row in found:
-        stated = {license for statement, license in STATEMENTS.items() if statement.lower() in texts[row["doc_id"]].lower()}
+        stated = {
+            license for statement, license in STATEMENTS.items() if statement.lower() in texts[row["doc_id"]].lower()
+        }
         assert row["license"] in stated or not stated and (row["license"] is None or row["coverage"] == 1)

@@ -91,7 +91,8 @@ def test_sequences_hold_every_token_once(spark, either_plan):
 
 
 def test_pieces_keep_their_columns_and_must_fit(spark):
-    pieces = small_table(spark, [(1, 0, 6, "r", "o"), (2, 0, 4, "s", "p")], "doc_id int, piece int, length int, rank string, offset string")
+    rows = [(1, 0, 6, "r", "o"), (2, 0, 4, "s", "p")]
+    pieces = small_table(spark, rows, "doc_id int, piece int, length int, rank string, offset string")
     assert_same_rows(pack_pieces(pieces, 10), [(1, 0, 6, "r", 0, 0), (2, 0, 4, "s", 0, 6)])
     with pytest.raises(ValueError, match="1 pieces do not have a length from 1 to 5"):
         pack_pieces(pieces, 5)

@@ -58,7 +58,9 @@ def test_exactly_one_row_of_each_component_stays_with_all_its_columns(spark, row
     docs, expected = corpus(spark, rows), expected_components(rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.first()["root"] == "root"
-    assert_same_rows(kept.select("doc_id", "text"), {row for row, (doc_id, _, name) in zip(rows, expected) if doc_id == name})
+    assert_same_rows(
+        kept.select("doc_id", "text"), {row for row, (doc_id, _, name) in zip(rows, expected) if doc_id == name}
+    )
 
 
 @pytest.mark.parametrize(("distance", "tile_rows"), [(3, 4096), (3, 7), (0, 7), (5, 50)])
@@ -67,7 +69,9 @@ def test_anchors_miss_no_link_wherever_the_bits_differ(spark, distance, tile_row
     values = set()
     for _ in range(150):
         centre = rng.getrandbits(64)
-        values |= {centre, centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.choice([distance, distance + 1])))}
+        values |= {
+            centre, centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.choice([distance, distance + 1])))
+        }
     values |= {0xABCD << 32 | rng.getrandbits(16) for _ in range(120)}
     values = sorted(values)
     names = smallest_reachable(list(map(signed, values)), lambda a, b: (values[a] ^ values[b]).bit_count() <= distance)
@@ -78,9 +82,13 @@ def test_anchors_miss_no_link_wherever_the_bits_differ(spark, distance, tile_row
 
 def test_long_paths_and_hubs_reach_their_smallest_node(spark):
     shuffled = random.Random(2).sample(range(1000, 1060), 60)
-    links = [*zip(range(99), range(1, 100)), *zip(shuffled, shuffled[1:]), *((5000, leaf) for leaf in range(2000, 2200))]
+    links = [
+        *zip(range(99), range(1, 100)), *zip(shuffled, shuffled[1:]), *((5000, leaf) for leaf in range(2000, 2200))
+    ]
     roots = component_roots(small_table(spark, [*links, (7, 7), (1, 0)], "node bigint, other bigint"))
-    expected = [(node, first) for first, stop in ((0, 100), (1000, 1060), (2000, 2200)) for node in range(first + 1, stop)]
+    expected = [
+        (node, first) for first, stop in ((0, 100), (1000, 1060), (2000, 2200)) for node in range(first + 1, stop)
+    ]
     assert_same_rows(roots, [*expected, (5000, 2000)])
 
 

@@ -41,7 +41,9 @@ def test_overlapping_quotations_of_one_source(spark, either_plan):
         quoted = source[start : start + rng.choice([49, 50, 51, 70, 200])]
         texts.append([*random_words(rng, rng.randrange(9)), *quoted, *notice * (number % 3 == 0), f"end{number}"])
     texts += [long_text, long_text[3:], [*long_text[:2500], "Edited", *long_text[2501:]], ["ha"] * 3000, ["ha"] * 55]
-    rows = [(doc_id, rng.choice([" ", "\n", " \t"]).join(words)) for doc_id, words in zip(rng.sample(range(99), 65), texts)]
+    rows = [
+        (doc_id, rng.choice([" ", "\n", " \t"]).join(words)) for doc_id, words in zip(rng.sample(range(99), 65), texts)
+    ]
     twice = " ".join(random_words(rng, 55) * 2)
     rows += [*ODD_ROWS, rows[0], (None, " ".join(source)), (200, twice), (200, f"so {twice}")]
     assert_removes_like_brute_force(spark, rows, window=50, shard_words=2000)
@@ -55,7 +57,9 @@ def test_tiny_vocabularies_repeat_in_every_possible_way(spark, window, vocabular
 
 
 def test_removed_spans_are_reported_and_case_matters(spark):
-    cut = by_key(remove_repeated_passages(corpus(spark, [(1, "a b c d"), (2, "x a b y c d"), (3, "A b C d")]), 2), "doc_id")
+    cut = by_key(
+        remove_repeated_passages(corpus(spark, [(1, "a b c d"), (2, "x a b y c d"), (3, "A b C d")]), 2), "doc_id"
+    )
     assert [(cut[n]["text"], list(map(tuple, cut[n]["removed"]))) for n in (1, 2, 3)] == [
         ("a b c d", []),
         ("x y", [(1, 3), (4, 6)]),
@@ -80,8 +84,8 @@ def without_frequent_lines(rows, min_documents: int, min_length: int):
 
 def test_frequent_lines_match_brute_force(spark, either_plan):
     rng = random.Random(14)
-    lines = ["Cookie notice", " cookie NOTICE\r", "\x0bcookie notice\x0c", " cookie notice", "Été à Paris", "été à PARIS"]
-    lines += ["ééééééé", "12345678", "", *(f"line number {number}" for number in range(90))]
+    lines = ["Cookie notice", " cookie NOTICE\r", "\x0bcookie notice\x0c", "\u00a0cookie notice", "Été à Paris"]
+    lines += ["été à PARIS", "ééééééé", "12345678", "", *(f"line number {number}" for number in range(90))]
     rows = [(rng.randrange(45), "\n".join(rng.choices(lines, k=rng.randrange(12)))) for _ in range(60)]
     rows += [(100 + number, "\n".join(lines[:9])) for number in range(30)]
     rows += [*ODD_ROWS, (None, "Cookie notice"), (7, "only in one document\ncookie notice\n" * 30_000)]

@@ -26,7 +26,7 @@ from txnscore.sources.tables import load_table
 
 # Everything next to which a cut could go wrong: kinds of white space, contractions, marks and special tokens.
 FRAGMENTS = [
-    *"  \n\n\t\r..,,!'aAsZ07éÉΣς未\u0085  　̸́\x1c\U0001f600",
+    *"  \n\n\t\r..,,!'aAsZ07éÉΣς未\u0085\u00a0\u2003\u3000\u0301\u0338\x1c\U0001f600",
     *("'s", "'ll", "'RE", "word", " the", "İ", "<|endoftext|>", "<|startoftext|>", "..."),
 ]
 

@@ -64,7 +64,8 @@ def find_contamination(
             corpus = materialize_columnar(corpus)
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         kernel = partial(_search_shard, phrases=share(docs.sparkSession, _Phrases.of(own, window)))
-        corpus = corpus.withColumn("found", evaluated_once(text_function(kernel, _FINDINGS, shard_bytes)(TEXT, "found")))
+        search = text_function(kernel, _FINDINGS, shard_bytes)
+        corpus = corpus.withColumn("found", evaluated_once(search(TEXT, "found")))
     return released(corpus, "found.*")
 
 

@@ -144,8 +144,8 @@ def _principal_axes(vectors: DataFrame, axes: int) -> np.ndarray:
         filled = np.flatnonzero(total)
         yield pa.record_batch({"place": filled, "value": total.ravel()[filled]})
 
-    partial_sums = with_bounded_partitions(vectors.select("embedding")).mapInArrow(moments, "place bigint, value double")
-    sums = partial_sums.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    parts = with_bounded_partitions(vectors.select("embedding")).mapInArrow(moments, "place bigint, value double")
+    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros((width + 1, width + 1))
     total.flat[sums["place"].to_numpy()] = sums["value"].to_numpy()
     scatter = total[:-1, :-1] - np.outer(total[-1, :-1], total[-1, :-1]) / max(total[-1, -1], 1)

@@ -100,14 +100,11 @@ def _draw_passages(labelled: DataFrame, max_passages: int, seed: int) -> pa.Tabl
     # Twice the wanted share is drawn on the map side, so the exact cut below sees only a few rows.
     shares = constant({lang: 2 * max_passages / total for lang, total in totals.items()}, "map<string, double>")
     starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(_PASSAGE_BYTES))
-
-    def lot(start):
-        return F.xxhash64("text_hash", start, F.lit(seed)) / 2.0**64 + 0.5
-
+    lot = F.xxhash64("text_hash", "start", F.lit(seed)) / 2.0**64 + 0.5
     hashed = rows.where(size > 0).withColumn("text_hash", evaluated_once(F.xxhash64("text")))
-    drawn = hashed.withColumn("start", F.explode(starts)).where(lot("start") <= F.try_element_at(shares, F.col("lang")))
+    drawn = hashed.withColumn("start", F.explode(starts)).where(lot <= F.try_element_at(shares, F.col("lang")))
     passage = F.make_valid_utf8(F.substring("text", F.col("start"), _PASSAGE_BYTES).cast("string"))
-    passages = drawn.select("lang", lot("start").alias("lot"), passage.alias("text")).distinct()
+    passages = drawn.select("lang", lot.alias("lot"), passage.alias("text")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     return passages.withColumn("place", place).where(F.col("place") <= max_passages).select("lang", "text").toArrow()
 
@@ -171,8 +168,9 @@ def _train(
         posterior = forward_backward(scores, symbols, bounds, transitions)
         loss = posterior.log_normalizer - scores[symbols, labels].sum() - (transitions * steps_seen).sum()
         surplus = [np.bincount(symbols, posterior.labels[:, label] - (labels == label)) for label in range(count)]
-        slopes = [(posterior.transitions - steps_seen).ravel(), *(np.bincount(features, row[owners]) for row in surplus)]
-        return loss + penalty / 2 * (point @ point), np.concatenate(slopes) + penalty * point
+        by_weight = [np.bincount(features, row[owners]) for row in surplus]
+        gradient = np.concatenate([(posterior.transitions - steps_seen).ravel(), *by_weight])
+        return loss + penalty / 2 * (point @ point), gradient + penalty * point
 
     return unpack(minimize(objective, np.zeros(count * (count + features.max() + 1)), _TRAINING_STEPS))
 

@@ -31,7 +31,11 @@ _NAMES = (
     ("CC0-1.0", "public-domain", ("CC0 1.0",)),
     ("Unlicense", "public-domain", ("the Unlicense",)),
     ("CC-BY-4.0", "permissive", ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License")),
-    ("CC-BY-SA-4.0", "copyleft", ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License")),
+    (
+        "CC-BY-SA-4.0",
+        "copyleft",
+        ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ),
     (
         "CC-BY-ND-4.0",
         "no-derivatives",

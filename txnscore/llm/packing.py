@@ -27,7 +27,7 @@ from txnscore.operators.ranking import number_rows
 from txnscore.runtime import materialize, materialize_columnar, small_table
 from txnscore.schemas import require_columns
 
-_SLOTS = "array<struct<first_rank bigint, ranks bigint, first_sequence bigint, first_offset bigint, per_sequence bigint>>"
+_SLOTS = "array<struct<first_rank long, ranks long, first_sequence long, first_offset long, per_sequence long>>"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -96,7 +96,8 @@ def _draw_examples(rated: DataFrame, max_rows: int, max_bytes: int, seed: int) -
     fits = (F.octet_length("text") <= max_bytes) & F.col("text").rlike(r"\S")
     usable = rows.where((F.abs("grade") < float("inf")) & fits)
     drawn = usable.withColumn("lot", F.xxhash64("text", "grade", F.lit(seed)))
-    lowest = drawn.select("lot", F.octet_length("text").alias("size")).distinct().orderBy("lot").limit(max_rows).toArrow()
+    sizes = drawn.select("lot", F.octet_length("text").alias("size")).distinct()
+    lowest = sizes.orderBy("lot").limit(max_rows).toArrow()
     lots = lowest["lot"].to_numpy()[np.cumsum(lowest["size"].to_numpy(), dtype=np.int64) <= max_bytes]
     chosen = drawn.where(F.col("lot") <= int(lots[-1]) if len(lots) else F.lit(False)).distinct()
     listed = text_function(_listed_features, "array<struct<bucket: int, value: float>>")
@@ -160,7 +161,9 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def ordinal_loss(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def ordinal_loss(
+    scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood of grades counted from 0, and its derivatives by the scores and the thresholds."""
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     below, above, widths = edges[levels] - scores, edges[levels + 1] - scores, np.diff(edges)[levels]
@@ -175,7 +178,7 @@ def ordinal_loss(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray)
 def _train(
     sizes: np.ndarray, columns: np.ndarray, values: np.ndarray, levels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds and weights of greatest penalized likelihood. Thresholds rise by softplus steps, so they stay ordered."""
+    """Thresholds and weights of greatest penalized likelihood. Softplus steps keep the thresholds in order."""
     count, starts = levels.max(), np.cumsum(sizes) - sizes
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +186,8 @@ def _train(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = unpack(point)
-        loss, by_score, by_threshold = ordinal_loss(np.add.reduceat(weights[columns] * values, starts), thresholds, levels)
+        scores = np.add.reduceat(weights[columns] * values, starts)
+        loss, by_score, by_threshold = ordinal_loss(scores, thresholds, levels)
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(point[1:count]))
         by_weight = np.bincount(columns, np.repeat(by_score, sizes) * values) + penalty * weights
         return loss + penalty / 2 * (weights @ weights), np.append(by_step, by_weight)

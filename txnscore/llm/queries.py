@@ -48,7 +48,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 COSINE_COMPONENTS_SQL = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
-    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding) AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
     WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.9 END
@@ -152,13 +153,14 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest(list_transform(range(1, len(words) - width + 2), lambda i: array_to_string(words[i : i + width - 1], ' ')))
-               AS phrase
+           unnest(list_transform(range(1, len(words) - width + 2),
+                                 lambda i: array_to_string(words[i : i + width - 1], ' '))) AS phrase
     FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items
@@ -176,9 +178,8 @@ FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best-covered license, and all the notices in it."""
     scanned = scan_licenses(load_table(spark, data_dir, "documents"))
-    return scanned.select(
-        "doc_id", "license", "terms", "coverage", F.size("notices").alias("n_notices"), F.to_json("notices").alias("notices")
-    )
+    listed = F.size("notices").alias("n_notices"), F.to_json("notices").alias("notices")
+    return scanned.select("doc_id", "license", "terms", "coverage", *listed)
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

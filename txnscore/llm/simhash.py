@@ -105,7 +105,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_rows: int) ->
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
     """Every row's key and fingerprint, and the ``first`` key of its component unless it is alone there."""
-    prints = materialize_columnar(enclosed(docs).select(*TEXT_KEY, fingerprint(TEXT, shingle_words).alias("fingerprint")))
+    value = fingerprint(TEXT, shingle_words).alias("fingerprint")
+    prints = materialize_columnar(enclosed(docs).select(*TEXT_KEY, value))
     distinct = materialize(prints.select("fingerprint").distinct())
     roots = component_roots(hamming_links(distinct, max_distance, tile_rows))
     members = to_roots(prints.withColumn("root", F.col("fingerprint")), "root", roots)

@@ -69,7 +69,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     spans = materialize(found.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("first", "stop")).alias("spans")))
     cut = text_function(_without_spans, f"struct<text: binary, n_words: bigint, n_removed: bigint, removed: {_SPANS}>")
     result = lookup_join(corpus, spans, TEXT_KEY).withColumn("cut", evaluated_once(cut(TEXT, "spans")))
-    return released(result, F.col("cut.text").cast("string").alias("text"), "cut.n_words", "cut.n_removed", "cut.removed")
+    remaining = F.col("cut.text").cast("string").alias("text")
+    return released(result, remaining, "cut.n_words", "cut.n_removed", "cut.removed")
 
 
 def _suspect_excerpts(corpus: DataFrame, window: int) -> DataFrame:
@@ -94,7 +95,7 @@ def _windows(excerpts: DataFrame, window: int) -> DataFrame:
 
 
 def _recurring_passages(excerpts: DataFrame, window: int) -> DataFrame:
-    """Each ``passage``, its ``size`` in words, the ``hash`` of its first window and the smallest id with it, ``owner``."""
+    """Each ``passage``, its ``size`` in words, its first window's ``hash`` and its smallest id, the ``owner``."""
     counted = _windows(excerpts, window).groupBy("hash").agg(
         F.min("doc_id").alias("owner"),
         F.max("doc_id").alias("latest"),
@@ -114,7 +115,8 @@ def _recurring_passages(excerpts: DataFrame, window: int) -> DataFrame:
     chains = headed.groupBy("excerpt", "head").agg(
         F.min_by("hash", "at").alias("hash"), F.min("owner").alias("owner"), (F.count("*") + window - 1).alias("size")
     )
-    by_excerpt = chains.groupBy("excerpt").agg(F.collect_list(F.struct("head", "hash", "owner", "size")).alias("chains"))
+    details = F.struct("head", "hash", "owner", "size")
+    by_excerpt = chains.groupBy("excerpt").agg(F.collect_list(details).alias("chains"))
     sources = lookup_join(excerpts.select("excerpt", "words"), materialize_columnar(by_excerpt), ["excerpt"])
     split = sources.where(F.isnotnull("chains")).withColumn("words", F.split(F.col("words").cast("string"), " "))
     passage = F.array_join(F.slice("words", F.col("head") + 1, F.col("size").cast("int")), " ").cast("binary")
@@ -179,7 +181,8 @@ def _excerpts(texts: pa.Array, spans: pa.ListArray, window: int) -> pa.Array:
     stops = np.minimum(firsts + _EXCERPT_WINDOWS, np.repeat(stops, pieces)) + window - 1
     contents = pa.array([spaced[start : end - 1] for start, end in zip(places[firsts], places[stops])], pa.binary())
     text = words.text_of(firsts)
-    return lists_by_owner(records(first=firsts - words.bounds[text], size=stops - firsts, words=contents), text, len(texts))
+    excerpts = records(first=firsts - words.bounds[text], size=stops - firsts, words=contents)
+    return lists_by_owner(excerpts, text, len(texts))
 
 
 def _window_hashes(texts: pa.Array, window: int) -> pa.Array:
@@ -201,7 +204,8 @@ def _compile(patterns: pa.Table) -> ahocorasick.Automaton:
     words = Words.split(patterns["passage"].combine_chunks(), WHITESPACE)
     letters, bounds = _spelled(words), words.bounds.tolist()
     automaton = ahocorasick.Automaton()
-    for first, stop, owner, passage in zip(bounds, bounds[1:], *patterns.select(["owner", "passage"]).to_pydict().values()):
+    owners, passages = patterns["owner"].to_pylist(), patterns["passage"].to_pylist()
+    for first, stop, owner, passage in zip(bounds, bounds[1:], owners, passages):
         spelling = letters[first:stop]
         automaton.add_word(spelling, (*automaton.get(spelling, ()), (stop - first, owner, passage)))
     automaton.make_automaton()

@@ -48,12 +48,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, sh
     """
     spark = docs.sparkSession
     # Ordering by the input partition last lets a huge run of equal rows span several tasks.
-    rows = enclosed(docs).select(*TEXT_KEY, F.spark_partition_id().alias("source"), F.make_valid_utf8(TEXT).alias("text"))
+    source = F.spark_partition_id().alias("source")
+    rows = enclosed(docs).select(*TEXT_KEY, source, F.make_valid_utf8(TEXT).alias("text"))
     ordered = rows.repartitionByRange(*TEXT_KEY, "source").sortWithinPartitions(*TEXT_KEY).select("doc_id", "text")
     compress = partial(_compress, encoder=share(spark, Encoder(tokenizer, end_id)), shard_bytes=shard_bytes)
-    shards = ordered.mapInArrow(compress, _CONTENTS).withColumns(
-        {"shard": F.monotonically_increasing_id(), "first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")}
-    )
+    extent = {"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")}
+    shards = ordered.mapInArrow(compress, _CONTENTS).withColumns({"shard": F.monotonically_increasing_id(), **extent})
 
     def write(folder: str) -> None:
         shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
