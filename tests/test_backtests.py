@@ -58,9 +58,13 @@ def test_a_model_that_only_recognizes_customers_is_exposed(spark, tmp_path):
 def test_later_transactions_are_tested_on_and_have_no_influence(spark, tmp_path):
     output, earlier = str(tmp_path / "output"), list(history_rows(30, 2024, lapsed=0))
     for name, lapsed in (("first", 1), ("second", 2)):
-        transactions(spark, [*earlier, *history_rows(30, 2025, lapsed), (3, 1, 5.0, None)]).write.parquet(str(tmp_path / name))
+        transactions(
+            spark, [*earlier, *history_rows(30, 2025, lapsed), (3, 1, 5.0, None)]
+        ).write.parquet(str(tmp_path / name))
     for name in ("first", "second", "second"):
-        report = by_key(hold_out_later_months(spark, str(tmp_path / name), output, families=[LogisticSettings()]), "period")
+        report = by_key(
+            hold_out_later_months(spark, str(tmp_path / name), output, families=[LogisticSettings()]), "period"
+        )
 
     months = {"train": dt.date(2024, 12, 1), "test_old": dt.date(2025, 12, 1), "test_new": dt.date(2025, 12, 1)}
     assert {period: row[2:5] for period, row in report.items()} == {p: (month, 360, 30) for p, month in months.items()}
@@ -79,7 +83,9 @@ def test_importance_is_the_expected_loss_however_the_rows_are_ordered(spark):
     rng = np.random.default_rng(13)
     x, group = np.sort(rng.normal(size=1500)), rng.integers(2, size=1500)
     labels = (x + group + rng.normal(size=1500) > 0.5).astype(int)
-    table = pd.DataFrame({"num__x": x, "num__unused": x, "cat__a_b_no": 1.0 - group, "cat__a_b_yes": 1.0 * group, LABEL: labels})
+    table = pd.DataFrame(
+        {"num__x": x, "num__unused": x, "cat__a_b_no": 1.0 - group, "cat__a_b_yes": 1.0 * group, LABEL: labels}
+    )
     examples = Examples.from_table(spark.createDataFrame(table))
     model = SavedModel(7, LogisticModel(0.0, (1.0, 0.0, 4.5, 5.5)), Preprocessor())
     found = by_key(importance_by_shuffling(examples, [model], categorical=["a", "a_b"]), "column_name")
@@ -127,7 +133,8 @@ def test_the_scorecard_scores_like_the_optimum(spark, tiny_tables):
         if name in NUMERIC_FEATURES:
             values = history[name].dropna()
             cuts = values.quantile(np.arange(1, 10) / 10).replace(values.max(), values[values < values.max()].max())
-            bands = [pd.Series(np.searchsorted(np.sort(cuts), t[name])).mask(t[name].isna().to_numpy(), -1) for t in (history, new)]
+            numbers = history[name], new[name]
+            bands = [pd.Series(np.where(own.isna(), -1, np.searchsorted(np.sort(cuts), own))) for own in numbers]
         else:
             bands = [table[name].map(repr) for table in (history, new)]
         counts = pd.crosstab(bands[0].to_numpy(), labels)
@@ -137,4 +144,6 @@ def test_the_scorecard_scores_like_the_optimum(spark, tiny_tables):
 
     terms = brute_force.logistic_terms(np.column_stack(sides[0]), labels, 1.0, "l2")
     scored = training.build_scorecard(spark, tiny_tables).orderBy("row_id").toPandas()
-    assert np.abs(scored["probability"] - brute_force.sigmoid(np.column_stack(sides[1]) @ terms[:-1] + terms[-1])).max() < 1e-3
+    assert np.abs(
+        scored["probability"] - brute_force.sigmoid(np.column_stack(sides[1]) @ terms[:-1] + terms[-1])
+    ).max() < 1e-3

@@ -52,7 +52,8 @@ def test_each_file_is_converted_whole_or_refused_whole(spark, folder, tmp_path):
         "bad_date": ("bad_date", 3),
     }
 
-    tables = {name: pq.read_table(urlparse(row["folder"]).path, partitioning=None) for name, row in report.items() if row["folder"]}
+    folders = {name: urlparse(row["folder"]).path for name, row in report.items() if row["folder"]}
+    tables = {name: pq.read_table(path, partitioning=None) for name, path in folders.items()}
     assert tables["twin"].to_pylist() == [{"id": 4, "transaction_date": at("2025-01-01"), "size": "x"}]
     assert tables["odd%20names"].to_pylist() == [{"x": 1, "X__2": 2.5, "__1": None, "file": "f", "a.b": None}]
     assert sorted(tables["long"]["n"].to_pylist()) == list(range(2000))

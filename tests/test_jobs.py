@@ -121,10 +121,14 @@ def test_jobs_fail_early_and_say_why(spark, tiny_tables, tmp_path):
 def test_malformed_csv_fails_a_job_and_names_the_file(spark, tiny_tables, tmp_path, configure, job, multi_line):
     configure({MULTI_LINE_SETTING: multi_line})
     output = str(tmp_path / "output")
-    others = {"prepare": [output], "score": [table_path(tiny_tables, "saved_models"), output], "profile": ["age", output]}
+    others = {
+        "prepare": [output], "score": [table_path(tiny_tables, "saved_models"), output], "profile": ["age", output]
+    }
     # The faults are made up: a quote that is never closed, in the last field, and a comma that is not quoted.
     for name, ending in (("open", 'graduate,"single'), ("extra", "graduate, honours,single")):
-        lines = [f"{n},{n},9.5,2024-01-0{n} 10:30,30,1e4,man,{ending if n == 3 else 'graduate,single'}" for n in range(1, 9)]
+        lines = [
+            f"{n},{n},9.5,2024-01-0{n} 10:30,30,1e4,man,{ending if n == 3 else 'graduate,single'}" for n in range(1, 9)
+        ]
         (tmp_path / f"{name}.csv").write_text("\n".join([",".join(HISTORY.names), *lines]))
         with pytest.raises(Exception, match=rf"{name}\.csv has .*(broken quoting|more fields)"):
             JOBS[job](spark, str(tmp_path / f"{name}.csv"), *others[job])
@@ -142,12 +146,16 @@ def test_times_without_seconds_and_bare_quotes_pass_through_the_jobs(spark, tiny
 
 
 def test_a_family_that_is_logged_later_joins_its_run(spark, tmp_path):
-    log, ddl = RunLog(spark, str(tmp_path)), "run_id long, model_family string, " + ", ".join(f"{m} double" for m in METRICS)
+    log, ddl = RunLog(spark, str(tmp_path)), "run_id long, model_family string, " + ", ".join(
+        f"{m} double" for m in METRICS
+    )
     areas = {(1, "logistic"): 0.7, (1, "forest"): 0.8, (2, "logistic"): 0.9, (2, "forest"): 0.6}
     results = small_table(spark, [(*key, *[area] * 5) for key, area in areas.items()], ddl)
     for part in ("model_family = 'logistic'", "model_family = 'forest'", "true"):
         log.append(with_champion_records(results.where(part)))
-    expected = [(run, "candidate", family) for run, family in areas] + [(1, "champion", "forest"), (2, "champion", "logistic")]
+    expected = [(run, "candidate", family) for run, family in areas] + [
+        (1, "champion", "forest"), (2, "champion", "logistic")
+    ]
     assert_same_rows(log.read().select(*RECORD_KEY), expected)
 
 
@@ -270,7 +278,9 @@ def test_a_backfilled_load_is_merged_and_a_grown_one_is_an_error(spark, tiny_tab
     for part in ("month(loaded_at) != 3", "month(loaded_at) = 3"):
         rows.where(part).write.mode("append").parquet(history)
         state = merge_customers(spark, history, table, loads=1)
-    assert_matches_sql(state.select("customer_id", "recency", "frequency", "monetary"), customers.CUSTOMER_RFM_SQL, tiny_tables)
+    assert_matches_sql(
+        state.select("customer_id", "recency", "frequency", "monetary"), customers.CUSTOMER_RFM_SQL, tiny_tables
+    )
     rows.limit(1).write.mode("append").parquet(history)
     with pytest.raises(ValueError, match="belong to no load"):
         merge_customers(spark, history, table)

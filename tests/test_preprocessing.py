@@ -87,7 +87,7 @@ def test_a_saved_preprocessor_encodes_new_rows_without_refitting(spark, tmp_path
 
 
 def test_similar_categories_get_distinct_usable_columns(spark):
-    categories = ["Male", "a.b", "a_b", "a`b", "male", "￿", "\U0001f600"]
+    categories = ["Male", "a.b", "a_b", "a`b", "male", "\uffff", "\U0001f600"]
     table = column(spark, categories, "string")
     encoder = Preprocessor.fit(table, categorical=["x"])
     assert encoder.feature_names == [f"cat__x_{category}" for category in categories]

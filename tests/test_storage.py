@@ -41,7 +41,7 @@ def test_a_large_csv_file_is_split_even_if_it_holds_a_bare_quote(spark, tmp_path
 def test_harmless_oddities_are_read_alike_in_both_modes(spark, tmp_path, configure, multi_line):
     configure({MULTI_LINE_SETTING: multi_line})
     for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_bytes('﻿id,"a,b",ID\r\n1,5",""\r\n\r\n#2\r\n3," x ",é'.encode())
+        (tmp_path / name).write_bytes('\ufeffid,"a,b",ID\r\n1,5",""\r\n\r\n#2\r\n3," x ",é'.encode())
     table = read_csv_text(spark, str(tmp_path))
     assert table.columns == ["id", "a,b", "ID__2"]
     assert_same_rows(table, [("1", '5"', None), ("#2", None, None), ("3", " x ", "é")] * 2)

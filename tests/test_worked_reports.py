@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.samples import NAN, at, by_key, column, transactions
+from tests.samples import NAN, at, column, transactions
 from txnscore.models.examples import Examples
 from txnscore.models.logistic import LogisticModel
 from txnscore.models.registry import PRODUCTION, ModelRegistry, SavedModel, load_model
@@ -34,7 +34,9 @@ PREPROCESSOR = Preprocessor(
 @pytest.fixture(scope="module")
 def people(spark):
     rows = [(1, 30, "man"), (1, 50, "woman"), (2, None, "woman"), (3, 30, "woman"), (None, 50, "other")]
-    return transactions(spark, [(who, n, 1.0, at("2024-01-01"), age, None, sex) for n, (who, age, sex) in enumerate(rows)])
+    return transactions(
+        spark, [(who, n, 1.0, at("2024-01-01"), age, None, sex) for n, (who, age, sex) in enumerate(rows)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -52,12 +54,16 @@ def scores(spark):
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(2.0, 1.0, 0.0, 1), (1.0, 1.0, 0.0, 0), (-1.0, 1.0, 0.0, 1), (-2.0, 0.0, 1.0, 0), (-1.0, 0.0, 1.0, 0)]
-    return Examples.from_table(small_table(spark, rows, f"num__x double, cat__g_a double, cat__g_b double, {LABEL} int"))
+    return Examples.from_table(
+        small_table(spark, rows, f"num__x double, cat__g_a double, cat__g_b double, {LABEL} int")
+    )
 
 
 def test_unseen_categories(spark, people):
     history = column(spark, ["man", "Woman", None], "string", "gender")
-    assert_same_rows(new_categories(history, people, ["gender"]), [("gender", "woman", 3, 3, 0.6), ("gender", "other", 1, 0, 0.2)])
+    assert_same_rows(
+        new_categories(history, people, ["gender"]), [("gender", "woman", 3, 3, 0.6), ("gender", "other", 1, 0, 0.2)]
+    )
 
 
 def test_feature_shift(people):
@@ -97,7 +103,9 @@ def test_metrics_by_group(examples):
 
 
 def test_refund_profile(payments):
-    expected = [("web", 2, 1, 10.0, -4.0, 1 / 3, 1, 1), ("shop", 0, 1, 0.0, -1.0, 1.0, 0, 0), (None, 1, 0, 2.0, 0.0, 0.0, 0, 0)]
+    expected = [
+        ("web", 2, 1, 10.0, -4.0, 1 / 3, 1, 1), ("shop", 0, 1, 0.0, -1.0, 1.0, 0, 0), (None, 1, 0, 2.0, 0.0, 0.0, 0, 0)
+    ]
     assert_same_rows(refunds_by_group(payments, ["channel"]), expected)
 
 
@@ -120,7 +128,9 @@ def test_best_cutoffs(scores):
 
 
 def test_a_rare_flag_and_its_complement_carry_the_same_evidence(spark):
-    table = spark.range(100).selectExpr("double(id < 4) AS flag", "double(id >= 4) AS complement", "1D AS flat", f"int(id < 4) AS {LABEL}")
+    table = spark.range(100).selectExpr(
+        "double(id < 4) AS flag", "double(id >= 4) AS complement", "1D AS flat", f"int(id < 4) AS {LABEL}"
+    )
     unset, flagged = math.log((96.5 / 97) / (0.5 / 5)), math.log((0.5 / 97) / (4.5 / 5))
     value = (96.5 / 97 - 0.5 / 5) * (unset - flagged)
     expected = [
@@ -139,5 +149,5 @@ def test_random_parts_of_the_history_are_stable_and_a_shifted_one_is_not(spark,
     # Parts of a 25th, three 25ths and so on up to nine. Only the second is given other incomes.
     parts = history.withColumn("batch_id", F.floor(F.sqrt(F.pmod(F.xxhash64(*history.columns), F.lit(25)))))
     deliveries = parts.withColumn("income", F.when(F.col("batch_id") == 1, 3).otherwise(1) * F.col("income"))
-    indexes = {batch: row["stability_index"] for batch, row in by_key(population_stability(history, deliveries, model), "batch_id").items()}
+    indexes = dict(population_stability(history, deliveries, model).select("batch_id", "stability_index").collect())
     assert indexes.pop(1) > 0.25 and len(indexes) == 4 and max(indexes.values()) < 0.1

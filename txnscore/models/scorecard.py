@@ -94,9 +94,10 @@ class Scorecard:
         return scored.withColumn("prediction", prediction(F.col("probability")))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the scorecard to a new folder, as a Parquet table with a row per band and a last one for the intercept."""
-        rows = [*self.bands, Band(None, INTERCEPT, log_odds=self.intercept)]
-        small_table(spark, [(n, *astuple(band)) for n, band in enumerate(rows)], _TABLE_DDL).coalesce(1).write.parquet(path)
+        """Write a Parquet table to a new folder, with a row per band and a last one for the intercept."""
+        bands = [*self.bands, Band(None, INTERCEPT, log_odds=self.intercept)]
+        rows = [(number, *astuple(band)) for number, band in enumerate(bands)]
+        small_table(spark, rows, _TABLE_DDL).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorecard:

@@ -54,7 +54,8 @@ def as_series(
     chosen = {series: name for series, name in enumerate(columns, first_series) if only is None or series in only}
     times = (F.col(weight) if weight else F.lit(1)).cast("bigint")
     values = table.where(F.lit(bool(chosen))).select(series_cells(list(chosen.values())), times.alias("weight"))
-    return values.where(F.abs("value") < math.inf).withColumn("series", constant(list(chosen), "array<int>")[F.col("series")])
+    number = constant(list(chosen), "array<int>")[F.col("series")]
+    return values.where(F.abs("value") < math.inf).withColumn("series", number)
 
 
 class RankIndex:

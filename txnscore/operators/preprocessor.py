@@ -98,7 +98,7 @@ class Preprocessor:
 
     @property
     def column_names(self) -> list[str]:
-        """The feature names, made fit for table columns: punctuation and spaces become ``_``, and clashes get a number."""
+        """The feature names as table columns: punctuation and spaces become ``_``, and clashes get a number."""
         return distinct_names(re.sub(r"\W", "_", feature) for feature in self.feature_names)
 
     def transform(self, table: DataFrame, output: str = "features") -> DataFrame:

@@ -71,7 +71,7 @@ def _holds_data() -> Column:
 
 
 def _verdicts(records: DataFrame, text: DataFrame) -> DataFrame:
-    """Every file's ``status`` and ``bad_line``. A file of no bytes has no lines, and is known from the listing alone."""
+    """Every file's ``status`` and ``bad_line``. A file of no bytes is known from the listing alone."""
     date = null_if_missing(unquote(F.get("fields", (F.array_position("names", _DATE_COLUMN) - 1).cast("int"))))
     fault = (
         F.when(F.isnull("names"), "bad_header")
@@ -81,7 +81,9 @@ def _verdicts(records: DataFrame, text: DataFrame) -> DataFrame:
     )
     first = F.min(F.when(F.isnotnull("fault"), F.struct("line_no", "fault"))).alias("first")
     judged = records.withColumn("fault", fault).groupBy("file_name").agg(first)
-    listed = small_table(text.sparkSession, [(name.replace(":///", ":/"),) for name in text.inputFiles()], "listed string")
+    # The listing and the lines spell an address without a host differently.
+    names = [(name.replace(":///", ":/"),) for name in text.inputFiles()]
+    listed = small_table(text.sparkSession, names, "listed string")
     empty = F.isnull("file_name")
     return judged.join(listed, F.replace("file_name", F.lit(":///"), F.lit(":/")) == F.col("listed"), "full").select(
         F.coalesce("file_name", "listed").alias("file_name"),
@@ -91,17 +93,18 @@ def _verdicts(records: DataFrame, text: DataFrame) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Each file's typed ``columns``, whether it ``has_rows``, and folder names for that ``layout`` and for the ``file``."""
+    """Each file's typed ``columns``, whether it ``has_rows``, and folder names for the ``layout`` and ``file``."""
     columns = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "inferred_type"))).alias("columns")
     described = infer_column_types(lines).groupBy("file_name").agg(columns, (F.max("data_rows") > 0).alias("has_rows"))
-    return described.withColumns({"layout": F.md5(F.to_json(F.struct("columns", "has_rows"))), "file": F.md5("file_name")})
+    layout = F.to_json(F.struct("columns", "has_rows"))
+    return described.withColumns({"layout": F.md5(layout), "file": F.md5("file_name")})
 
 
 def _write_tables(spark: SparkSession, staged: str, folder: str, layout: Row) -> str | None:
     """Write the tables of all files with one layout. Returns the path of the figures that they show when read back."""
     header = [column["column_name"] for column in layout["columns"]]
-    names, typed = distinct_names(header), [F.get("cells", at).cast(c["inferred_type"]) for at, c in enumerate(layout["columns"])]
-    latest = F.lit(None).cast("timestamp_ntz")
+    typed = [F.get("cells", place).cast(column["inferred_type"]) for place, column in enumerate(layout["columns"])]
+    names, latest = distinct_names(header), F.lit(None).cast("timestamp_ntz")
     if _DATE_COLUMN in header:
         place = header.index(_DATE_COLUMN)
         typed[place], latest = parse_iso_timestamp(F.get("cells", place), seconds_optional=True), named(names[place])

@@ -22,7 +22,7 @@ MULTI_LINE_SETTING = "spark.txnscore.csv.multiLine"
 MULTI_LINE_MARKER = "_MULTI_LINE"
 
 # A code point that Unicode reserves as a non-character. As a separator, it makes each line one field.
-_NO_SEPARATOR = "￿"
+_NO_SEPARATOR = "\uffff"
 _MAX_FIELD_CHARACTERS = 64 << 20
 _RECORDS_PER_BATCH = 4096
 
@@ -42,7 +42,8 @@ def read_csv_text(spark: SparkSession, path: str, convert: Callable[[Column], Co
     except (csv.Error, StopIteration) as error:
         raise ValueError(f"{path} has no readable header") from error
 
-    if spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true" or filesystem.find(spark, f"{path}/{MULTI_LINE_MARKER}"):
+    asked_for = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+    if asked_for or filesystem.find(spark, f"{path}/{MULTI_LINE_MARKER}"):
         records = _records_across_lines(spark, path, header)
     else:
         records = _records_by_line(lines.toDF("line"), len(header))
@@ -56,8 +57,8 @@ def _records_by_line(lines: DataFrame, width: int) -> DataFrame:
     hint = f"broken quoting (set {MULTI_LINE_SETTING} if fields hold line breaks)"
     fault = F.when(F.isnull("fields"), hint).otherwise("more fields than the header")
     complaint = F.format_string("%s has a line with %s: %s", F.input_file_name(), fault, F.left("line", F.lit(200)))
-    checked = F.when(F.array_size("fields") <= width, F.transform("fields", unquote)).otherwise(F.raise_error(complaint))
-    return split.select(checked.alias("fields"))
+    well_formed = F.when(F.array_size("fields") <= width, F.transform("fields", unquote))
+    return split.select(well_formed.otherwise(F.raise_error(complaint)).alias("fields"))
 
 
 def _records_across_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
@@ -83,7 +84,7 @@ def _records_across_lines(spark: SparkSession, path: str, header: list[str]) ->
             for records in batched(records_of(name, own), _RECORDS_PER_BATCH):
                 yield pa.record_batch({"fields": pa.array(records, pa.list_(pa.string()))})
 
-    place = F.monotonically_increasing_id().alias("place")
-    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", place, "value")
-    in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "file_block_start", "place")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", place, "value")
+    in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "place")
     return in_order.select("file_path", "value").mapInArrow(parse, "fields array<string>")

@@ -39,13 +39,15 @@ def importance_by_shuffling(
     inputs = list(dict.fromkeys(sources))
 
     source = constant([inputs.index(name) for name in sources], "array<int>")
-    mixed = F.transform("features", lambda own, at: F.when(source[at] == F.col("input"), F.col("donor")[at]).otherwise(own))
+    donor, shuffles = F.col("donor"), F.col("input")
+    mixed = F.transform("features", lambda own, at: F.when(source[at] == shuffles, donor[at]).otherwise(own))
     trials = F.sequence(F.when(F.col("repeat") == 1, _UNSHUFFLED).otherwise(0), F.lit(len(inputs) - 1))
     paired = _with_donors(stored.rows, repeats, seed).withColumn("input", F.explode(trials))
     shuffled = stored.with_rows(paired.select("input", "repeat", LABEL, evaluated_once(mixed).alias("features")))
     scores = shuffled.scored_by([F.array(model.classifier.probability()) for model in models], keep=["input", "repeat"])
 
-    areas = evaluate(scores, ["model_no", "input", "repeat"]).groupBy("model_no", "input").agg(F.avg("roc_auc").alias("auc"))
+    results = evaluate(scores, ["model_no", "input", "repeat"])
+    areas = results.groupBy("model_no", "input").agg(F.avg("roc_auc").alias("auc"))
     baseline = F.max(F.when(F.col("input") == _UNSHUFFLED, F.col("auc"))).over(Window.partitionBy("model_no"))
     return areas.withColumn("baseline_auc", baseline).where(F.col("input") != _UNSHUFFLED).select(
         F.get(constant([model.version for model in models], "array<bigint>"), "model_no").alias("model_version"),

@@ -40,8 +40,9 @@ def population_stability(history: DataFrame, deliveries: DataFrame, model: Saved
     band = band_of(RankIndex(baseline).band_edges(bands), F.col("series"), F.col("value")).alias("band")
     expected = materialize(baseline.groupBy("series", band).agg((F.count("*") / history_rows).alias("history_share")))
 
-    scored = score_transactions(deliveries, model, within=["batch_id"]).select("batch_id", F.col("probability").alias("value"))
-    arrived = lookup_join(scored, sizes, ["batch_id"], rows_per_key="rows").groupBy("batch_id", band).count()
+    scored = score_transactions(deliveries, model, within=["batch_id"]).withColumn("value", F.col("probability"))
+    sized = lookup_join(scored.select("batch_id", "value"), sizes, ["batch_id"], rows_per_key="rows")
+    arrived = sized.groupBy("batch_id", band).count()
     row_count = F.coalesce("count", F.lit(0))
     shares = sizes.join(expected, "series").join(arrived, ["batch_id", "band"], "left").select(
         "batch_id", "band", row_count.alias("row_count"), (row_count / F.col("rows")).alias("share"), "history_share"
