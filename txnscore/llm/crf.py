@@ -35,12 +35,16 @@ def forward_backward(scores: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
     peaks = scores.max(axis=1)
     emitted = np.exp(scores - peaks[:, None]).take(laid_out, axis=0)
     moves, across = np.exp(transitions).astype(scores.dtype), np.ones((scores.shape[1], 1), scores.dtype)
-    edges = steps.tolist()
-    links = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+    edges = memoryview(steps)
+
+    def link(step: int) -> tuple[slice, slice]:
+        """The positions of a step, after those of the same chains one step earlier."""
+        earlier, start, stop = edges[step - 1 : step + 2]
+        return slice(earlier, earlier + stop - start), slice(start, stop)
 
     scales = emitted @ across
     forward = emitted / scales
-    for before, now in links:
+    for before, now in map(link, range(1, len(edges) - 1)):
         weights = forward[before].dot(moves)
         weights *= emitted[now]
         scales[now] = total = weights.dot(across)
@@ -48,7 +52,7 @@ def forward_backward(scores: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
 
     emitted /= scales
     backward, flows = np.ones_like(forward), np.zeros(moves.shape)
-    for before, now in reversed(links):
+    for before, now in map(link, range(len(edges) - 2, 0, -1)):
         ahead = emitted[now] * backward[now]
         backward[before] = ahead.dot(moves.T)
         flows += forward[before].T.dot(ahead)

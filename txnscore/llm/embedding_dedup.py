@@ -49,7 +49,10 @@ def embedding_components(
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"min_cosine must be from -1 to 1, not {min_cosine}")
     require_columns(vectors, ("vec_id", "embedding"), "the vectors")
-    rows = vectors.select(F.col("vec_id").cast("bigint"), _if_usable(F.col("embedding")).alias("embedding"))
+    # Single precision is widened only inside tasks, which halves what is stored and shuffled.
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), _if_usable(embedding).alias("embedding"))
     usable = rows.where(F.isnotnull("embedding"))
     copies = usable.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = materialize_columnar(copies.withColumns({"node": F.monotonically_increasing_id(), **_digest()}))
