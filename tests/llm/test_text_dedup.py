@@ -56,6 +56,13 @@ def test_tiny_vocabularies_repeat_in_every_possible_way(spark, window, vocabular
     assert_removes_like_brute_force(spark, rows + ODD_ROWS, window, shard_words=150)
 
 
+def test_a_shard_with_idle_lanes_and_texts_that_are_not_utf8(spark):
+    # The bytes are made up: the words 0xff and 0xfe, in turns.
+    docs = spark.range(2).selectExpr("id AS doc_id", "string(unhex(repeat('ff20fe20', 20))) AS text")
+    cut = remove_repeated_passages(docs, window=3, shard_words=1)
+    assert_same_rows(cut.selectExpr("doc_id", "n_removed", "octet_length(text)"), [(0, 0, 79), (1, 40, 0)])
+
+
 def test_removed_spans_are_reported_and_case_matters(spark):
     cut = by_key(
         remove_repeated_passages(corpus(spark, [(1, "a b c d"), (2, "x a b y c d"), (3, "A b C d")]), 2), "doc_id"

@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from txnscore.functions.columns import evaluated_once
 from txnscore.llm.arrays import (
@@ -48,6 +49,7 @@ _EXCERPT_WINDOWS = 1024
 # A lane streams this many times as many words as its automaton holds.
 _VISITORS_PER_LANE = 4
 _SPANS = "array<struct<first: int, stop: int>>"
+_OCCURRENCES = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "first": pa.int32(), "stop": pa.int32()})
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int = 250_000) -> DataFrame:
@@ -118,9 +120,8 @@ def _recurring_passages(excerpts: DataFrame, window: int) -> DataFrame:
     details = F.struct("head", "hash", "owner", "size")
     by_excerpt = chains.groupBy("excerpt").agg(F.collect_list(details).alias("chains"))
     sources = lookup_join(excerpts.select("excerpt", "words"), materialize_columnar(by_excerpt), ["excerpt"])
-    split = sources.where(F.isnotnull("chains")).withColumn("words", F.split(F.col("words").cast("string"), " "))
-    passage = F.array_join(F.slice("words", F.col("head") + 1, F.col("size").cast("int")), " ").cast("binary")
-    listed = split.select(F.col("excerpt").alias("source"), "words", F.inline("chains"))
+    listed = sources.select(F.col("excerpt").alias("source"), "words", F.inline("chains"))
+    passage = F.expr("binary(substring_index(substring_index(string(words), ' ', int(head + size)), ' ', -int(size)))")
     return materialize_columnar(listed.select("source", "hash", "owner", "size", passage.alias("passage")))
 
 
@@ -140,7 +141,7 @@ def _occurrences(excerpts: DataFrame, passages: DataFrame, window: int, shard_wo
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     copies = lookup_join(sharded, lanes, ["shard"]).select("shard", every_lane, "owner", "passage")
     together = copies.groupBy("shard", "lane").cogroup(visitors.groupBy("shard", "lane"))
-    return together.applyInArrow(_stream, "doc_id bigint, text_hash bigint, first int, stop int")
+    return together.applyInArrow(_stream, from_arrow_schema(_OCCURRENCES))
 
 
 def _phrase_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
@@ -222,7 +223,7 @@ def _matches(automaton: ahocorasick.Automaton, words: Words) -> Iterator[tuple[i
 
 
 def _stream(patterns: pa.Table, texts: pa.Table) -> pa.Table:
-    automaton, found = _compile(patterns), []
+    automaton, found = _compile(patterns), [_OCCURRENCES.empty_table()]
     for part in (texts[rows] for rows in text_slices(texts["words"])):
         # Texts are kept apart by a line feed, which no passage holds.
         words = Words.split(part["words"].combine_chunks(), b"\n ")
@@ -232,8 +233,7 @@ def _stream(patterns: pa.Table, texts: pa.Table) -> pa.Table:
         firsts, stops = merge_spans(firsts[later], stops[later], text[later])
         text = words.text_of(firsts)
         shift = part["first"].to_numpy()[text] - words.bounds[text]
-        spans = {"first": (firsts + shift).astype(np.int32), "stop": (stops + shift).astype(np.int32)}
-        found.append(pa.table({name: part[name].take(text) for name in TEXT_KEY} | spans))
+        found.append(pa.table([*part.select(TEXT_KEY).take(text), firsts + shift, stops + shift], schema=_OCCURRENCES))
     return pa.concat_tables(found)
 
 
