@@ -37,7 +37,7 @@ MAX_DISTANCE = 5
 _SHINGLE_SEED = 42
 _CODE_BITS = 31
 _COVERING_RADIUS = 1
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 20
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -180,11 +180,9 @@ def _compare(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.
         home_bounds, visitor_bounds = (bounds_of(side.value_lengths().to_numpy()) for side in batch.columns)
         tile = owners_of(home_bounds)
         firsts, counts = visitor_bounds[tile], np.diff(visitor_bounds)[tile]
-        nodes, numbers = np.unique(np.concatenate([homes, visitors]), return_inverse=True)
-        roots = np.arange(len(nodes))
         for part in slices_within(counts, _PAIRS_AT_ONCE):
-            left, right = np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(firsts[part], counts[part])
-            close = np.bitwise_count((homes[left] ^ visitors[right]).view(np.uint64)) <= max_distance
-            roots = unite(roots, numbers[left[close]], numbers[len(homes) + right[close]])
-        linked = np.flatnonzero(roots != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})
+            left, right = np.repeat(homes[part], counts[part]), visitors[ranges(firsts[part], counts[part])]
+            close = (left < right) & (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance)
+            nodes, ends = np.unique(np.concatenate([left[close], right[close]]), return_inverse=True)
+            smallest = nodes[unite(np.arange(len(nodes)), *np.split(ends, 2))]
+            yield pa.record_batch({"node": nodes[smallest < nodes], "other": smallest[smallest < nodes]})
