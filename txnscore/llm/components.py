@@ -1,7 +1,7 @@
 """Connected components of a graph of links, within a task and across the cluster.
 
 Both hook every node to its smallest neighbour, jump pointers until each points at a root, and repeat
-on the links between different roots. The number of rounds is logarithmic in the size of a component.
+on the links between different roots. The number of passes is logarithmic in the size of a component.
 """
 
 from __future__ import annotations

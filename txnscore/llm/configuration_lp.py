@@ -34,20 +34,20 @@ _ENTRY_SHARE = 0.01
 _EXIT_SHARE = 1e-4
 
 
-def plan_bins(demand: np.ndarray, rounds: int = 20) -> dict[Configuration, int]:
+def plan_bins(demand: np.ndarray, pricings: int = 20) -> dict[Configuration, int]:
     """How many bins of each configuration hold exactly ``demand[length]`` items of every length.
 
     The capacity is ``len(demand) - 1``. Of rounding down and rounding to the nearest, the better is taken.
     """
-    usage = solve_fractionally(demand, rounds)
+    usage = solve_fractionally(demand, pricings)
     return min((_rounded(usage, demand, rule) for rule in (round, math.floor)), key=lambda plan: sum(plan.values()))
 
 
-def solve_fractionally(demand: np.ndarray, rounds: int) -> dict[Configuration, float]:
+def solve_fractionally(demand: np.ndarray, pricings: int) -> dict[Configuration, float]:
     """A near-optimal fractional cover, starting from the best-fit packing and prices in proportion to length."""
     prices, wanted = np.linspace(0, 1, len(demand)) * (demand > 0), np.flatnonzero(demand)
     pool: dict[Configuration, float] = dict(best_fit(demand, {}))
-    for _ in range(rounds if pool else 0):
+    for _ in range(pricings if pool else 0):
         for configuration in most_valuable(prices):
             possible = min(demand[length] / count for length, count in configuration)
             pool.setdefault(configuration, _ENTRY_SHARE * possible)

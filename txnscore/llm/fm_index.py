@@ -10,7 +10,7 @@ from txnscore.llm.arrays import bounds_of, ranges, run_bounds, sort_with_order
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must be the only 0.
 
-    Each round doubles the length of the prefixes that are in order, and sorts only the suffixes still tied.
+    Each pass doubles the length of the prefixes that are in order, and sorts only the suffixes still tied.
     """
     count = len(symbols)
     suffixes, ranks = np.arange(count), np.empty(count, np.int64)

@@ -35,8 +35,8 @@ class Grammar:
     def compress(cls, ids: np.ndarray) -> Grammar:
         """Replace frequent pairs of neighbours by new symbols, again and again, until no rule pays.
 
-        One round replaces every occurrence that no more frequent pair overlaps. A pair that is rare can never
-        become part of a frequent one, so its places drop out and the rounds get ever cheaper.
+        One pass replaces every occurrence that no more frequent pair overlaps. A pair that is rare can never
+        become part of a frequent one, so its places drop out and the passes get ever cheaper.
         """
         present = np.bincount(ids) > 0
         alphabet, symbols = np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
@@ -95,7 +95,7 @@ def _frequent_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = run_bounds(keys)
     counts = np.diff(runs)
     frequent = np.flatnonzero(counts >= _MIN_USES)
-    # Ties are broken by a hash: in any regular order, a repeated passage would shrink by one pair a round.
+    # Ties are broken by a hash: in any regular order, a repeated passage would shrink by one pair a pass.
     frequent = frequent[np.lexsort((keys[runs[frequent]] * 0x2545F4914F6CDD1D, counts[frequent]))]
     rank_of_run = np.full(len(counts), -1, np.int32)
     rank_of_run[frequent] = np.arange(len(frequent))
