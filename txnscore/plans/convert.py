@@ -1,7 +1,7 @@
 """Converts CSV files of any layout to typed Parquet tables, each file whole or not at all.
 
 The lines of all files are checked, typed and written together, so one huge file is spread over many tasks. Only
-the distinct layouts, that is lists of column names and types, reach the driver: each needs a write of its own.
+the distinct layouts, that is lists of column names and types, are collected: each needs a write of its own.
 """
 
 from __future__ import annotations
