@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,20 +23,23 @@ _EXTENT = "_extent"
 _SOURCE = "_source"
 # Slices reach their tasks by hash, and several to a task even out the collisions.
 _SLICES_PER_PARTITION = 8
+_MAX_SLICES = 1 << 17
+_SAMPLES_PER_SLICE = 20
 
 
 def ordered_slices(table: DataFrame, value: Column) -> DataFrame:
     """Materialize a table and add a slice number that never falls as a numeric value rises.
 
-    Equal values share a slice. The cuts are approximate quantiles, written into the plan as constants,
+    Equal values share a slice. The cuts come from a small sample and are written into the plan as constants,
     so a window over the slices needs no shuffle but its own.
     """
     stored = materialize(table)
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    depth = (_SLICES_PER_PARTITION * partitions - 1).bit_length()
-    shares = constant([number / 2**depth for number in range(1, 2**depth)], "array<double>")
-    (cuts,) = stored.agg(F.percentile_approx(value.cast("double"), shares, 8 * 2**depth)).first()
-    listed = constant(cuts or [], "array<double>")
+    depth = (min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES) - 1).bit_length()
+    share = min(1.0, _SAMPLES_PER_SLICE * 2**depth / max(stored.count(), 1))
+    sample = np.sort(stored.select(value.cast("double")).sample(share, seed=0).toArrow()[0].to_numpy())
+    stride = len(sample) // 2**depth + 1
+    listed = constant(sample[stride::stride].tolist(), "array<double>")
     sliced = stored.withColumn(SLICE, F.lit(0))
     for step in (2**level for level in reversed(range(depth))):
         beyond = value.cast("double") > F.get(listed, F.col(SLICE) + (step - 1))
