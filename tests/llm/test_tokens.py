@@ -81,7 +81,7 @@ def test_a_store_returns_every_row_in_id_order_and_any_range_by_itself(spark, tm
     rng, tokenizer = random.Random(6), Tokenizer.from_file(tokenizer_file(STORAGE_TOKENIZER))
     rows = [(2 * number, " ".join(random_words(rng, rng.randrange(200), 20))) for number in range(80)]
     rows += [(41, " ".join(random_words(rng, 60_000))), *ODD_ROWS]
-    write_tokens(corpus(spark, rows), str(tmp_path), tokenizer_file(STORAGE_TOKENIZER), shard_bytes=3000)
+    write_tokens(corpus(spark, rows), str(tmp_path), tokenizer_file(STORAGE_TOKENIZER), shard_tokens=1500)
 
     stored = sorted(rows_of(read_tokens(spark, str(tmp_path))), key=lambda row: row[1])
     found = [(doc_id, np.frombuffer(ids, TOKEN).tolist()) for doc_id, _, _, ids in stored]

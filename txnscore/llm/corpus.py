@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -19,7 +19,8 @@ from txnscore.schemas import require_columns
 TEXT_KEY = ("doc_id", "text_hash")
 TEXT = "row.text"
 
-SLICE_BYTES = 4 << 20
+# A kernel needs a few dozen times the bytes of the texts that it works on.
+SLICE_BYTES = 2 << 20
 
 
 def enclosed(docs: DataFrame) -> DataFrame:
@@ -38,9 +39,11 @@ def released(table: DataFrame, *results: Column | str) -> DataFrame:
     return table.select(*(F.col("row")[name].alias(name) for name in carried), *results)
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of at most ``slice_bytes``, which bounds the memory needed to work on them."""
-    return list(slices_within(pc.binary_length(texts).fill_null(0).to_numpy() + 1, slice_bytes))
+    yield from slices_within(pc.binary_length(texts).fill_null(0).to_numpy() + 1, slice_bytes)
+    # A worker outlives its task, and numpy cannot use what Arrow's allocator keeps for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(kernel: Callable[..., pa.Array], ddl: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:

@@ -83,7 +83,7 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     """
     kernel = partial(_identify, tagger=share(docs.sparkSession, tagger))
     # Inference holds a number per word and language, so many languages get shorter slices.
-    identify = text_function(kernel, _RESULT, 16 * SLICE_BYTES // max(len(tagger.languages), 8))
+    identify = text_function(kernel, _RESULT, 8 * SLICE_BYTES // max(len(tagger.languages), 8))
     found = enclosed(docs).withColumn("found", evaluated_once(identify(F.make_valid_utf8(TEXT))))
     return released(found, "found.*")
 

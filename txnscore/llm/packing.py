@@ -1,7 +1,7 @@
 """Packs documents into training sequences of fixed capacity, cutting only those that are longer.
 
 Pieces of one length are interchangeable, so the plan is made from the length histogram alone, and only that
-reaches the driver. The plan is a short table of slots. Pieces are numbered within their length, in slices so
+is collected. The plan is a short table of slots. Pieces are numbered within their length, in slices so
 that a very common length is no burden, and each looks up the slot for its number. Their token ids stay out
 of all this, and are joined to their seats at the end.
 """
@@ -9,7 +9,7 @@ of all this, and are joined to their seats at the end.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -18,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.llm.arrays import binary_array
+from txnscore.llm.arrays import binary_array, ranges
 from txnscore.llm.configuration_lp import Configuration, plan_bins
-from txnscore.llm.corpus import SLICE_BYTES, TEXT, enclosed, released, share, text_function
+from txnscore.llm.corpus import TEXT, enclosed, released, share
 from txnscore.llm.tokens import TOKEN, Encoder
 from txnscore.operators.joins import lookup_join
 from txnscore.operators.ranking import number_rows
@@ -37,17 +37,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     little-endian unsigned 32-bit integers. Only a last piece is shorter. A null or empty text is one piece with
     the end id. Every row is cut, repeats and null ids too. Other columns are left out.
     """
-    encode = partial(_token_ids, encoder=share(docs.sparkSession, Encoder(tokenizer, end_id)))
-    ids = text_function(encode, "binary", 2 * SLICE_BYTES)(F.make_valid_utf8(TEXT))
-    total = (F.octet_length("ids") / TOKEN.itemsize).cast("int")
-    starts = F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(capacity))).alias("piece", "start")
-    return enclosed(docs).select("doc_id", ids.alias("ids")).select("*", starts).select(
-        "doc_id",
-        "piece",
-        F.col("start").cast("bigint"),
-        F.least(total - F.col("start"), F.lit(capacity)).cast("bigint").alias("length"),
-        F.substring("ids", F.col("start") * TOKEN.itemsize + 1, capacity * TOKEN.itemsize).alias("ids"),
-    )
+    if capacity < 1:
+        raise ValueError("a sequence must hold at least one token")
+    texts = enclosed(docs).select("doc_id", F.make_valid_utf8(TEXT).alias("text"))
+    cut = partial(_cut, encoder=share(docs.sparkSession, Encoder(tokenizer, end_id)), capacity=capacity)
+    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -101,6 +95,17 @@ def _slots_by_length(plan: Mapping[Configuration, int]) -> dict[int, list[tuple]
     return slots
 
 
-def _token_ids(texts: pa.Array, encoder: Broadcast) -> pa.Array:
-    ids, bounds = encoder.value.encode(texts)
-    return binary_array(ids, bounds * TOKEN.itemsize)
+def _cut(batches: Iterator[pa.RecordBatch], encoder: Broadcast, capacity: int) -> Iterator[pa.RecordBatch]:
+    for docs, ids, bounds in encoder.value.encode_batches(batches):
+        counts = -(-np.diff(bounds) // capacity)
+        doc, piece = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts)
+        cuts = np.append(bounds[doc] + piece * capacity, len(ids))
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"].take(doc),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": np.diff(cuts),
+                "ids": binary_array(ids, cuts * TOKEN.itemsize).cast(pa.binary()),
+            }
+        )

@@ -7,9 +7,11 @@ little-endian unsigned integers of that width. ``index`` holds the number of tok
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import fields
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm.arrays import binary_array, bounds_of
-from txnscore.llm.corpus import TEXT, TEXT_KEY, enclosed, share, text_slices
+from txnscore.llm.arrays import binary_array, bounds_of, run_bounds
+from txnscore.llm.corpus import TEXT, TEXT_KEY, enclosed, share
 from txnscore.llm.grammar import Grammar
 from txnscore.llm.tokens import TOKEN, Encoder
 from txnscore.operators.joins import lookup_join
@@ -39,19 +41,20 @@ _PARQUET_OPTIONS = {
 }
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, shard_bytes: int = 1 << 20) -> str:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, shard_tokens: int = 1 << 19) -> str:
     """Encode every text with a ``tokenizers`` file, append ``end_id``, and store the ids in ``doc_id`` order.
 
-    A shard holds up to ``shard_bytes`` of text, or one longer document. A null or empty text is just the end id.
-    Every row is stored, repeats too; null ids come first, and texts under one id lie in the order of their hashes.
-    Other columns are not stored. A rerun replaces the store in one step. Returns the folder that holds it.
+    A shard ends with the document that takes it to ``shard_tokens`` at the latest.
+    A null or empty text is just the end id. Every row is stored, repeats too; null ids come first, and texts under
+    one id lie in the order of their hashes. Other columns are not stored. A rerun replaces the store in one step.
+    Returns the folder that holds it.
     """
     spark = docs.sparkSession
     # Ordering by the input partition last lets a huge run of equal rows span several tasks.
     source = F.spark_partition_id().alias("source")
     rows = enclosed(docs).select(*TEXT_KEY, source, F.make_valid_utf8(TEXT).alias("text"))
     ordered = rows.repartitionByRange(*TEXT_KEY, "source").sortWithinPartitions(*TEXT_KEY).select("doc_id", "text")
-    compress = partial(_compress, encoder=share(spark, Encoder(tokenizer, end_id)), shard_bytes=shard_bytes)
+    compress = partial(_compress, encoder=share(spark, Encoder(tokenizer, end_id)), shard_tokens=shard_tokens)
     extent = {"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")}
     shards = ordered.mapInArrow(compress, _CONTENTS).withColumns({"shard": F.monotonically_increasing_id(), **extent})
 
@@ -79,20 +82,19 @@ def read_tokens(spark: SparkSession, path: str, id_range: tuple[int, int] | None
     return placed.mapInArrow(partial(_expand, id_range=id_range), columns)
 
 
-def _compress(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # Several shards are encoded at once, because they share most of their words.
-        for docs in (batch[part] for part in text_slices(batch["text"], 8 * shard_bytes)):
-            ids, bounds = encoder.value.encode(docs["text"])
-            for shard in text_slices(docs["text"], shard_bytes):
-                own = bounds[shard.start : shard.stop + 1]
-                grammar = Grammar.compress(ids[own[0] : own[-1]])
-                header = {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(own) - 1], docs["doc_id"][shard]),
-                    "doc_lengths": [_packed(np.diff(own))],
-                    "n_tokens": [own[-1] - own[0]],
-                }
-                yield pa.record_batch(header | {part: [_packed(getattr(grammar, part))] for part in _PARTS})
+def _compress(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_tokens: int) -> Iterator[pa.RecordBatch]:
+    for docs, ids, bounds in encoder.value.encode_batches(batches):
+        # Even shares avoid a small last shard, which would compress poorly.
+        share_of_ids = len(ids) / math.ceil(len(ids) / shard_tokens)
+        for first, stop in pairwise(run_bounds(bounds[:-1] // share_of_ids).tolist()):
+            own = bounds[first : stop + 1]
+            grammar = Grammar.compress(ids[own[0] : own[-1]])
+            header = {
+                "doc_ids": pa.ListArray.from_arrays([0, stop - first], docs["doc_id"][first:stop]),
+                "doc_lengths": [_packed(np.diff(own))],
+                "n_tokens": [own[-1] - own[0]],
+            }
+            yield pa.record_batch(header | {part: [_packed(getattr(grammar, part))] for part in _PARTS})
 
 
 def _expand(batches: Iterator[pa.RecordBatch], id_range: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:

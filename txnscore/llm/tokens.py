@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -26,6 +27,8 @@ TOKEN = np.dtype("<u4")
 
 _END_OF_TEXT = b"\xff"  # occurs in no UTF-8 text
 _MEMO_BYTES = 48 << 20
+_MEMO_CHUNKS = 1000
+_BYTES_PER_LOOKUP = 4 << 20
 _BYTES_PER_CALL = 32 << 10
 
 # Steps of a tokenizer under which no token reaches across a cut, by the settings that matter.
@@ -68,8 +71,8 @@ class Encoder:
     def __init__(self, path: str, end_id: int = 0):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._cuts_words = _cuts_between_words(json.loads(self._definition))
-        self._pieces = pa.array([_END_OF_TEXT], pa.large_binary())
-        self._ids = pa.array([np.array([end_id], TOKEN).tobytes()], pa.large_binary())
+        self._pieces = pa.chunked_array([[_END_OF_TEXT]], pa.large_binary())
+        self._ids = pa.chunked_array([[np.array([end_id], TOKEN).tobytes()]], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, and each text's bounds among them. Null is empty."""
@@ -79,6 +82,12 @@ class Encoder:
         ids, bounds = binary_parts(self._ids_of(pieces.dictionary).take(pieces.indices))
         return np.frombuffer(ids, TOKEN), bounds[np.searchsorted(cuts, text_starts)] // TOKEN.itemsize
 
+    def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Runs of rows of bounded size, each followed by what :meth:`encode` gives for its ``text``."""
+        for batch in batches:
+            for part in text_slices(batch["text"], _BYTES_PER_LOOKUP):
+                yield batch[part], *self.encode(batch["text"][part])
+
     def _cuts(self, data: bytes, text_starts: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, np.uint8)
         if self._cuts_words:
@@ -89,20 +98,24 @@ class Encoder:
         return np.flatnonzero(cut > 0)
 
     def _ids_of(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        """Look pieces up, and encode the new ones. A full memo forgets its later half, the rarer words."""
-        wanted_at = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
+        """Look pieces up in the memo, and encode the new ones."""
+        wanted_at = pc.index_in(self._pieces, value_set=distinct)
         places = np.full(len(distinct), -1)
-        places[wanted_at[known]] = known
+        known = self._ids.filter(wanted_at.is_valid())
+        places[wanted_at.drop_null().to_numpy()] = np.arange(len(known))
         new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        places[places < 0] = len(known) + np.arange(len(new))
         encoded = [self._tokenize(new[part]) for part in text_slices(new, _BYTES_PER_CALL)]
-        pieces, ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
-        kept = len(pieces)
-        while kept > 1 and pieces[:kept].nbytes + ids[:kept].nbytes > _MEMO_BYTES:
-            kept //= 2
-        self._pieces, self._ids = pieces[:kept], ids[:kept]
-        return ids.take(places)
+        if encoded:
+            self._remember(new, pa.concat_arrays(encoded))
+        return pa.concat_arrays([*known.chunks, *encoded]).take(places)
+
+    def _remember(self, pieces: pa.LargeBinaryArray, ids: pa.LargeBinaryArray) -> None:
+        """Add to the memo without copying it. A full one forgets its later half, which holds the rarer words."""
+        pieces, ids = [*self._pieces.chunks, pieces], [*self._ids.chunks, ids]
+        if len(ids) > _MEMO_CHUNKS or sum(chunk.nbytes for chunk in pieces + ids) > _MEMO_BYTES:
+            pieces, ids = pieces[: len(ids) // 2], ids[: len(ids) // 2]
+        self._pieces, self._ids = pa.chunked_array(pieces), pa.chunked_array(ids)
 
     def _tokenize(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
