@@ -2,7 +2,8 @@
 
 A store is two Parquet folders. ``shards`` has one row per run of whole documents: their ids and lengths, and
 the parts of their Re-Pair :class:`Grammar`. Each part is binary: one byte that gives a width, followed by
-little-endian unsigned integers of that width. ``index`` holds the number of token ids before each shard.
+little-endian unsigned integers of that width. The shards that one task wrote are a volume. A shard knows its
+``offset`` in its volume, and the small table ``index`` holds the number of token ids before each volume.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from txnscore.operators.ranking import running_totals
 from txnscore.sources.commits import publish, published
 
 _PARTS = tuple(field.name for field in fields(Grammar))
-_CONTENTS = "doc_ids array<bigint>, doc_lengths binary, n_tokens bigint, " + ", ".join(f"{p} binary" for p in _PARTS)
-_SHARDS = f"{_CONTENTS}, shard bigint, first_id bigint, last_id bigint"
-_INDEX = "shard bigint, start bigint"
+_HEADER = "doc_ids array<bigint>, doc_lengths binary, offset bigint, n_tokens bigint"
+_CONTENTS = ", ".join([_HEADER, *(f"{part} binary" for part in _PARTS)])
+_SHARDS = f"{_CONTENTS}, volume bigint, first_id bigint, last_id bigint"
+_INDEX = "volume bigint, start bigint"
 
 # Shards are large rows. Parquet must look at its buffer after each, or a row group would hold hundreds.
 _PARQUET_OPTIONS = {
@@ -44,7 +46,8 @@ _PARQUET_OPTIONS = {
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, shard_tokens: int = 1 << 19) -> str:
     """Encode every text with a ``tokenizers`` file, append ``end_id``, and store the ids in ``doc_id`` order.
 
-    A shard ends with the document that takes it to ``shard_tokens`` at the latest.
+    Shards hold whole documents, and no more than ``shard_tokens`` ids before their last one.
+
     A null or empty text is just the end id. Every row is stored, repeats too; null ids come first, and texts under
     one id lie in the order of their hashes. Other columns are not stored. A rerun replaces the store in one step.
     Returns the folder that holds it.
@@ -56,13 +59,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, sh
     ordered = rows.repartitionByRange(*TEXT_KEY, "source").sortWithinPartitions(*TEXT_KEY).select("doc_id", "text")
     compress = partial(_compress, encoder=share(spark, Encoder(tokenizer, end_id)), shard_tokens=shard_tokens)
     extent = {"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")}
-    shards = ordered.mapInArrow(compress, _CONTENTS).withColumns({"shard": F.monotonically_increasing_id(), **extent})
+    shards = ordered.mapInArrow(compress, _CONTENTS).withColumns({"volume": F.spark_partition_id(), **extent})
 
     def write(folder: str) -> None:
         shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
-        sizes = spark.read.schema(_SHARDS).parquet(f"{folder}/shards").select("shard", "n_tokens")
-        ends = running_totals(sizes, [], F.col("shard"), {"end": "n_tokens"})
-        ends.select("shard", (F.col("end") - F.col("n_tokens")).alias("start")).write.parquet(f"{folder}/index")
+        written = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+        sizes = written.groupBy("volume").agg(F.sum("n_tokens").alias("n_tokens"))
+        ends = running_totals(sizes, [], F.col("volume"), {"end": "n_tokens"})
+        ends.select("volume", (F.col("end") - F.col("n_tokens")).alias("start")).write.parquet(f"{folder}/index")
 
     return publish(spark, path, write)
 
@@ -77,12 +81,13 @@ def read_tokens(spark: SparkSession, path: str, id_range: tuple[int, int] | None
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
     if id_range is not None:
         shards = shards.where((F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1]))
-    placed = lookup_join(shards, spark.read.schema(_INDEX).parquet(f"{folder}/index"), ["shard"])
+    placed = lookup_join(shards, spark.read.schema(_INDEX).parquet(f"{folder}/index"), ["volume"])
     columns = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     return placed.mapInArrow(partial(_expand, id_range=id_range), columns)
 
 
 def _compress(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_tokens: int) -> Iterator[pa.RecordBatch]:
+    offset = 0
     for docs, ids, bounds in encoder.value.encode_batches(batches):
         # Even shares avoid a small last shard, which would compress poorly.
         share_of_ids = len(ids) / math.ceil(len(ids) / shard_tokens)
@@ -92,8 +97,10 @@ def _compress(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_token
             header = {
                 "doc_ids": pa.ListArray.from_arrays([0, stop - first], docs["doc_id"][first:stop]),
                 "doc_lengths": [_packed(np.diff(own))],
+                "offset": [offset],
                 "n_tokens": [own[-1] - own[0]],
             }
+            offset += own[-1] - own[0]
             yield pa.record_batch(header | {part: [_packed(getattr(grammar, part))] for part in _PARTS})
 
 
@@ -112,7 +119,7 @@ def _expand(batches: Iterator[pa.RecordBatch], id_range: tuple[int, int] | None)
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,
-                    "start": batch["start"][at].as_py() + bounds[:-1],
+                    "start": batch["start"][at].as_py() + batch["offset"][at].as_py() + bounds[:-1],
                     "n_tokens": np.diff(bounds),
                     "ids": binary_array(ids, (bounds - bounds[0]) * TOKEN.itemsize).cast(pa.binary()),
                 }
