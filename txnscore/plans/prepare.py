@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.operators.kmeans import KMeansSettings
 from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.training_table import build_training_table
-from txnscore.runtime import materialize
+from txnscore.runtime import concurrently, materialize
 from txnscore.schemas import DEFAULT_SEED, HISTORY, LABEL
 from txnscore.sources import filesystem
 from txnscore.sources.commits import publish, published
@@ -31,8 +33,8 @@ def prepare(
     rows = materialize(encoded)
 
     def write(folder: str) -> None:
-        write_csv(rows.select(*preprocessor.as_columns(), LABEL), f"{folder}/{TRAINING_TABLE}")
-        preprocessor.save(spark, f"{folder}/{PREPROCESSOR}")
+        table = partial(write_csv, rows.select(*preprocessor.as_columns(), LABEL), f"{folder}/{TRAINING_TABLE}")
+        concurrently(spark, [partial(preprocessor.save, spark, f"{folder}/{PREPROCESSOR}"), table])
 
     publish(spark, output_path, write)
     return rows
