@@ -20,7 +20,7 @@ from txnscore.llm.substring_dedup import remove_repeated_passages
 from txnscore.llm.token_store import read_tokens, write_tokens
 from txnscore.llm.tokens import tokenizer_file
 from txnscore.operators.joins import lookup_join
-from txnscore.runtime import materialize, scratch_path
+from txnscore.runtime import materialize, scratch_path, spread
 from txnscore.sources.tables import load_table
 
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
@@ -29,6 +29,11 @@ SEQUENCE_TOKENS = 2048
 CLEAN_GRADE = 2
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for costly work per text. A table too small to occupy the cores is dealt out among them."""
+    return spread(load_table(spark, data_dir, "documents"))
+
+
 def held_out() -> Column:
     """A fifth of the documents, chosen by id, that classifiers do not learn from. A null id is not among them."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0))
@@ -36,7 +41,7 @@ def held_out() -> Column:
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and its component under links of at most 3 bits."""
-    components = simhash_components(load_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    components = simhash_components(spread_documents(spark, data_dir), shingle_words=3, max_distance=3)
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -72,21 +77,21 @@ def compressed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among as few sequences of 2,048 tokens as can be found."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a tagger that has not seen the held-out ones, and its number of stretches."""
-    docs = load_table(spark, data_dir, "documents")
-    tagged = identify_languages(docs, fit_language_tagger(docs.where(~held_out())))
+    tagger = fit_language_tagger(load_table(spark, data_dir, "documents").where(~held_out()))
+    tagged = identify_languages(spread_documents(spark, data_dir), tagger)
     return tagged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps after losing the runs of 50 words that a smaller id also holds."""
-    cut = remove_repeated_passages(load_table(spark, data_dir, "documents"), window=50)
+    cut = remove_repeated_passages(spread_documents(spark, data_dir), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -137,7 +142,7 @@ FROM lines LEFT JOIN frequent USING (key) GROUP BY doc_id
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that repeat 10 consecutive words of a benchmark item, and those items."""
-    docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = spread_documents(spark, data_dir), load_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark, window=10).select(
         "doc_id",
         "n_words",
