@@ -19,7 +19,7 @@ from txnscore.llm.decontamination import find_contamination
 from txnscore.llm.language_id import UNDETERMINED, fit_language_tagger, identify_languages
 from txnscore.llm.line_dedup import drop_frequent_lines
 from txnscore.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from txnscore.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, held_out
+from txnscore.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, held_out, spread_documents
 from txnscore.llm.simhash import drop_near_duplicates
 from txnscore.llm.tokens import tokenizer_file
 from txnscore.runtime import materialize_columnar
@@ -73,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = load_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_columnar(stage(spark, docs, sf_dir))
     return docs
