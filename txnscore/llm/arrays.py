@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,12 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def slices_within(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices that weigh at most ``limit`` each. A heavier element is a slice by itself."""
-    bounds, start = bounds_of(weights), 0
-    while start < len(weights):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
+def even_slices(weights: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive slices of similar weight. None weighs more than ``limit`` without its last element."""
+    bounds = bounds_of(weights)
+    total = max(int(bounds[-1]), 1)
+    share = math.ceil(total / math.ceil(total / limit))
+    return [slice(start, stop) for start, stop in pairwise(run_bounds(bounds[:-1] // share).tolist())]
 
 
 def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm.arrays import slices_within
+from txnscore.llm.arrays import even_slices
 from txnscore.schemas import require_columns
 
 # What a finding about a text is joined back on. The hash tells apart texts that share an id or have none.
@@ -21,10 +21,17 @@ TEXT = "row.text"
 
 # A kernel needs a few dozen times the bytes of the texts that it works on.
 SLICE_BYTES = 2 << 20
+# A batch on its way to Python is held several times over outside the heap, and Spark's default suits short rows.
+BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def enclosed(docs: DataFrame) -> DataFrame:
-    """The ``TEXT_KEY`` of each row, with all its columns in the struct ``row``, safe from name clashes."""
+    """The ``TEXT_KEY`` of each row, with all its columns in the struct ``row``, safe from name clashes.
+
+    Every operator begins here, so this also gives ``BATCH_SETTING`` a value fit for texts unless the session has one.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, _BATCH_BYTES)
     require_columns(docs, ("doc_id", "text"), "the corpus")
     typed = docs.withColumn("text", F.col("text").cast("string"))
     return typed.select(
@@ -40,10 +47,11 @@ def released(table: DataFrame, *results: Column | str) -> DataFrame:
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of at most ``slice_bytes``, which bounds the memory needed to work on them."""
-    yield from slices_within(pc.binary_length(texts).fill_null(0).to_numpy() + 1, slice_bytes)
-    # A worker outlives its task, and numpy cannot use what Arrow's allocator keeps for itself.
+    """Runs of whole texts of up to about ``slice_bytes``, which bounds the memory needed to work on them."""
+    yield from even_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, slice_bytes)
+    # A worker outlives its task, and neither Arrow's allocator nor the C library's can use what the other keeps.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_function(kernel: Callable[..., pa.Array], ddl: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:

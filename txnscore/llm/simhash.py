@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import constant
-from txnscore.llm.arrays import bounds_of, owners_of, ranges, slices_within
+from txnscore.llm.arrays import bounds_of, even_slices, owners_of, ranges
 from txnscore.llm.components import component_roots, to_roots, unite
 from txnscore.llm.corpus import TEXT, TEXT_KEY, enclosed, released, text_function
 from txnscore.llm.words import WHITESPACE, Words
@@ -180,7 +180,7 @@ def _compare(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.
         home_bounds, visitor_bounds = (bounds_of(side.value_lengths().to_numpy()) for side in batch.columns)
         tile = owners_of(home_bounds)
         firsts, counts = visitor_bounds[tile], np.diff(visitor_bounds)[tile]
-        for part in slices_within(counts, _PAIRS_AT_ONCE):
+        for part in even_slices(counts, _PAIRS_AT_ONCE):
             left, right = np.repeat(homes[part], counts[part]), visitors[ranges(firsts[part], counts[part])]
             close = (left < right) & (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance)
             nodes, ends = np.unique(np.concatenate([left[close], right[close]]), return_inverse=True)

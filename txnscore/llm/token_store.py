@@ -8,11 +8,9 @@ little-endian unsigned integers of that width. The shards that one task wrote ar
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import fields
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm.arrays import binary_array, bounds_of, run_bounds
+from txnscore.llm.arrays import binary_array, bounds_of, even_slices
 from txnscore.llm.corpus import TEXT, TEXT_KEY, enclosed, share
 from txnscore.llm.grammar import Grammar
 from txnscore.llm.tokens import TOKEN, Encoder
@@ -89,13 +87,11 @@ def read_tokens(spark: SparkSession, path: str, id_range: tuple[int, int] | None
 def _compress(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     offset = 0
     for docs, ids, bounds in encoder.value.encode_batches(batches):
-        # Even shares avoid a small last shard, which would compress poorly.
-        share_of_ids = len(ids) / math.ceil(len(ids) / shard_tokens)
-        for first, stop in pairwise(run_bounds(bounds[:-1] // share_of_ids).tolist()):
-            own = bounds[first : stop + 1]
+        for shard in even_slices(np.diff(bounds), shard_tokens):
+            own = bounds[shard.start : shard.stop + 1]
             grammar = Grammar.compress(ids[own[0] : own[-1]])
             header = {
-                "doc_ids": pa.ListArray.from_arrays([0, stop - first], docs["doc_id"][first:stop]),
+                "doc_ids": pa.ListArray.from_arrays([0, len(own) - 1], docs["doc_id"][shard]),
                 "doc_lengths": [_packed(np.diff(own))],
                 "offset": [offset],
                 "n_tokens": [own[-1] - own[0]],
