@@ -49,6 +49,21 @@ def test_odd_vectors_and_ids(spark, either_plan):
     assert_same_rows(embedding_components(table_of(spark, [*enumerate(UNUSABLE), *linked, *apart])), expected)
 
 
+def test_the_threshold_is_judged_in_double_precision(spark):
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(64, 64))).Q
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (32, 1))
+    partners = cosines * axes[:32] + np.sqrt(1 - cosines**2) * axes[32:]
+    table = table_of(spark, enumerate(np.vstack([axes[:32], partners]).tolist()))
+    found = embedding_components(table, block_values=64).select("vec_id", "n_links")
+    assert_same_rows(found, [(vec_id, 1 - vec_id % 2) for vec_id in range(64)])
+
+
+@pytest.mark.parametrize(("count", "longest"), [(3, 1), (30, 5), (5000, 16)])
+def test_intervals_grow_with_the_table_up_to_what_a_task_can_hold(spark, count, longest):
+    sizes = embedding_dedup._in_intervals(spark.range(count).toDF("block")).groupBy("interval").count()
+    assert sizes.agg({"count": "max"}).first()[0] == longest
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no usable vector"])
 def test_nothing_to_compare(spark, rows):
     assert_same_rows(embedding_components(table_of(spark, rows)), [(1, 0, 1, True)] * len(rows))

@@ -4,7 +4,7 @@ Unit vectors have cosine ``c`` or more exactly if they are within ``epsilon = sq
 a projection never lengthens a distance. So vectors are projected on their leading principal axes and sorted by
 their cell in a grid of width epsilon. That sequence is joined with itself interval by interval: two intervals
 whose bounding boxes are more than epsilon apart are skipped, and others are divided further. Spark takes this
-recursion down to blocks, and the task that gets two blocks takes it down to matrix products.
+recursion down to intervals of a few blocks, and the task that gets two of them takes it down to matrix products.
 
 The join is exact. How much it skips depends on the data: vectors that spread evenly over many dimensions
 leave no interval provably distant, and the work then grows with the square of their number.
@@ -29,6 +29,8 @@ from txnscore.runtime import materialize, materialize_columnar, with_bounded_par
 from txnscore.schemas import require_columns
 
 _FAN_OUT = 16
+# A task holds two intervals. The longer they are, the fewer tasks each vector is sent to.
+_MAX_BLOCKS_PER_INTERVAL = 16
 _LEAF_ROWS = 512
 _MAX_FITTED_DIMENSIONS = 2048
 _ROUNDING_MARGIN = 1e-6
@@ -85,7 +87,7 @@ def _digest() -> dict[str, Column]:
 
 
 def _grid_order_join(distinct: DataFrame, min_cosine: float, axes: int, block_values: int) -> DataFrame:
-    """Per pair of blocks, each linked ``node``, its ``links`` there and the smallest ``other`` node it reaches."""
+    """Per pair of intervals, each linked ``node``, its ``links`` there and the smallest ``other`` node it reaches."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING_MARGIN
     sized = distinct.select("node", "copies", "embedding", F.size("embedding").alias("length"))
     basis = _principal_axes(sized, axes)
@@ -101,15 +103,25 @@ def _grid_order_join(distinct: DataFrame, min_cosine: float, axes: int, block_va
     block_rows = F.ceil(F.lit(block_values) / F.col("length"))
     boxed = ordered.withColumns({"low": F.col("point"), "high": F.col("point")})
     members = F.sort_array(F.collect_list(F.struct("position", "node", "copies", "point", "embedding")))
-    by_block = boxed.groupBy("length", F.floor((F.col("position") - 1) / block_rows).alias("interval"))
-    blocks = materialize_columnar(by_block.agg(*_enclosing_box(axes), members.alias("members")))
+    by_block = boxed.groupBy("length", F.floor((F.col("position") - 1) / block_rows).alias("block"))
+    blocks = _in_intervals(materialize_columnar(by_block.agg(*_enclosing_box(axes), members.alias("members"))))
 
-    pairs = close_intervals(blocks.drop("members"), axes, epsilon)
-    for side in ("left", "right"):
-        contents = blocks.select("length", F.col("interval").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = pairs.join(contents.hint("merge"), ["length", side])
-    compare = partial(_compare_blocks, min_cosine=min_cosine, epsilon=epsilon)
-    return pairs.mapInArrow(compare, "node bigint, links bigint, other bigint")
+    boxes = materialize(blocks.groupBy("length", "interval").agg(*_enclosing_box(axes)))
+    either_side = F.explode(F.array_distinct(F.array("left", "right")))
+    meetings = close_intervals(boxes, axes, epsilon).withColumn("interval", either_side)
+    dealt = meetings.join(blocks.drop("low", "high").hint("merge"), ["length", "interval"])
+
+    def compare(met: pa.Table) -> pa.Table:
+        return _compare_intervals(met, min_cosine, epsilon)
+
+    return dealt.groupBy("length", "left", "right").applyInArrow(compare, "node bigint, links bigint, other bigint")
+
+
+def _in_intervals(blocks: DataFrame) -> DataFrame:
+    """Give each block its ``interval``: a run of blocks, as long as leaves about two pairs of runs for every core."""
+    wanted = math.ceil(2 * math.sqrt(blocks.sparkSession.sparkContext.defaultParallelism))
+    size = min(math.ceil(max(blocks.count(), 1) / wanted), _MAX_BLOCKS_PER_INTERVAL)
+    return blocks.withColumn("interval", F.floor(F.col("block") / size))
 
 
 def close_intervals(boxes: DataFrame, axes: int, epsilon: float) -> DataFrame:
@@ -172,26 +184,41 @@ def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _compare_blocks(pairs: Iterator[pa.RecordBatch], min_cosine: float, epsilon: float) -> Iterator[pa.RecordBatch]:
-    for batch in pairs:
-        for at in range(len(batch)):
-            left, right = batch["left_members"][at].values, batch["right_members"][at].values
-            members = left if batch["left"][at] == batch["right"][at] else pa.concat_arrays([left, right])
-            units = _unit_rows(members.field("embedding"), batch["length"][at].as_py())
-            points = members.field("point").flatten().to_numpy().reshape(len(members), -1).T.copy()
-            nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-            links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-            whole = slice(0, len(left)), slice(len(nodes) - len(right), len(nodes))
-            for rows, columns in _close_leaves(points, *whole, epsilon):
-                hits = np.flatnonzero(units[rows] @ units[columns].T >= min_cosine)
-                first, second = np.divmod(hits, columns.stop - columns.start)
-                first, second = first + rows.start, second + columns.start
-                first, second = first[first < second], second[first < second]
-                np.add.at(links, first, copies[second])
-                np.add.at(links, second, copies[first])
-                roots = unite(roots, first, second)
-            linked = np.flatnonzero(links)
-            yield pa.record_batch({"node": nodes[linked], "links": links[linked], "other": nodes[roots[linked]]})
+def _compare_intervals(blocks: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
+    """The links between the blocks of a ``left`` and a ``right`` interval, or within one that is both."""
+    length, left, right = (blocks[name][0].as_py() for name in ("length", "left", "right"))
+    order = np.argsort(blocks["block"].to_numpy())
+    members = [blocks["members"][at].values for at in order]
+    intervals = np.repeat(blocks["interval"].to_numpy()[order], [len(block) for block in members])
+    units = np.vstack([_unit_rows(block.field("embedding"), length) for block in members])
+    points = np.concatenate([block.field("point").flatten() for block in members]).reshape(len(units), -1).T.copy()
+    nodes, copies = (np.concatenate([block.field(name) for block in members]) for name in ("node", "copies"))
+
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    sides = (slice(*np.searchsorted(intervals, [side, side + 1])) for side in (left, right))
+    for first, second in _links(units, _close_leaves(points, *sides, epsilon), min_cosine):
+        np.add.at(links, first, copies[second])
+        np.add.at(links, second, copies[first])
+        roots = unite(roots, first, second)
+    linked = np.flatnonzero(links)
+    return pa.table({"node": nodes[linked], "links": links[linked], "other": nodes[roots[linked]]})
+
+
+def _links(
+    units: np.ndarray, leaves: Iterator[tuple[slice, slice]], min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per pair of leaves, its linked rows with the earlier one first.
+
+    Single precision, at half the cost, rules out the rows that fall short by more than its rounding can explain.
+    """
+    singles = units.astype(np.float32)
+    lowest = min_cosine - (units.shape[1] + 4) * np.finfo(np.float32).eps
+    for rows, columns in leaves:
+        near = rows.start + np.flatnonzero((singles[columns] @ singles[rows].T).max(axis=0) >= lowest)
+        hits = np.flatnonzero(units[near] @ units[columns].T >= min_cosine)
+        first, second = np.divmod(hits, columns.stop - columns.start)
+        first, second = near[first], second + columns.start
+        yield first[first < second], second[first < second]
 
 
 def _close_leaves(points: np.ndarray, rows: slice, columns: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
