@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, random_words
+from txnscore.llm import decontamination
 from txnscore.llm.arrays import bounds_of
 from txnscore.llm.decontamination import find_contamination, without_spans
 from txnscore.llm.fm_index import FMIndex, WaveletTree, suffix_array
 from txnscore.llm.queries import BENCHMARK_HITS_SQL, benchmark_contamination
-from txnscore.runtime import small_table
+from txnscore.runtime import materialize_columnar, small_table
 
 
 def benchmark_of(spark, items):
@@ -78,6 +79,23 @@ def test_hits_match_brute_force(spark, sizes):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), plain_findings(rows, items, 4))
 
 
+def test_only_hits_are_stored_between_the_blocks_of_a_benchmark(spark, monkeypatch, either_plan):
+    stored = []
+
+    def store(table):
+        stored.append(materialize_columnar(table))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize_columnar", store)
+    items = [(number, f"w{number} w{number + 1}") for number in range(9)]
+    quote = " ".join(f"w{number}" for number in range(10))
+    rows = [(1, quote), (1, quote), (None, quote), *((number, "a clean text") for number in range(50))]
+    found = find_contamination(corpus(spark, rows), benchmark_of(spark, items), window=2, block_bytes=25)
+    outcomes = found.select("n_hit", F.size("spans"), F.size("item_ids"))
+    assert_same_rows(outcomes, [(10, 1, 9)] * 3 + [(0, 0, 0)] * 50)
+    assert len(stored) == 3 and all("row" not in table.columns and table.count() <= 3 for table in stored)
+
+
 def test_merged_spans_can_be_cut_out(spark):
     rows = [(1, "Où? Red fox, blue fox; é red FOX!"), (2, "a clean text"), (3, None)]
     found = find_contamination(corpus(spark, rows), benchmark_of(spark, [(1, "red fox blue")]), window=2)

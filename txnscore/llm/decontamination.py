@@ -1,7 +1,7 @@
 """Finds benchmark phrases in a training corpus with an FM-index per shard.
 
-A task cuts its documents into shards of bounded size and indexes each where it lies, so the corpus is never
-shuffled. The test phrases travel instead: they are searched backwards, their occurrences are located from the
+A task cuts its documents into shards of bounded size and indexes each where it lies, so searching needs no
+shuffle. The test phrases travel instead: they are searched backwards, their occurrences are located from the
 sampled suffixes, and those are merged into spans to remove.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.columns import evaluated_once
 from txnscore.llm.arrays import binary_array, binary_parts, bounds_of, lists_by_owner, merge_spans, ranges, records
-from txnscore.llm.corpus import TEXT, enclosed, released, share, text_function
+from txnscore.llm.corpus import TEXT, TEXT_KEY, enclosed, released, share, text_function
 from txnscore.llm.fm_index import FMIndex
 from txnscore.llm.words import NOT_ALPHANUMERIC, Words
+from txnscore.operators.joins import lookup_join
 from txnscore.runtime import materialize_columnar
 from txnscore.schemas import require_columns
 
@@ -49,7 +50,8 @@ def find_contamination(
     an id hits words but is not listed. An empty benchmark hits nothing.
 
     The benchmark is measured, and broadcast in blocks of about ``block_bytes`` of text with one pass over the corpus
-    for each. Like ``shard_bytes``, the text in one index, that changes only the plan.
+    for each. Only hits are stored between passes, and they rejoin the texts once. Like ``shard_bytes``, the text in
+    one index, that changes only the plan.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -58,15 +60,16 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
 
-    corpus = enclosed(docs).withColumn("found", F.lit(None).cast(_FINDINGS))
-    for block in range(blocks):
-        if block:
-            corpus = materialize_columnar(corpus)
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        kernel = partial(_search_shard, phrases=share(docs.sparkSession, _Phrases.of(own, window)))
-        search = text_function(kernel, _FINDINGS, shard_bytes)
-        corpus = corpus.withColumn("found", evaluated_once(search(TEXT, "found")))
-    return released(corpus, "found.*")
+    def phrases_of(block: int) -> Broadcast:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        return share(docs.sparkSession, _Phrases.of(own.toArrow(), window))
+
+    corpus = enclosed(docs).withColumn("earlier", F.lit(None).cast(f"array<{_FINDINGS}>"))
+    if blocks > 1:
+        passes = [_stored_hits(corpus, phrases_of(block), shard_bytes) for block in range(blocks - 1)]
+        earlier = reduce(DataFrame.union, passes).groupBy(*TEXT_KEY).agg(F.collect_set("found").alias("earlier"))
+        corpus = lookup_join(corpus.drop("earlier"), materialize_columnar(earlier), TEXT_KEY)
+    return released(_searched(corpus, phrases_of(blocks - 1), shard_bytes), "found.*")
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -98,8 +101,25 @@ class _Phrases:
         return cls(vocabulary, np.frombuffer(data, codes.dtype), bounds // codes.itemsize, item_ids)
 
 
-def _search_shard(texts: pa.Array, earlier: pa.StructArray, phrases: Broadcast) -> pa.Array:
-    """Index the texts, look for one block of phrases, and add what is found to the ``earlier`` findings."""
+def _searched(corpus: DataFrame, phrases: Broadcast, shard_bytes: int) -> DataFrame:
+    """Add what is ``found`` of one block of phrases, merged with each row's ``earlier`` findings."""
+    search = text_function(partial(_search_shard, phrases=phrases), _FINDINGS, shard_bytes)
+    found = search(TEXT, F.flatten("earlier.spans"), F.flatten("earlier.item_ids"))
+    return corpus.withColumn("found", evaluated_once(found))
+
+
+def _stored_hits(corpus: DataFrame, phrases: Broadcast, shard_bytes: int) -> DataFrame:
+    """The findings of the texts that hold any of the phrases, which are then no longer needed."""
+    hit = _searched(corpus, phrases, shard_bytes).where(F.col("found.n_hit") > 0)
+    stored = materialize_columnar(hit.select(*TEXT_KEY, "found"))
+    phrases.destroy()
+    return stored
+
+
+def _search_shard(
+    texts: pa.Array, earlier_spans: pa.ListArray, earlier_items: pa.ListArray, phrases: Broadcast
+) -> pa.Array:
+    """Index the texts, look for one block of phrases, and add what is found to the earlier findings."""
     wanted: _Phrases = phrases.value
     words = Words.split(texts, NOT_ALPHANUMERIC, lower=True)
     vocabulary, codes = words.vocabulary()
@@ -108,13 +128,13 @@ def _search_shard(texts: pa.Array, earlier: pa.StructArray, phrases: Broadcast)
     phrase, places = index.occurrences(symbols[wanted.words], wanted.bounds)
     text = np.searchsorted(words.bounds + np.arange(len(words.bounds)), places, "right") - 1
 
-    firsts, stops = words.listed_spans(pc.struct_field(earlier, "spans"))
+    firsts, stops = words.listed_spans(earlier_spans)
     firsts, stops = np.append(firsts, places - text), np.append(stops, places - text + np.diff(wanted.bounds)[phrase])
     firsts, stops = merge_spans(firsts, stops, words.text_of(firsts))
     holder, (starts, ends) = words.text_of(firsts), words.character_spans(firsts, stops)
     spans = records(first=firsts - words.bounds[holder], stop=stops - words.bounds[holder], start=starts, end=ends)
 
-    item_ids = [set(ids or ()) for ids in pc.struct_field(earlier, "item_ids").to_pylist()]
+    item_ids = [set(ids or ()) for ids in earlier_items.to_pylist()]
     phrase, text = np.divmod(np.unique(phrase * len(texts) + text), len(texts))
     for number, ids in zip(text.tolist(), wanted.item_ids.take(phrase).to_numpy(zero_copy_only=False)):
         item_ids[number].update(ids)
