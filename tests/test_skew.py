@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from txnscore.operators.joins import lookup_join
+from txnscore.operators import joins
+from txnscore.operators.joins import SLICE_SETTING, lookup_join
 from txnscore.operators.ranking import number_rows, running_totals
 from txnscore.operators.splits import with_row_id
 
@@ -51,6 +52,14 @@ def test_a_large_lookup_spreads_hot_keys(facts, lookup, as_if_large, counted):
     assert largest_partition_share(joined) < 0.25 < 0.5 <= largest_partition_share(plain_join(facts, lookup))
 
 
+def test_estimated_key_sizes_spread_hot_keys_and_lose_no_row(facts, lookup, as_if_large, configure):
+    configure({SLICE_SETTING: 200})
+    assert dict(joins._large_keys(facts, ["key"], 200).collect()) == pytest.approx({0: 6000, None: 3000}, rel=0.1)
+    joined = lookup_join(facts, lookup.drop("rows"), ["key"])
+    assert_same_rows(joined, plain_join(facts, lookup))
+    assert largest_partition_share(joined) < 0.25
+
+
 def test_row_numbers_match_a_window(spark, as_if_large):
     table = spark.range(0, ROWS, 1, 7).selectExpr("IF(id % 10 = 0, NULL, id % 10 > 1) AS kind", "xxhash64(id) AS x")
     numbered = number_rows(table, ["kind"], [F.desc("x")], "place")

@@ -17,6 +17,8 @@ SLICE_SETTING = "spark.txnscore.join.rowsPerSlice"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_SLICE = 500_000
 _MAX_HOT_KEYS = 500_000
+# This many rows stand for a slice when hot keys are looked for, which tells their size to about a tenth.
+_PROBES_PER_SLICE = 100
 # What a broadcast hash table needs for a row besides its cells: a copy of the key, headers and a slot.
 _BYTES_PER_ENTRY = 80
 
@@ -33,19 +35,20 @@ def lookup_join(
     should be materialized. A small one is broadcast. A large one is shuffled, and every hot key is
     then cut into slices, each of which meets its own copy of the lookup row.
 
-    ``rows_per_key`` names a column of the lookup that counts each key's facts. It saves counting
-    them again, and is left out of the result.
+    ``rows_per_key`` names a column of the lookup that counts each key's facts. It saves a scan
+    for the hot keys, and is left out of the result. Either way the sizes change only the plan.
     """
     conf = facts.sparkSession.conf
     payload = lookup.drop(rows_per_key) if rows_per_key else lookup
     if _bytes_in(payload) <= int(conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return _left_join(facts, F.broadcast(payload), keys)
 
+    rows_per_slice = int(conf.get(SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
     if rows_per_key:
         counts = lookup.select(*keys, F.col(rows_per_key).alias("count"))
     else:
-        counts = materialize(facts.groupBy(*keys).count())
-    hot = F.broadcast(_hot_keys(counts, keys, int(conf.get(SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))))
+        counts = _large_keys(facts, keys, rows_per_slice)
+    hot = F.broadcast(_hot_keys(counts, keys, rows_per_slice))
     slices = F.coalesce(F.col(_SLICES), F.lit(1))
     # The input partition is the same on a retry, and unlike a row hash it also separates exact copies.
     salted = _left_join(facts, hot, keys).withColumn(_SALT, F.spark_partition_id() % slices)
@@ -53,6 +56,14 @@ def lookup_join(
     return _left_join(salted.drop(_SLICES), copies.drop(_SLICES).hint("merge"), [*keys, _SALT]).drop(_SALT)
 
 
+def _large_keys(facts: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The keys that overfill a slice, with an estimated ``count``. An exact one would shuffle every key."""
+    share = min(1.0, _PROBES_PER_SLICE / rows_per_slice)
+    probes = facts.select(*keys).sample(share, seed=0)
+    counts = probes.groupBy(*keys).agg((F.count("*") / share).alias("count"))
+    return materialize(counts.where(F.col("count") > rows_per_slice))
+
+
 def _hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The keys that need several slices. Slices are large enough for there to be ``_MAX_HOT_KEYS`` at most."""
     total = counts.agg(F.sum("count")).first()[0] or 0
