@@ -80,6 +80,11 @@ def test_anchors_miss_no_link_wherever_the_bits_differ(spark, distance, tile_row
     assert_same_rows(component_roots(links), [pair for pair in zip(map(signed, values), names) if pair[0] != pair[1]])
 
 
+def test_links_are_stored_so_that_a_retry_cannot_find_other_ones(spark, capsys):
+    hamming_links(column(spark, [0, 1, 3], "bigint", "fingerprint"), 3, 4096).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
 def test_long_paths_and_hubs_reach_their_smallest_node(spark):
     shuffled = random.Random(2).sample(range(1000, 1060), 60)
     links = [

@@ -31,7 +31,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """From links between a ``node`` and an ``other``, each ``node`` with the smallest one it reaches, ``root``.
 
     Nodes that are their own root are left out. A hub is no burden: its links are aggregated on the
-    map side, and joins salt it.
+    map side, and joins salt it. Links that could differ when they are computed again must be stored first.
     """
     edges = _downhill(links)
     roots = _flattened(edges)

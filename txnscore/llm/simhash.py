@@ -100,7 +100,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_rows: int) ->
         F.collect_list(F.when(at_home, value)).alias("homes"), F.collect_list(F.when(~at_home, value)).alias("visitors")
     )
     meetings = tiles.where(F.array_min("homes") < F.array_max("visitors")).select("homes", "visitors")
-    return meetings.mapInArrow(partial(_compare, max_distance=max_distance), "node bigint, other bigint")
+    # Which forest a task finds depends on the order of its rows. Unless it is stored before the next shuffle, a lost
+    # executor could leave parts of two different forests, which need not connect the same fingerprints.
+    return materialize(meetings.mapInArrow(partial(_compare, max_distance=max_distance), "node bigint, other bigint"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
