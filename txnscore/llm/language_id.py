@@ -55,7 +55,8 @@ def fit_language_tagger(
     """Learn from the columns ``text`` and ``lang``; rows that lack either are skipped.
 
     The training sample is bounded: per language, at most ``max_passages`` passages of 500 bytes, drawn by
-    hash from anywhere in its texts. Copies count once. ``penalty`` weighs the squared weights.
+    hash from anywhere in its texts. Copies count once. Fitting holds a number per sampled word and language,
+    so lower the bound for dozens of languages. ``penalty`` weighs the squared weights.
     """
     sample = _draw_passages(labelled, max_passages, seed).sort_by([("lang", "ascending"), ("text", "ascending")])
     encoded = sample["lang"].combine_chunks().dictionary_encode()
