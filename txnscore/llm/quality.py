@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.columns import evaluated_once
 from txnscore.llm.arrays import binary_array, lists_by_owner, owners_of, records, run_bounds, scramble
-from txnscore.llm.corpus import TEXT, enclosed, released, share, text_function
+from txnscore.llm.corpus import TEXT, enclosed, released, share, text_function, text_slices
 from txnscore.llm.lbfgs import minimize
 from txnscore.llm.words import NOT_ALPHANUMERIC, WHITESPACE, Words, terminated
 from txnscore.schemas import DEFAULT_SEED, require_columns
@@ -28,6 +28,8 @@ MAX_GRADES = 100
 
 _BUCKET_BITS = 20
 _TRAINING_STEPS = 80
+# Every text is split twice, into words and into shapes, so slices are shorter than other operators take.
+_SLICE_BYTES = 512 << 10
 # A feature's tie to the grade is measured as if this many more texts had it, and counts up to this many deviations.
 _PRIOR_TEXTS = 8
 _MAX_DEVIATIONS = 5
@@ -65,7 +67,8 @@ def fit_quality_model(
         raise ValueError(f"there are more than {MAX_GRADES} different grades")
     weights, thresholds = np.zeros(1 << _BUCKET_BITS, np.float32), np.zeros(0)
     if len(grades) > 1:
-        features = sample["features"].combine_chunks()
+        texts = sample["text"].combine_chunks()
+        features = pa.concat_arrays([_listed_features(texts[part]) for part in text_slices(texts, _SLICE_BYTES)])
         buckets, values = (features.flatten().field(name).to_numpy() for name in ("bucket", "value"))
         used = np.bincount(buckets, minlength=len(weights)) > 0
         columns, sizes = (np.cumsum(used) - 1)[buckets], features.value_lengths().to_numpy()
@@ -83,25 +86,25 @@ def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_
     gets a result, repeats and null ids too.
     """
     kernel = partial(_grade, model=share(docs.sparkSession, model), min_grade=min_grade)
-    grade = text_function(kernel, "struct<expected_grade: double, tail_probability: double>")
+    grade = text_function(kernel, "struct<expected_grade: double, tail_probability: double>", _SLICE_BYTES)
     selected = F.isnotnull("graded.expected_grade") & (F.col("graded.tail_probability") >= min_probability)
     graded = enclosed(docs).withColumn("graded", evaluated_once(grade(TEXT)))
     return released(graded, "graded.*", selected.alias("selected"))
 
 
 def _draw_examples(rated: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
-    """The grades and features of the rows with the lowest lots. A first scan finds the lot at which a bound is met."""
+    """The grades and texts of the rows with the lowest lots. A first scan finds the lot at which a bound is met."""
     require_columns(rated, ("text", "grade"), "the rated texts")
     rows = rated.select(F.col("text").cast("string"), F.col("grade").cast("double"))
     fits = (F.octet_length("text") <= max_bytes) & F.col("text").rlike(r"\S")
-    usable = rows.where((F.abs("grade") < float("inf")) & fits)
+    # Pinned, so that the pattern is not pushed below a join, where it would copy every unrated text too.
+    usable = rows.where(F.abs("grade") < float("inf")).withColumn("fits", evaluated_once(fits)).where("fits")
     drawn = usable.withColumn("lot", F.xxhash64("text", "grade", F.lit(seed)))
     sizes = drawn.select("lot", F.octet_length("text").alias("size")).distinct()
     lowest = sizes.orderBy("lot").limit(max_rows).toArrow()
     lots = lowest["lot"].to_numpy()[np.cumsum(lowest["size"].to_numpy(), dtype=np.int64) <= max_bytes]
     chosen = drawn.where(F.col("lot") <= int(lots[-1]) if len(lots) else F.lit(False)).distinct()
-    listed = text_function(_listed_features, "array<struct<bucket: int, value: float>>")
-    return chosen.select("lot", "grade", listed("text").alias("features")).toArrow().sort_by("lot")
+    return chosen.toArrow().sort_by("lot")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
