@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import constant
 from txnscore.models.registry import SavedModel
-from txnscore.models.scoring import score_transactions
+from txnscore.models.scoring import model_input, score_transactions, score_vectors
 from txnscore.operators.customers import rfm_table
+from txnscore.operators.features import with_features_by_halving
 from txnscore.operators.joins import lookup_join
 from txnscore.operators.kmeans import KMeansSettings
 from txnscore.operators.labels import Segmentation
@@ -56,9 +56,7 @@ def _scored_in_batches(history: DataFrame, model: SavedModel, halvings: Sequence
     """For each number of halvings, one series with the scores of all rows when the history is halved that often."""
     row = F.concat_ws(":", "customer_id", "transaction_id", F.col("transaction_date").cast("date"))
     lots = history.withColumn("lot", F.conv(F.substring(F.md5(row), 1, 12), 16, 10).cast("bigint"))
-    copies = lots.withColumn("series", F.explode(constant(halvings, "array<int>")))
-    batches = copies.withColumn("batch", F.expr("lot % shiftleft(1L, series)"))
-    scored = score_transactions(batches, model, within=["series", "batch"])
+    scored = score_vectors(model_input(with_features_by_halving(lots, "lot", halvings), model, unrolled=True), model)
     return materialize(scored.select("series", F.col("probability").alias("value"), F.lit(1).alias("weight")))
 
 
