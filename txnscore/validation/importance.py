@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import constant, evaluated_once, name_at
+from txnscore.functions.columns import constant, name_at
 from txnscore.models.examples import Examples
 from txnscore.models.registry import SavedModel
 from txnscore.models.scoring import require_width
-from txnscore.operators.metrics import evaluate
+from txnscore.operators.metrics import roc_auc_by_position
 from txnscore.operators.ranking import number_rows
 from txnscore.operators.splits import ROW_ID
 from txnscore.schemas import CATEGORY_FEATURES, DEFAULT_SEED, LABEL
 
 _UNSHUFFLED = -1
+# A task sorts this many vectors without spilling.
+_ROWS_PER_TASK = 500_000
 
 
 def importance_by_shuffling(
@@ -38,16 +40,16 @@ def importance_by_shuffling(
     sources = [_input_of(name, categorical) for name in examples.feature_names]
     inputs = list(dict.fromkeys(sources))
 
-    source = constant([inputs.index(name) for name in sources], "array<int>")
-    donor, shuffles = F.col("donor"), F.col("input")
-    mixed = F.transform("features", lambda own, at: F.when(source[at] == shuffles, donor[at]).otherwise(own))
-    trials = F.sequence(F.when(F.col("repeat") == 1, _UNSHUFFLED).otherwise(0), F.lit(len(inputs) - 1))
-    paired = _with_donors(stored.rows, repeats, seed).withColumn("input", F.explode(trials))
-    shuffled = stored.with_rows(paired.select("input", "repeat", LABEL, evaluated_once(mixed).alias("features")))
-    scores = shuffled.scored_by([F.array(model.classifier.probability()) for model in models], keep=["input", "repeat"])
+    numbers = [inputs.index(name) for name in sources]
+    scores = F.concat(*(model.classifier.swapped_probabilities(numbers, "donor") for model in models))
 
-    results = evaluate(scores, ["model_no", "input", "repeat"])
-    areas = results.groupBy("model_no", "input").agg(F.avg("roc_auc").alias("auc"))
+    def score(rows: DataFrame) -> DataFrame:
+        return _with_donors(rows, repeats, seed).select(F.col("repeat").alias("trial"), LABEL, scores.alias("scores"))
+
+    per_model, position = len(inputs) + 1, F.col("position")
+    results = roc_auc_by_position(stored.rows, score, repeats, per_model * len(models))
+    keys = (position / per_model).cast("int").alias("model_no"), (position % per_model + _UNSHUFFLED).alias("input")
+    areas = results.groupBy(*keys).agg(F.avg("roc_auc").alias("auc"))
     baseline = F.max(F.when(F.col("input") == _UNSHUFFLED, F.col("auc"))).over(Window.partitionBy("model_no"))
     return areas.withColumn("baseline_auc", baseline).where(F.col("input") != _UNSHUFFLED).select(
         F.get(constant([model.version for model in models], "array<bigint>"), "model_no").alias("model_version"),
@@ -68,10 +70,11 @@ def _with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
 
     All inputs share these few permutations, so the rows are moved once per repeat and not once per input.
     """
+    # The number of tasks is pinned, because every joined row is about to be scored many times.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, rows.count() * (repeats + 1) // _ROWS_PER_TASK)
     copies = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
-    placed = number_rows(copies, ["repeat"], [F.xxhash64(F.lit(seed), "repeat", ROW_ID)], "place")
+    placed = number_rows(copies, ["repeat"], [F.xxhash64(F.lit(seed), "repeat", ROW_ID)], "place", tasks)
     receivers = placed.where(F.col("repeat") == 0).select("place", LABEL, "features")
     donors = placed.where(F.col("repeat") > 0).select("place", "repeat", F.col("features").alias("donor"))
-    # The number of tasks is pinned, because every joined row is about to be scored many times.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return donors.repartition(tasks, "place").join(receivers.hint("merge"), "place")
