@@ -1,18 +1,19 @@
 """A credit scorecard: every input is cut into bands, and every band adds a fixed amount to the log-odds.
 
 A band's amount is its weight of evidence times the weight that logistic regression gives its input. The whole
-model is one short table that a credit officer can read, and scoring with it is a single projection.
+model is one short table that a credit officer can read, and scoring with it needs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
-from functools import partial
 from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from txnscore.functions.numbers import finite
 from txnscore.models.examples import Examples
 from txnscore.models.logistic import LogisticSettings
 from txnscore.operators.metrics import prediction
-from txnscore.operators.order_statistics import RankIndex, as_series
+from txnscore.operators.order_statistics import RankIndex, counted_series
 from txnscore.operators.preprocessor import Preprocessor
 from txnscore.operators.splits import CLASSES, labelled
 from txnscore.runtime import materialize_columnar, small_table
@@ -75,12 +76,13 @@ class Scorecard:
         require_columns(table, [*numeric, *categorical])
         rows = labelled(table)
         bands = _find_bands(rows, numeric, categorical, quantiles)
-        banded = materialize_columnar(rows.select(F.col(LABEL).cast("int"), _band_numbers(bands).alias("bands")))
+        numbers = {f"_band{place}": number for place, number in enumerate(_band_numbers(bands))}
+        banded = materialize_columnar(rows.withColumns(numbers).select(F.col(LABEL).cast("int"), *numbers))
         examples = Examples(banded, (*numeric, *categorical))
         examples.require_both_classes()
         bands = _with_evidence(bands, banded, examples.class_sizes)
 
-        features = _looked_up([band.evidence for band in bands], F.col("bands"))
+        features = _looked_up([band.evidence for band in bands], map(F.col, numbers))
         model = settings.fit(examples.with_rows(banded.withColumn("features", features)))
         weights = dict(zip(examples.feature_names, model.weights, strict=True))
         return cls(model.intercept, tuple(replace(b, log_odds=weights[b.column_name] * b.evidence) for b in bands))
@@ -106,7 +108,7 @@ class Scorecard:
 
 
 def _find_bands(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], quantiles: int) -> list[Band]:
-    index = RankIndex(partial(as_series, rows, numeric))
+    index = RankIndex(counted_series(rows, numeric, [F.lit(True)])[0])
     edges = index.as_edges(index.quantiles([Fraction(cut, quantiles) for cut in range(1, quantiles)]))
     texts = {each.column_name: each.categories for each in Preprocessor.fit(rows, (), categorical).category_features}
     bands = []
@@ -118,29 +120,44 @@ def _find_bands(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     return bands
 
 
-def _band_numbers(bands: Sequence[Band]) -> Column:
-    """An array with the position of each input's band among all bands; null for unknown text."""
+def _band_numbers(bands: Sequence[Band]) -> list[Column]:
+    """Per input, the position of its band among all bands; null for unknown text."""
     numbers, missing = [], 0
     for name, own in groupby(bands, lambda band: band.column_name):
         _, *others = own
         if others and others[0].kind == RANGE:
-            value = finite(named(name))
-            place = F.coalesce(*(F.when(value <= b.up_to, n) for n, b in enumerate(others[:-1], 1)), F.lit(len(others)))
+            place = _range_of(named(name).cast("double"), np.array([band.up_to for band in others[:-1]]))
         else:
             value = named(name).cast("string")
-            place = F.nullif(F.array_position(constant([b.text for b in others], "array<string>"), value), F.lit(0))
-        numbers.append(F.when(F.isnull(value), missing).otherwise(place + missing).cast("int"))
+            found = F.array_position(constant([band.text for band in others], "array<string>"), value)
+            place = F.when(F.isnull(value), 0).otherwise(F.nullif(found, F.lit(0)))
+        numbers.append((place + missing).cast("int"))
         missing += 1 + len(others)
-    return F.array(*numbers)
+    return numbers
 
 
-def _looked_up(amounts: Sequence[float], numbers: Column) -> Column:
+def _range_of(number: Column, edges: np.ndarray) -> Column:
+    """The range that holds a number, counted from 1; 0 unless it is finite.
+
+    Spelled out as comparisons, all inputs' edges make a generated method that is too long for the JIT compiler.
+    """
+
+    @F.arrow_udf("int")
+    def range_of(numbers: pa.Array) -> pa.Array:
+        values = numbers.to_numpy(zero_copy_only=False)
+        return pa.array((np.searchsorted(edges, values) + 1) * np.isfinite(values), pa.int32())
+
+    return range_of(number)
+
+
+def _looked_up(amounts: Sequence[float], numbers: Iterable[Column]) -> Column:
     listed = constant(amounts, "array<double>")
-    return F.transform(numbers, lambda number: F.coalesce(F.get(listed, number), F.lit(0.0)))
+    return F.array(*(F.coalesce(F.get(listed, number), F.lit(0.0)) for number in numbers))
 
 
 def _with_evidence(bands: Sequence[Band], banded: DataFrame, class_sizes: Sequence[int]) -> list[Band]:
-    cells = banded.select(F.explode("bands").alias("band"), LABEL).groupBy("band", LABEL).count()
+    numbers = F.array(*banded.drop(LABEL).columns)
+    cells = banded.select(F.explode(numbers).alias("band"), LABEL).groupBy("band", LABEL).count()
     counts = {(number, kind): count for number, kind, count in cells.collect()}
     weighed = []
     for number, band in enumerate(bands):
