@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,13 @@ from txnscore.functions.columns import constant, name_at
 from txnscore.models.examples import Examples
 from txnscore.models.registry import SavedModel
 from txnscore.models.scoring import require_width
-from txnscore.operators.metrics import roc_auc_by_position
-from txnscore.operators.ranking import number_rows
-from txnscore.operators.splits import ROW_ID
-from txnscore.schemas import CATEGORY_FEATURES, DEFAULT_SEED, LABEL
+from txnscore.operators import lot_blocks, score_blocks
+from txnscore.operators.metrics import roc_auc_of_blocks
+from txnscore.operators.permutations import random_orders, with_serials
+from txnscore.runtime import materialize
+from txnscore.schemas import CATEGORY_FEATURES, DEFAULT_SEED
 
 _UNSHUFFLED = -1
-# A task sorts this many vectors without spilling.
-_ROWS_PER_TASK = 500_000
 
 
 def importance_by_shuffling(
@@ -31,23 +32,18 @@ def importance_by_shuffling(
     """Per model and input: ``baseline_auc``, and as ``importance`` its mean drop over independent shuffles.
 
     The indicators of a ``categorical`` input move together. A shuffle is a uniform permutation over all rows,
-    however they are stored. Nothing is refitted. Examples of one class are an error.
+    however they are stored. Nothing is refitted. Examples of one class are an error. All inputs share these few
+    permutations, so the rows are moved once per repeat and not once per input.
     """
     for model in models:
         require_width(model.classifier, len(examples.feature_names), "the examples")
-    stored = examples.stored()
+    stored = examples.with_rows(with_serials(examples.rows))
     stored.require_both_classes()
     sources = [_input_of(name, categorical) for name in examples.feature_names]
     inputs = list(dict.fromkeys(sources))
 
-    numbers = [inputs.index(name) for name in sources]
-    scores = F.concat(*(model.classifier.swapped_probabilities(numbers, "donor") for model in models))
-
-    def score(rows: DataFrame) -> DataFrame:
-        return _with_donors(rows, repeats, seed).select(F.col("repeat").alias("trial"), LABEL, scores.alias("scores"))
-
     per_model, position = len(inputs) + 1, F.col("position")
-    results = roc_auc_by_position(stored.rows, score, repeats, per_model * len(models))
+    results = _shuffled_areas(stored.rows, models, [inputs.index(name) for name in sources], repeats, seed)
     keys = (position / per_model).cast("int").alias("model_no"), (position % per_model + _UNSHUFFLED).alias("input")
     areas = results.groupBy(*keys).agg(F.avg("roc_auc").alias("auc"))
     baseline = F.max(F.when(F.col("input") == _UNSHUFFLED, F.col("auc"))).over(Window.partitionBy("model_no"))
@@ -65,16 +61,29 @@ def _input_of(feature: str, categorical: Sequence[str]) -> str:
     return max(owners, key=len, default=feature.removeprefix("num__"))
 
 
-def _with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
-    """Every row once per ``repeat``, with the features of the ``donor`` that has its place in another random order.
+def _shuffled_areas(
+    stored: DataFrame, models: Sequence[SavedModel], inputs: Sequence[int], repeats: int, seed: int
+) -> DataFrame:
+    """The ``roc_auc`` per repeat and ``position``: for one model after another, unshuffled and then input by input.
 
-    All inputs share these few permutations, so the rows are moved once per repeat and not once per input.
+    A row's donor in a repeat is the row that has its place in another random order.
     """
-    # The number of tasks is pinned, because every joined row is about to be scored many times.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, rows.count() * (repeats + 1) // _ROWS_PER_TASK)
-    copies = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
-    placed = number_rows(copies, ["repeat"], [F.xxhash64(F.lit(seed), "repeat", ROW_ID)], "place", tasks)
-    receivers = placed.where(F.col("repeat") == 0).select("place", LABEL, "features")
-    donors = placed.where(F.col("repeat") > 0).select("place", "repeat", F.col("features").alias("donor"))
-    return donors.repartition(tasks, "place").join(receivers.hint("merge"), "place")
+    makers, width = [model.classifier.swap_scorer(inputs) for model in models], len(inputs)
+
+    def scored(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        scorers = [make() for make in makers]
+        for labels, vectors in lot_blocks.lined_up(repeats + 1, width, parcels):
+            yield labels, np.concatenate([score(vectors[0], vectors[1:]) for score in scorers], axis=1)
+
+    def listed(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, scores in scored(parcels):
+            yield pa.record_batch({"scores": [scores.swapaxes(1, 2).ravel()]})
+
+    def sampled(few: DataFrame) -> DataFrame:
+        return random_orders(materialize(few), width, repeats + 1, seed).mapInArrow(listed, "scores array<double>")
+
+    def packed(cuts: np.ndarray) -> DataFrame:
+        orders = random_orders(stored, width, repeats + 1, seed)
+        return orders.mapInArrow(lambda own: score_blocks.packed_runs(cuts, scored(own)), score_blocks.BLOCKS_DDL)
+
+    return roc_auc_of_blocks(stored, sampled, packed, repeats, (max(inputs) + 2) * len(models))
