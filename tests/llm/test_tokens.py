@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import random
+import tracemalloc
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,45 @@ def test_a_tokenizer_of_another_kind_is_given_whole_texts(tmp_path):
     assert_encodes_like_the_tokenizer(str(tmp_path / "prefixed.json"), batches=1)
 
 
+@pytest.mark.parametrize("name", [STORAGE_TOKENIZER, PACKING_TOKENIZER])
+def test_new_words_reach_the_tokenizer_in_few_texts(name):
+    path, text = tokenizer_file(name), ",\n".join(f"word{number}" for number in range(3000))
+    encoder = Encoder(path)
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(Tokenizer.from_file(path), text)
+    assert 0 < sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 300
+
+
+def test_a_vocabulary_with_a_gap_in_its_ids_is_encoded_exactly(tmp_path):
+    definition = json.loads(Path(tokenizer_file(STORAGE_TOKENIZER)).read_text())
+    definition["model"]["vocab"]["a"] = len(definition["model"]["vocab"])
+    (tmp_path / "gap.json").write_text(json.dumps(definition))
+    assert_encodes_like_the_tokenizer(str(tmp_path / "gap.json"), batches=1)
+
+
+def test_compressing_a_shard_takes_under_fifty_bytes_an_id():
+    rng = np.random.default_rng(7)
+    ids = rng.integers(50_000, size=(3000, 4), dtype=TOKEN)[rng.integers(3000, size=100_000)].ravel()
+    tracemalloc.start()
+    try:
+        grammar = Grammar.compress(ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * len(ids)
+    assert np.array_equal(grammar.decode(0, len(ids)), ids)
+
+
+def test_every_frequent_pair_of_a_wide_alphabet_gets_one_rule():
+    rng = np.random.default_rng(8)
+    pairs = rng.permutation(100_000).reshape(-1, 2)
+    frequent, rare = pairs[:25_000], pairs[25_000:]
+    ids = rng.permutation(np.concatenate([*[frequent] * 5, *[rare] * 4])).ravel()
+    grammar = Grammar.compress(ids)
+    assert sorted(np.column_stack([grammar.lefts, grammar.rights]).tolist()) == sorted(frequent.tolist())
+    assert np.array_equal(grammar.decode(0, len(ids)), ids)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.integers(1, 60)), max_size=12), st.data())
 def test_any_stretch_of_a_grammar_decodes_to_its_ids(repeats, data):

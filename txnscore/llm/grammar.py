@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from txnscore.llm.arrays import bounds_of, run_bounds, sort_with_order
+from txnscore.llm.arrays import bounds_of, owners_of, run_bounds, sort_with_order
 
 MARK_EVERY = 256
 
 # A rule takes the room of four symbols, so a rarer pair is cheaper as it is.
 _MIN_USES = 5
 _GONE = -1
+_MIXER = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,15 @@ class Grammar:
         One pass replaces every occurrence that no more frequent pair overlaps. A pair that is rare can never
         become part of a frequent one, so its places drop out and the passes get ever cheaper.
         """
+        narrow = np.int32 if len(ids) < 1 << 30 else np.int64
         present = np.bincount(ids) > 0
-        alphabet, symbols = np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
+        alphabet, symbols = np.flatnonzero(present), (np.cumsum(present, dtype=narrow) - 1).take(ids)
         lefts = rights = np.empty(0, np.int64)
         sizes = np.ones(len(alphabet), np.int64)
-        firsts = np.arange(max(len(ids) - 1, 0))
+        firsts = np.arange(max(len(ids) - 1, 0), dtype=narrow)
         seconds = firsts + 1
         while True:
-            pairs, ranks = _frequent_pairs(symbols[firsts] * len(sizes) + symbols[seconds])
+            pairs, ranks = _frequent_pairs(symbols.take(firsts) * np.int64(len(sizes)) + symbols.take(seconds))
             live = np.flatnonzero(ranks >= 0)
             firsts, seconds, ranks = firsts[live], seconds[live], ranks[live]
             touching = seconds[:-1] == firsts[1:]
@@ -66,7 +68,7 @@ class Grammar:
             live = np.flatnonzero(ranks >= 0)
             firsts, seconds = firsts[live], seconds[live]
         sequence = symbols[np.flatnonzero(symbols != _GONE)]
-        marks = bounds_of(sizes[sequence])[:-1:MARK_EVERY]
+        marks = bounds_of(sizes.take(sequence))[:-1:MARK_EVERY]
         return cls(alphabet, lefts, rights, sizes[len(alphabet) :], sequence, marks)
 
     def decode(self, start: int, stop: int) -> np.ndarray:
@@ -91,17 +93,32 @@ class Grammar:
 
 def _frequent_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys that occur often enough, rarest first, and every key's rank among them or else -1."""
-    keys, order = sort_with_order(keys)
-    runs = run_bounds(keys)
-    counts = np.diff(runs)
+    table, slots = _hashed(keys)
+    counts = np.bincount(slots)
     frequent = np.flatnonzero(counts >= _MIN_USES)
     # Ties are broken by a hash: in any regular order, a repeated passage would shrink by one pair a pass.
-    frequent = frequent[np.lexsort((keys[runs[frequent]] * 0x2545F4914F6CDD1D, counts[frequent]))]
-    rank_of_run = np.full(len(counts), -1, np.int32)
-    rank_of_run[frequent] = np.arange(len(frequent))
-    ranks = np.empty(len(keys), np.int32)
-    ranks[order] = np.repeat(rank_of_run, counts)
-    return keys[runs[frequent]], ranks
+    frequent = frequent[np.lexsort((table[frequent] * _MIXER, counts[frequent]))]
+    rank_of_slot = np.full(len(counts), -1, np.int32)
+    rank_of_slot[frequent] = np.arange(len(frequent))
+    return table[frequent], rank_of_slot[slots]
+
+
+def _hashed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A table in which each distinct key has a slot of its own, and every key's slot.
+
+    Only the keys whose slot another one took are sorted. They get new slots at the end.
+    """
+    bits = max(len(keys).bit_length() - 1, 1)
+    slots = keys * _MIXER
+    slots >>= 64 - bits
+    slots &= (1 << bits) - 1
+    table = np.zeros(1 << bits, np.int64)
+    table[slots] = keys
+    ousted = np.flatnonzero(table[slots] != keys)
+    others, order = sort_with_order(keys[ousted])
+    runs = run_bounds(others)
+    slots[ousted[order]] = len(table) + owners_of(runs)
+    return np.append(table, others[runs[:-1]]), slots
 
 
 def _winners(ranks: np.ndarray, touching: np.ndarray) -> np.ndarray:

@@ -10,13 +10,12 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from txnscore.llm.arrays import binary_array, binary_parts, bounds_of
 from txnscore.llm.corpus import text_slices
@@ -30,6 +29,7 @@ _MEMO_BYTES = 48 << 20
 _MEMO_CHUNKS = 1000
 _BYTES_PER_LOOKUP = 4 << 20
 _BYTES_PER_CALL = 32 << 10
+_PIECES_PER_TEXT = 32
 
 # Steps of a tokenizer under which no token reaches across a cut, by the settings that matter.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -52,6 +52,8 @@ _ALLOWS = bytes(
     _BLANK * (0x21 <= byte <= 0x7E) + _STOP * bytes([byte]).isalpha() + _BLANK_AFTER_NEXT * (0xC3 <= byte <= 0xDF)
     for byte in range(256)
 )
+# A cut lies between these two characters, so no piece holds them in a row. No added token holds either of them.
+_END_OF_PIECE = ",\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -118,10 +120,21 @@ class Encoder:
         self._pieces, self._ids = pa.chunked_array(pieces), pa.chunked_array(ids)
 
     def _tokenize(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return binary_array(np.fromiter(chain.from_iterable(ids), TOKEN, bounds[-1]), bounds * TOKEN.itemsize)
+        """The ids of each piece. Every text costs the tokenizer extra, so pieces share texts where they can."""
+        if self._end_of_piece_id is None:
+            ids, bounds = self._tokenize_texts(pieces)
+        else:
+            data, starts = terminated(pieces, _END_OF_PIECE.encode())
+            ids, _ = self._tokenize_texts(binary_array(data, np.append(starts[:-1:_PIECES_PER_TEXT], len(data))))
+            ends = np.flatnonzero(ids == self._end_of_piece_id)
+            ids, bounds = np.delete(ids, ends), np.append(0, ends - np.arange(len(pieces)))
+        return binary_array(ids, bounds * TOKEN.itemsize)
+
+    def _tokenize_texts(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [np.array(encoding.ids, TOKEN) for encoding in encodings]
+        return np.concatenate(ids), bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -130,8 +143,19 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._cuts_words:
+            # What stands between special tokens is normalized, split and merged by itself.
+            tokenizer.add_special_tokens([AddedToken(_END_OF_PIECE, normalized=False)])
         return tokenizer
 
+    @cached_property
+    def _end_of_piece_id(self) -> int | None:
+        """None if texts stay whole, or if the vocabulary uses this id too, as one with gaps in its ids may."""
+        if not self._cuts_words:
+            return None
+        found = self._tokenizer.token_to_id(_END_OF_PIECE)
+        return found if self._tokenizer.model.id_to_token(found) is None else None
+
 
 def _cuts_between_words(definition: dict) -> bool:
     """Whether encoding piece by piece is known to be exact. Any other tokenizer is given whole texts."""
